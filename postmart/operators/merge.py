@@ -68,26 +68,26 @@ def fold_runs(target: DataFrame, batches: DataFrame, key: str, run_col: str) ->
     """
     cols = target.columns
     keyed = batches.where(F.col(key).isNotNull())
-    per_run = keyed.groupBy(key, run_col).agg(F.count(F.lit(1)).alias("n"))
+    per_run = keyed.groupBy(key, run_col).agg(F.count(F.lit(1)).alias("_n"))
     stats = per_run.groupBy(key).agg(
-        F.count(F.lit(1)).alias("k"),
-        F.min(F.struct(run_col, "n")).alias("first"),
-        F.max(F.struct(run_col, "n")).alias("last"),
-        F.sum(F.when(F.col("n") >= 2, 1).otherwise(0)).alias("multi"))
-    stored = target.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("m0"))
-    stats = stats.join(stored, key, "left").fillna(0, subset=["m0"])
-    first_multi = (F.col("first.n") >= 2).cast("int")
-    bad = ((F.col("m0") > 0) & (F.col("multi") > 0)) | \
-          ((F.col("m0") == 0) & (F.col("multi") - first_multi > 0))
+        F.count(F.lit(1)).alias("_runs"),
+        F.min(F.struct(F.col(run_col).alias("run"), F.col("_n").alias("n"))).alias("_first"),
+        F.max(F.struct(F.col(run_col).alias("run"), F.col("_n").alias("n"))).alias("_last"),
+        F.sum(F.when(F.col("_n") >= 2, 1).otherwise(0)).alias("_multi"))
+    stored = target.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_m0"))
+    stats = stats.join(stored, key, "left").fillna(0, subset=["_m0"])
+    first_multi = (F.col("_first.n") >= 2).cast("int")
+    bad = ((F.col("_m0") > 0) & (F.col("_multi") > 0)) | \
+          ((F.col("_m0") == 0) & (F.col("_multi") - first_multi > 0))
     clash = stats.where(bad).select(key).limit(5).collect()
     if clash:
         keys = ", ".join(repr(r[0]) for r in clash)
         raise AmbiguousMergeError(f"{key} values matched by several batch rows: {keys}")
-    copies = (F.when((F.col("k") == 1) & (F.col("m0") == 0), 1)
-              .when(F.col("m0") > 0, F.col("m0")).otherwise(F.col("first.n")))
-    plan = stats.select(key, F.col(f"last.{run_col}").alias("_last_run"), copies.alias("_copies"))
+    copies = (F.when((F.col("_runs") == 1) & (F.col("_m0") == 0), 1)
+              .when(F.col("_m0") > 0, F.col("_m0")).otherwise(F.col("_first.n")))
+    plan = stats.select(key, F.col("_last.run").alias("_last_run"), copies.alias("_copies"))
     last_rows = keyed.join(plan, key).where(F.col(run_col) == F.col("_last_run"))
-    replaced = (last_rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies"))))
+    replaced = (last_rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))))
                 .select(*cols))
     unchanged = target.join(plan.select(key), key, "left_anti").select(*cols)
     null_keyed = batches.where(F.col(key).isNull()).select(*cols)
