@@ -8,16 +8,25 @@ rows they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.functions.dates import register_to_datetime, utc_date
-from postmart.operators import activity, dimensions, filters, reports, text_stats, versions
-from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, POST_FACT_SCHEMA,
-                              RAW_COLUMNS)
+from postmart.operators import activity, dimensions, filters, maintenance, reports, text_stats, versions
+from postmart.operators.merge import change_counts, upsert
+from postmart.plans import backfill, daily, replay
+from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
+                              POST_FACT_SCHEMA, RAW_COLUMNS, empty_frame)
 from postmart.session import new_output_root
+from postmart.sources.landing import type_landing_lines
 from postmart.sources.tables import read_table, write_new
 
+CURATED = list(CURATED_TABLES)
+# Reference instant of the expired-file report unless the caller gives one.
+DEFAULT_AS_OF = dt.datetime(2026, 4, 8, tzinfo=dt.timezone.utc)
+
 
 def fetched_posts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "fetched_posts")
@@ -233,3 +242,113 @@ def repost_origins(spark: SparkSession, root: str) -> DataFrame:
 def copy_text_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Identical (normalised) texts posted by several handles."""
     return text_stats.copy_text_clusters(fetched_posts(spark, root))
+
+
+# Loading, curating and publishing.
+
+def _curated_paths(root: str) -> dict[str, str]:
+    return {name: f"{root.rstrip('/')}/{name}.parquet" for name in CURATED}
+
+
+def landing_typed_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Raw landing JSON lines typed into the 21 search fields; invalid lines quarantined."""
+    out = new_output_root(spark, "landing_typed_ingest")
+    typed, bad = type_landing_lines(read_table(spark, root, "landing_lines"))
+    write_new(bad, f"{out}/quarantine")
+    return spark.read.parquet(write_new(typed, f"{out}/typed"))
+
+
+def bronze_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze table replaced by the latest run's original tagged posts."""
+    out = new_output_root(spark, "bronze_refresh")
+    return daily.refresh_bronze(spark, fetched_posts(spark, root), out, daily.Databases())
+
+
+def bronze_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze rows of every run, partitioned by run."""
+    out = new_output_root(spark, "bronze_backfill")
+    return backfill.backfill_bronze(spark, fetched_posts(spark, root), out)
+
+
+def _silver_upsert(spark: SparkSession, root: str, name: str, target: DataFrame, rows, key: str) -> DataFrame:
+    bronze, _ = daily.bronze_batch(fetched_posts(spark, root))
+    out = new_output_root(spark, name)
+    return spark.read.parquet(write_new(upsert(target, rows(bronze), key), f"{out}/next"))
+
+
+def silver_clients_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The client table after folding in the latest batch's client apps."""
+    return _silver_upsert(spark, root, "silver_clients_upsert", client_dim(spark, root),
+                          dimensions.client_rows, "source")
+
+
+def silver_calendar_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar after folding in the latest batch's creation days."""
+    return _silver_upsert(spark, root, "silver_calendar_upsert", day_dim(spark, root),
+                          dimensions.calendar_rows, "id_periodo")
+
+
+def silver_authors_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The author table after folding in the latest batch's authors."""
+    return _silver_upsert(spark, root, "silver_authors_upsert", author_dim(spark, root),
+                          dimensions.author_rows, "screen_name")
+
+
+def silver_posts_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The post table after folding in the latest batch's posts."""
+    return _silver_upsert(spark, root, "silver_posts_upsert", post_facts(spark, root),
+                          dimensions.post_fact_rows, "id")
+
+
+def upsert_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the latest batch would keep, update and insert in the post table."""
+    bronze, _ = daily.bronze_batch(fetched_posts(spark, root))
+    return change_counts(post_facts(spark, root), dimensions.post_fact_rows(bronze), "id")
+
+
+def gold_star_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot copies of the curated tables published as the star schema."""
+    out = new_output_root(spark, "gold_star_publish")
+    state = daily.read_curated(spark, _curated_paths(root))
+    return daily.publish_star(spark, state, out, daily.Databases())
+
+
+def gold_reports_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The three reports recomputed over the star schema, published and read back."""
+    out = new_output_root(spark, "gold_reports_publish")
+    dbs = daily.Databases()
+    daily.publish_star(spark, daily.read_curated(spark, _curated_paths(root)), out, dbs)
+    return daily.publish_reports(spark, out, dbs)
+
+
+def daily_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """One daily cycle over the latest run; returns the new daily report."""
+    out = new_output_root(spark, "daily_batch_run")
+    report, _ = daily.run_daily_batch(spark, fetched_posts(spark, root), _curated_paths(root), out)
+    return report
+
+
+def run_history_replay(spark: SparkSession, root: str) -> DataFrame:
+    """The post table after folding every run, oldest first, into the stored one."""
+    out = new_output_root(spark, "run_history_replay")
+    return replay.replay_runs(spark, fetched_posts(spark, root), post_facts(spark, root), out)
+
+
+def curated_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """The post table rebuilt from nothing by replaying every run."""
+    out = new_output_root(spark, "curated_rebuild")
+    return replay.replay_runs(spark, fetched_posts(spark, root), empty_frame(spark, POST_FACT_SCHEMA), out)
+
+
+def table_compaction(spark: SparkSession, root: str, n_files: int = 8) -> DataFrame:
+    """The fetch history rewritten into at most ``n_files`` files at a new path."""
+    out = new_output_root(spark, "table_compaction")
+    fp = fetched_posts(spark, root)
+    path = write_new(maintenance.compacted(fp, n_files, ["fetched_at", "id"]), f"{out}/fetched_posts")
+    return spark.read.parquet(path)
+
+
+def expired_files_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                         hours: int = maintenance.RETENTION_HOURS) -> DataFrame:
+    """Data files no longer live for more than the retention period."""
+    return maintenance.expired_files(read_table(spark, root, "data_files"), as_of, hours)

@@ -34,16 +34,16 @@ def author_rows(bronze: DataFrame) -> DataFrame:
             .distinct())
 
 
-def post_fact_rows(bronze: DataFrame) -> DataFrame:
-    """The 12 curated post columns of a bronze batch, exact repeats counted once."""
-    return bronze.select(
+def post_fact_rows(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 12 curated post columns of a bronze batch (plus ``keep``), exact repeats counted once."""
+    return bronze.select(*keep,
         date_key("created_at").alias("id_periodo"), "id", "text",
         anchor_label("source").alias("source"),
         F.col("u_screen_name").alias("screen_name"), F.col("u_location").alias("location"),
         F.col("u_description").alias("description"), F.col("u_url").alias("url"),
         F.col("u_followers_count").alias("followers_count"),
         F.col("u_friends_count").alias("friends_count"),
-        "retweet_count", "favorite_count").distinct().select(*POST_FACT_COLUMNS)
+        "retweet_count", "favorite_count").distinct().select(*POST_FACT_COLUMNS, *keep)
 
 
 def client_anchor_parts(fetched: DataFrame) -> DataFrame:

@@ -65,8 +65,13 @@ def publish(spark: SparkSession, df: DataFrame, db: str, name: str, root: str) -
     """
     path = f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:12]}"
     write_new(df, path)
+    return register(spark, db, name, path)
+
+
+def register(spark: SparkSession, db: str, name: str, path: str) -> DataFrame:
+    """Point catalog table ``db.name`` at the Parquet folder ``path`` in one metadata step."""
     qualified = f"`{db}`.`{name}`"
-    if spark.catalog.tableExists(name, db):
+    if spark.catalog.tableExists(f"{db}.{name}"):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
     else:
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
