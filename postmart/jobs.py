@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.functions.dates import register_to_datetime, utc_date
-from postmart.operators import activity, dimensions, filters, maintenance, reports, text_stats, versions
+from postmart.operators import (activity, dimensions, filters, graphs, maintenance, reports, similarity,
+                                sketches, text_stats, versions)
 from postmart.operators.merge import change_counts, upsert
 from postmart.plans import backfill, daily, replay
 from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
@@ -352,3 +353,40 @@ def expired_files_report(spark: SparkSession, root: str, as_of: dt.datetime = DE
                          hours: int = maintenance.RETENTION_HOURS) -> DataFrame:
     """Data files no longer live for more than the retention period."""
     return maintenance.expired_files(read_table(spark, root, "data_files"), as_of, hours)
+
+
+# Graphs, sketches and similarity.
+
+def reply_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Thread root and depth of every post."""
+    return graphs.reply_threads(fetched_posts(spark, root))
+
+
+def reply_components(spark: SparkSession, root: str) -> DataFrame:
+    """Handle communities connected by replies."""
+    return graphs.reply_components(fetched_posts(spark, root))
+
+
+def author_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Influence ranks of handles in the reply graph."""
+    return graphs.author_rank(fetched_posts(spark, root))
+
+
+def approx_daily_authors(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct authors per creation day."""
+    return sketches.approx_daily_authors(fetched_posts(spark, root))
+
+
+def approx_follower_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate follower-count percentiles per client app."""
+    return sketches.approx_follower_quantiles(fetched_posts(spark, root))
+
+
+def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty most used hashtags."""
+    return sketches.approx_top_hashtags(fetched_posts(spark, root))
+
+
+def near_duplicate_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of posts with nearly the same wording."""
+    return similarity.near_duplicate_posts(fetched_posts(spark, root))
