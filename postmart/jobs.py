@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.functions.dates import register_to_datetime, utc_date
-from postmart.operators import (activity, dimensions, filters, graphs, maintenance, reports, similarity,
-                                sketches, text_stats, versions)
+from postmart.operators import (activity, dimensions, filters, graphs, maintenance, models, reports,
+                                similarity, sketches, text_stats, versions)
 from postmart.operators.merge import change_counts, upsert
 from postmart.plans import backfill, daily, replay
 from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
@@ -390,3 +390,25 @@ def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_posts(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of posts with nearly the same wording."""
     return similarity.near_duplicate_posts(fetched_posts(spark, root))
+
+
+# Learned and scored reports.
+
+def language_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of every post, learned from declared language codes."""
+    return models.language_classifier(fetched_posts(spark, root))
+
+
+def topic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Topic of every post by wording, with each topic's top terms."""
+    return models.topic_clusters(fetched_posts(spark, root))
+
+
+def bot_account_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Automation scores of author handles."""
+    return models.bot_account_scores(fetched_posts(spark, root))
+
+
+def daily_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily tagged-post counts with the next day's forecast."""
+    return models.daily_volume_forecast(fetched_posts(spark, root))
