@@ -62,12 +62,14 @@ def words(text: Column | str) -> Column:
         F.split(trimmed, r"(?U)\s+"))
 
 
-def shingles(text: Column | str, size: int = 3) -> Column:
+def shingles(word_list: Column | str, size: int = 3) -> Column:
     """Distinct runs of ``size`` consecutive words, joined by a space.
 
-    A text with fewer words gives one shingle made of all its words.
+    Takes an array of words (see :func:`words`); give it a column computed in
+    an earlier projection so the split is not repeated for every run.  A list
+    with fewer words gives one shingle made of all its words.
     """
-    w = words(text)
+    w = _col(word_list)
     n = F.size(w)
     runs = F.transform(F.sequence(F.lit(1), n - size + 1),
                        lambda i: F.array_join(F.slice(w, i, size), " "))

@@ -21,7 +21,7 @@ from postmart.plans import backfill, daily, replay
 from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
                               POST_FACT_SCHEMA, RAW_COLUMNS, empty_frame)
 from postmart.session import new_output_root
-from postmart.sources.landing import type_landing_lines
+from postmart.sources.landing import write_typed_landing
 from postmart.sources.tables import read_table, write_new
 
 CURATED = list(CURATED_TABLES)
@@ -254,9 +254,8 @@ def _curated_paths(root: str) -> dict[str, str]:
 def landing_typed_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Raw landing JSON lines typed into the 21 search fields; invalid lines quarantined."""
     out = new_output_root(spark, "landing_typed_ingest")
-    typed, bad = type_landing_lines(read_table(spark, root, "landing_lines"))
-    write_new(bad, f"{out}/quarantine")
-    return spark.read.parquet(write_new(typed, f"{out}/typed"))
+    write_typed_landing(read_table(spark, root, "landing_lines"), f"{out}/typed", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/typed")
 
 
 def bronze_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmart.functions.text import shingles
+from postmart.functions.text import shingles, words
 from postmart.operators.versions import latest_versions
 
 DEFAULT_THRESHOLD = 0.8
@@ -24,21 +24,29 @@ BANDS, ROWS_PER_BAND = 20, 5
 
 
 def minhash_bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
-    """(set_id, band, bucket): one bucket hash per band of a set's MinHash signature."""
-    sig = F.transform(F.sequence(F.lit(0), F.lit(bands * rows - 1)),
-                      lambda i: F.array_min(F.transform("sh", lambda s: F.xxhash64(s, i))))
-    with_sig = sets.select("set_id", sig.alias("sig"))
-    buckets = F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
-                          lambda b: F.struct(b.alias("band"),
-                                             F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket")))
-    return with_sig.select("set_id", F.explode(buckets).alias("x")).select("set_id", "x.band", "x.bucket")
+    """(set_id, band, bucket): one bucket hash per band of a set's MinHash signature.
+
+    Shingles are exploded and hashed once; the ``bands * rows`` hash functions
+    are seeded re-hashes of that value and each signature entry is a plain
+    ``min`` aggregate, so the whole signature is built by generated code with
+    map-side partial aggregation.
+    """
+    base = sets.select("set_id", F.explode("sh").alias("s")).select("set_id", F.xxhash64("s").alias("h"))
+    n = bands * rows
+    mins = [F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"m{i}") for i in range(n)]
+    sig = base.groupBy("set_id").agg(*mins)
+    buckets = F.array(*[F.struct(F.lit(b).alias("band"),
+                                 F.xxhash64(*[F.col(f"m{b * rows + j}") for j in range(rows)]).alias("bucket"))
+                        for b in range(bands)])
+    return sig.select("set_id", F.explode(buckets).alias("x")).select("set_id", "x.band", "x.bucket")
 
 
 def near_duplicate_posts(fetched: DataFrame, threshold: float = DEFAULT_THRESHOLD,
                          bands: int = BANDS, rows: int = ROWS_PER_BAND) -> DataFrame:
     """Pairs of distinct posts (id_a < id_b as integers) whose 3-word shingle sets have Jaccard >= threshold."""
     lv = latest_versions(fetched, ["text"]).where(F.col("text").isNotNull())
-    docs = lv.select("id", F.array_sort(shingles("text")).alias("sh"))
+    docs = (lv.select("id", words("text").alias("w"))
+            .select("id", F.array_sort(shingles("w")).alias("sh")))
     docs = docs.withColumn("set_id", F.sha2(F.array_join("sh", "\u0001"), 256)).cache()
     sets = docs.select("set_id", "sh", F.size("sh").alias("n")).dropDuplicates(["set_id"])
     banded = minhash_bands(sets, bands, rows)

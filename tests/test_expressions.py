@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postmart.functions.anchors import anchor_label, anchor_url
 from postmart.functions.dates import register_to_datetime, utc_date
-from postmart.functions.text import has_hashtag, hashtags, is_repost, mentions, repost_origin, shingles
+from postmart.functions.text import has_hashtag, hashtags, is_repost, mentions, repost_origin, shingles, words
 
 DATES = [
     ("Tue Aug 23 22:30:00 -0300 2022", dt.date(2022, 8, 24)),
@@ -89,5 +89,5 @@ def test_hashtags_and_mentions(spark):
 
 def test_shingles(spark):
     df = spark.createDataFrame([("A b  c\nd",), ("one two",), ("   ",)], "t string")
-    got = [sorted(r.s) for r in df.select(shingles("t").alias("s")).collect()]
+    got = [sorted(r.s) for r in df.select(words("t").alias("w")).select(shingles("w").alias("s")).collect()]
     assert got == [["a b c", "b c d"], ["one two"], [""]]
