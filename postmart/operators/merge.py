@@ -17,44 +17,58 @@ class AmbiguousMergeError(ValueError):
 
 
 def check_unambiguous(target: DataFrame, batch: DataFrame, key: str) -> None:
-    """Fail when a stored key is matched by more than one batch row."""
+    """Fail when a stored key is matched by more than one batch row.
+
+    The stored table is only streamed past the (small) set of repeated batch
+    keys; it is never shuffled for this check.
+    """
     multi = (batch.where(F.col(key).isNotNull()).groupBy(key).count()
              .where(F.col("count") > 1).select(key))
-    clash = multi.join(target.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+    clash = target.select(key).join(multi, key, "left_semi")
     sample = clash.limit(5).collect()
     if sample:
         keys = ", ".join(repr(r[0]) for r in sample)
         raise AmbiguousMergeError(f"{key} values matched by several batch rows: {keys}")
 
 
-def _tagged_outer_join(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def _tagged(target: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """(stored rows left-joined to their batch row, batch rows whose key is not stored).
+
+    The batch is the build side of both joins, so when it is small (adaptive
+    execution measures it) the stored table is read once per join and never
+    shuffled; a large batch falls back to sort-merge joins.
+    """
     b = batch.select(*[F.col(c).alias(f"_b_{c}") for c in target.columns], F.lit(True).alias("_in_b"))
-    t = target.withColumn("_in_t", F.lit(True))
-    return t.join(b, t[key] == b[f"_b_{key}"], "full_outer")
+    joined = target.join(b, target[key] == b[f"_b_{key}"], "left")
+    batch_keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    stored_keys = target.select(key).join(batch_keys, key, "left_semi").distinct()
+    inserted = batch.join(stored_keys, key, "left_anti")
+    return joined, inserted
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Next state of ``target`` after merging ``batch`` on ``key``.
 
-    One full outer join on the key: rows with a batch side take every batch
-    column (a batch NULL overwrites), other rows keep the stored values.
+    Stored rows with a batch row take every batch column (a batch NULL
+    overwrites); other stored rows stay; batch rows with no stored row are
+    inserted.
     """
     check_unambiguous(target, batch, key)
-    j = _tagged_outer_join(target, batch, key)
-    return j.select(*[F.when(F.col("_in_b"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c)
-                      for c in target.columns])
+    joined, inserted = _tagged(target, batch, key)
+    updated = joined.select(*[F.when(F.col("_in_b"), F.col(f"_b_{c}")).otherwise(F.col(c)).alias(c)
+                              for c in target.columns])
+    return updated.unionByName(inserted.select(*target.columns))
 
 
 def change_counts(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """One row: stored rows kept, stored rows updated, batch rows inserted, and the total."""
     check_unambiguous(target, batch, key)
-    j = _tagged_outer_join(target, batch, key)
-    in_t, in_b = F.col("_in_t").isNotNull(), F.col("_in_b").isNotNull()
-    counts = j.agg(
-        F.count(F.when(in_t & ~in_b, 1)).alias("kept"),
-        F.count(F.when(in_t & in_b, 1)).alias("updated"),
-        F.count(F.when(~in_t & in_b, 1)).alias("inserted"))
-    return counts.withColumn("total", F.col("kept") + F.col("updated") + F.col("inserted"))
+    joined, inserted = _tagged(target, batch, key)
+    stored = joined.agg(F.count(F.when(F.col("_in_b").isNull(), 1)).alias("kept"),
+                        F.count(F.when(F.col("_in_b"), 1)).alias("updated"))
+    new = inserted.agg(F.count(F.lit(1)).alias("inserted"))
+    return (stored.select("kept", "updated", new.select("inserted").scalar().alias("inserted"))
+            .withColumn("total", F.col("kept") + F.col("updated") + F.col("inserted")))
 
 
 def fold_runs(target: DataFrame, batches: DataFrame, key: str, run_col: str) -> DataFrame:
@@ -74,7 +88,9 @@ def fold_runs(target: DataFrame, batches: DataFrame, key: str, run_col: str) ->
         F.min(F.struct(F.col(run_col).alias("run"), F.col("_n").alias("n"))).alias("_first"),
         F.max(F.struct(F.col(run_col).alias("run"), F.col("_n").alias("n"))).alias("_last"),
         F.sum(F.when(F.col("_n") >= 2, 1).otherwise(0)).alias("_multi"))
-    stored = target.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_m0"))
+    batch_keys = per_run.select(key).distinct()
+    stored = (target.select(key).join(batch_keys, key, "left_semi")
+              .groupBy(key).agg(F.count(F.lit(1)).alias("_m0")))
     stats = stats.join(stored, key, "left").fillna(0, subset=["_m0"])
     first_multi = (F.col("_first.n") >= 2).cast("int")
     bad = ((F.col("_m0") > 0) & (F.col("_multi") > 0)) | \
