@@ -17,7 +17,7 @@ LATE_DAYS = 3
 
 def hourly_post_volume(fetched: DataFrame) -> DataFrame:
     """Posts and distinct authors per UTC hour of creation, over latest versions."""
-    lv = latest_versions(fetched, ["created_at", "user"])
+    lv = latest_versions(fetched, ["created_at", "user.screen_name"])
     hours = (lv.select(hour_start(creation_instant("created_at")).alias("hour_start"),
                        F.col("user.screen_name").alias("screen_name"))
              .where(F.col("hour_start").isNotNull()))
@@ -31,7 +31,7 @@ def top_authors_per_day(fetched: DataFrame, k: int = 10) -> DataFrame:
     The ``rank <= k`` filter over ``row_number`` lets Spark cut each partition
     to ``k`` rows per day before the window's shuffle.
     """
-    lv = latest_versions(fetched, ["created_at", "user"])
+    lv = latest_versions(fetched, ["created_at", "user.screen_name"])
     counts = (lv.select(utc_date("created_at").alias("created_date"),
                         F.col("user.screen_name").alias("screen_name"))
               .where(F.col("created_date").isNotNull() & F.col("screen_name").isNotNull())
@@ -104,7 +104,7 @@ def author_activity_sessions(fetched: DataFrame, gap_micros: int = SESSION_GAP_M
     summary, windowed per handle, carries the previous post time and the
     current session start across hour boundaries.
     """
-    lv = latest_versions(fetched, ["created_at", "user"])
+    lv = latest_versions(fetched, ["created_at", "user.screen_name"])
     posts = (lv.select(F.col("user.screen_name").alias("screen_name"),
                        creation_instant("created_at").alias("ts"))
              .where(F.col("screen_name").isNotNull() & F.col("ts").isNotNull())

@@ -74,7 +74,7 @@ def reply_threads(fetched: DataFrame) -> DataFrame:
 
 def reply_links(fetched: DataFrame) -> DataFrame:
     """(author handle, replied-to handle) of replies among latest versions, both non-NULL."""
-    lv = latest_versions(fetched, ["in_reply_to_status_id", "in_reply_to_screen_name", "user"])
+    lv = latest_versions(fetched, ["in_reply_to_status_id", "in_reply_to_screen_name", "user.screen_name"])
     return (lv.where(_is_parent(F.col("in_reply_to_status_id")))
             .select(F.col("user.screen_name").alias("src"), F.col("in_reply_to_screen_name").alias("dst"))
             .where(F.col("src").isNotNull() & F.col("dst").isNotNull()))

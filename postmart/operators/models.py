@@ -88,7 +88,7 @@ def bot_account_scores(fetched: DataFrame) -> DataFrame:
     (posts per active day, saturating at 24).  All are combinable aggregates
     per handle, so a very active handle is reduced map-side.
     """
-    lv = latest_versions(fetched, ["created_at", "text", "user"])
+    lv = latest_versions(fetched, ["created_at", "text", "user.screen_name"])
     posts = (lv.select(F.col("user.screen_name").alias("screen_name"),
                        creation_instant("created_at").alias("ts"), "text")
              .where(F.col("screen_name").isNotNull()))

@@ -21,7 +21,7 @@ def approx_daily_authors(fetched: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     partitions merge with ``hll_union_agg``.  Small days stay in the sketch's
     exact list mode, so their estimates are exact.
     """
-    lv = latest_versions(fetched, ["created_at", "user"])
+    lv = latest_versions(fetched, ["created_at", "user.screen_name"])
     days = (lv.select(utc_date("created_at").alias("created_date"),
                       F.col("user.screen_name").alias("screen_name"))
             .where(F.col("created_date").isNotNull()))
@@ -36,7 +36,7 @@ def approx_follower_quantiles(fetched: DataFrame, accuracy: int = QUANTILE_ACCUR
     The percentiles come from a bounded quantile summary whose rank error is
     at most n / ``accuracy``; every reported value occurs in its group.
     """
-    lv = latest_versions(fetched, ["source", "user"])
+    lv = latest_versions(fetched, ["source", "user.followers_count"])
     rows = (lv.select(anchor_label("source").alias("label"),
                       F.col("user.followers_count").alias("followers"))
             .where(F.col("followers").isNotNull()))

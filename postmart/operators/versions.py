@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmart.functions.anchors import anchor_label
@@ -21,22 +21,49 @@ from postmart.schemas import RAW_COLUMNS
 RANK_COLUMNS = ["retweet_count", "favorite_count"]
 
 
-def _carried(columns: Sequence[str] | None) -> list[str]:
-    wanted = RAW_COLUMNS if columns is None else list(columns)
-    return [c for c in RAW_COLUMNS if c in wanted and c not in ("id", *RANK_COLUMNS)]
-
+def _carried(columns: Sequence[str] | None) -> list[tuple[str, Column]]:
+    """(name, expression) of the raw columns carried along, in stored order.
 
-def run_versions(fetched: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    An entry such as ``user.screen_name`` carries a struct named ``user`` with
+    only the listed fields (NULL when the author is NULL), so the scan reads
+    just those leaves.
+    """
+    wanted = RAW_COLUMNS if columns is None else list(columns)
+    leaves: dict[str, list[str] | None] = {}
+    for c in wanted:
+        root, _, leaf = c.partition(".")
+        if not leaf:
+            leaves[root] = None
+        elif leaves.get(root, []) is not None:
+            leaves.setdefault(root, []).append(leaf)
+    out = []
+    for c in RAW_COLUMNS:
+        if c not in leaves or c in ("id", *RANK_COLUMNS):
+            continue
+        fields = leaves[c]
+        if fields is None:
+            out.append((c, F.col(c)))
+        else:
+            pruned = F.struct(*[F.col(f"{c}.{f}").alias(f) for f in fields])
+            out.append((c, F.when(F.col(c).isNull(), F.lit(None)).otherwise(pruned)))
+    return out
+
+
+def run_versions(fetched: DataFrame, columns: Sequence[str] | None = None,
+                 by_id: bool = False) -> DataFrame:
     """One row per (id, fetched_at): the top-ranked distinct row of that run.
 
     NULL ids are left out.  ``columns`` limits the raw columns carried along so
-    the scan reads only what the caller needs.
+    the scan reads only what the caller needs.  ``by_id`` hash-partitions the
+    rows by id first, for callers that reduce further per id.
     """
     rest = _carried(columns)
-    best = F.max(F.struct(*RANK_COLUMNS, *rest)).alias("v")
-    return (fetched.where(F.col("id").isNotNull())
-            .groupBy("id", "fetched_at").agg(best)
-            .select("id", "fetched_at", *[F.col(f"v.{c}").alias(c) for c in RANK_COLUMNS + rest]))
+    best = F.max(F.struct(*RANK_COLUMNS, *[e.alias(n) for n, e in rest])).alias("v")
+    rows = fetched.where(F.col("id").isNotNull())
+    if by_id:
+        rows = rows.repartition("id")
+    return (rows.groupBy("id", "fetched_at").agg(best)
+            .select("id", "fetched_at", *[F.col(f"v.{c}").alias(c) for c in RANK_COLUMNS + [n for n, _ in rest]]))
 
 
 def latest_versions(fetched: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -47,19 +74,17 @@ def latest_versions(fetched: DataFrame, columns: Sequence[str] | None = None) ->
     input is hash-partitioned once by id and both reductions run in that
     partitioning, so the history is shuffled a single time.
     """
-    rest = _carried(columns)
-    per_run = F.max(F.struct(*RANK_COLUMNS, *rest)).alias("v")
-    runs = (fetched.where(F.col("id").isNotNull()).repartition("id")
-            .groupBy("id", "fetched_at").agg(per_run))
-    latest = F.max(F.struct("fetched_at", "v")).alias("w")
+    runs = run_versions(fetched, columns, by_id=True)
+    names = [c for c in runs.columns if c not in ("id", "fetched_at")]
+    latest = F.max(F.struct("fetched_at", F.struct(*names).alias("v"))).alias("w")
     return (runs.groupBy("id").agg(F.count(F.lit(1)).alias("fetch_count"), latest)
             .select("id", F.col("w.fetched_at").alias("fetched_at"), "fetch_count",
-                    *[F.col(f"w.v.{c}").alias(c) for c in RANK_COLUMNS + rest]))
+                    *[F.col(f"w.v.{c}").alias(c) for c in names]))
 
 
 def latest_post_versions(fetched: DataFrame) -> DataFrame:
     """Latest version per post with run count, UTC creation date, client label and handle."""
-    lv = latest_versions(fetched, ["created_at", "source", "user"])
+    lv = latest_versions(fetched, ["created_at", "source", "user.screen_name"])
     return lv.select(
         "id", "fetched_at", "fetch_count",
         utc_date("created_at").alias("created_date"),
@@ -70,7 +95,7 @@ def latest_post_versions(fetched: DataFrame) -> DataFrame:
 
 def post_snapshots(fetched: DataFrame) -> DataFrame:
     """Every observation of a post's counters and author profile, one row per (id, run)."""
-    rv = run_versions(fetched, ["created_at", "user"])
+    rv = run_versions(fetched, ["created_at", "user.screen_name", "user.followers_count", "user.friends_count"])
     return rv.select(
         "id", "fetched_at",
         date_key(utc_date("created_at")).alias("id_periodo"),
@@ -82,7 +107,7 @@ def post_snapshots(fetched: DataFrame) -> DataFrame:
 
 def engagement_growth(fetched: DataFrame) -> DataFrame:
     """Counter change between the first and last run of posts returned by two or more runs."""
-    rv = run_versions(fetched, []).repartition("id")
+    rv = run_versions(fetched, [], by_id=True)
     snap = F.struct("fetched_at", "retweet_count", "favorite_count")
     agg = (rv.groupBy("id")
            .agg(F.count(F.lit(1)).alias("runs"), F.min(snap).alias("first"), F.max(snap).alias("last"))

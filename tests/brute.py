@@ -86,12 +86,24 @@ def latest(fetched, carried=None):
     """id -> (latest row, number of distinct runs).
 
     Ties on the ranking columns fall to the carried columns in stored order,
-    NULL lowest, as the jobs break them.
+    NULL lowest, as the jobs break them; ``user.x`` carries only that field.
     """
-    rest = [c for c in RAW_ORDER if carried is None or c in carried]
+    leaves = {}
+    for c in (RAW_ORDER if carried is None else carried):
+        root, _, leaf = c.partition(".")
+        if not leaf:
+            leaves[root] = None
+        elif leaves.get(root, []) is not None:
+            leaves.setdefault(root, []).append(leaf)
+    rest = [c for c in RAW_ORDER if c in leaves]
+
+    def part(r, c):
+        if leaves[c] is None or r[c] is None:
+            return _n(r[c])
+        return (1, tuple(_n(r[c].get(f)) for f in leaves[c]))
 
     def key(r):
-        return _rank(r) + tuple(_n(r[c]) for c in rest)
+        return _rank(r) + tuple(part(r, c) for c in rest)
     best, runs = {}, defaultdict(set)
     for r in fetched:
         if r["id"] is None:

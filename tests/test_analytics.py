@@ -44,7 +44,7 @@ def test_reply_threads(spark, sample):
 
 
 def links(fetched):
-    lv = brute.latest(fetched, ["in_reply_to_status_id", "in_reply_to_screen_name", "user"])
+    lv = brute.latest(fetched, ["in_reply_to_status_id", "in_reply_to_screen_name", "user.screen_name"])
     out = []
     for r, _ in lv.values():
         a, b = (r["user"] or {}).get("screen_name"), r["in_reply_to_screen_name"]
@@ -102,7 +102,7 @@ def test_author_rank(spark, sample):
 
 def test_approx_daily_authors(spark, sample):
     root, fetched = sample
-    lv = brute.latest(fetched, ["created_at", "user"])
+    lv = brute.latest(fetched, ["created_at", "user.screen_name"])
     days = defaultdict(set)
     for r, _ in lv.values():
         d = brute.utc_date(r["created_at"])
@@ -123,7 +123,7 @@ def test_approx_daily_authors(spark, sample):
 
 def test_approx_follower_quantiles(spark, sample):
     root, fetched = sample
-    lv = brute.latest(fetched, ["source", "user"])
+    lv = brute.latest(fetched, ["source", "user.followers_count"])
     groups = defaultdict(list)
     for r, _ in lv.values():
         f = (r["user"] or {}).get("followers_count")

@@ -123,7 +123,7 @@ def test_late_arrivals_and_quality(spark, sample):
 
 def test_hourly_volume_and_top_authors(spark, sample):
     root, fetched = sample
-    lv = brute.latest(fetched, ["created_at", "user"])
+    lv = brute.latest(fetched, ["created_at", "user.screen_name"])
     hours = defaultdict(lambda: [0, set()])
     per_day = defaultdict(Counter)
     for row, _ in lv.values():
@@ -147,7 +147,7 @@ def test_hourly_volume_and_top_authors(spark, sample):
 
 def test_author_activity_sessions(spark, sample):
     root, fetched = sample
-    lv = brute.latest(fetched, ["created_at", "user"])
+    lv = brute.latest(fetched, ["created_at", "user.screen_name"])
     by_handle = defaultdict(list)
     for row, _ in lv.values():
         inst = brute.creation_instant(row["created_at"])
@@ -198,7 +198,7 @@ def test_follower_latest_and_name_history(spark, sample):
 
 def test_edges_and_reposts(spark, sample):
     root, fetched = sample
-    lv = brute.latest(fetched, ["text", "user", "in_reply_to_status_id", "in_reply_to_screen_name"])
+    lv = brute.latest(fetched, ["text", "user.screen_name", "in_reply_to_status_id", "in_reply_to_screen_name"])
     replies, origins, mention = Counter(), defaultdict(lambda: [0, set()]), Counter()
     for row, _ in lv.values():
         u = row["user"] or {}
@@ -223,7 +223,7 @@ def test_edges_and_reposts(spark, sample):
 
 def test_copy_text_clusters(spark, sample):
     root, fetched = sample
-    lv = brute.latest(fetched, ["text", "user"])
+    lv = brute.latest(fetched, ["text", "user.screen_name"])
     groups = defaultdict(lambda: [0, set()])
     for row, _ in lv.values():
         h = (row["user"] or {}).get("screen_name")
