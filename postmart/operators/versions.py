@@ -25,8 +25,8 @@ def _carried(columns: Sequence[str] | None) -> list[tuple[str, Column]]:
     """(name, expression) of the raw columns carried along, in stored order.
 
     An entry such as ``user.screen_name`` carries a struct named ``user`` with
-    only the listed fields (NULL when the author is NULL), so the scan reads
-    just those leaves.
+    only the listed fields (all NULL when the author is NULL), so the scan
+    reads just those leaves.
     """
     wanted = RAW_COLUMNS if columns is None else list(columns)
     leaves: dict[str, list[str] | None] = {}
@@ -44,8 +44,7 @@ def _carried(columns: Sequence[str] | None) -> list[tuple[str, Column]]:
         if fields is None:
             out.append((c, F.col(c)))
         else:
-            pruned = F.struct(*[F.col(f"{c}.{f}").alias(f) for f in fields])
-            out.append((c, F.when(F.col(c).isNull(), F.lit(None)).otherwise(pruned)))
+            out.append((c, F.struct(*[F.col(f"{c}.{f}").alias(f) for f in fields])))
     return out
 
 

@@ -98,9 +98,9 @@ def latest(fetched, carried=None):
     rest = [c for c in RAW_ORDER if c in leaves]
 
     def part(r, c):
-        if leaves[c] is None or r[c] is None:
+        if leaves[c] is None:
             return _n(r[c])
-        return (1, tuple(_n(r[c].get(f)) for f in leaves[c]))
+        return (1, tuple(_n((r[c] or {}).get(f)) for f in leaves[c]))
 
     def key(r):
         return _rank(r) + tuple(part(r, c) for c in rest)
