@@ -101,8 +101,22 @@ def publish_star(spark: SparkSession, state: Curated, out_root: str, dbs: Databa
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def publish_reports(spark: SparkSession, out_root: str, dbs: Databases) -> DataFrame:
-    """Recompute the three reports over the star schema, publish them and read them back fresh."""
+def link_star(spark: SparkSession, paths: dict[str, str], out_root: str, dbs: Databases) -> None:
+    """Point the star-schema tables at curated versions written by this run.
+
+    Curated versions are written once to new folders and never changed, so
+    the star schema can share them: a snapshot without copying the tables.
+    """
+    ensure_database(spark, dbs.gold, f"{out_root}/{dbs.gold}.db")
+    for name, path in paths.items():
+        register(spark, dbs.gold, STAR_TABLES[name], path)
+
+
+def publish_reports(spark: SparkSession, out_root: str, dbs: Databases, with_counts: bool = True) -> DataFrame | None:
+    """Recompute the three reports over the star schema, publish them and read them back fresh.
+
+    Returns one row per report with its row count (None without ``with_counts``).
+    """
     posts = read_fresh(spark, dbs.gold, STAR_TABLES["post_facts"])
     calendar = read_fresh(spark, dbs.gold, STAR_TABLES["day_dim"])
     authors = read_fresh(spark, dbs.gold, STAR_TABLES["author_dim"])
@@ -114,8 +128,9 @@ def publish_reports(spark: SparkSession, out_root: str, dbs: Databases) -> DataF
     counts = []
     for name, df in built.items():
         publish(spark, df, dbs.gold, name, f"{out_root}/gold")
-        counts.append((name, read_fresh(spark, dbs.gold, name).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+        if with_counts:
+            counts.append((name, read_fresh(spark, dbs.gold, name).count()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint") if with_counts else None
 
 
 def run_daily_batch(spark: SparkSession, fetched: DataFrame, prior_paths: dict[str, str],
@@ -135,9 +150,9 @@ def run_daily_batch(spark: SparkSession, fetched: DataFrame, prior_paths: dict[s
     ensure_database(spark, dbs.bronze, f"{out_root}/{dbs.bronze}.db")
     ensure_database(spark, dbs.silver, f"{out_root}/{dbs.silver}.db")
     bronze = publish(spark, bronze, dbs.bronze, BRONZE_TABLE, f"{out_root}/bronze")
-    state, paths = write_curated(spark, next_curated(prior, bronze), out_root)
+    _, paths = write_curated(spark, next_curated(prior, bronze), out_root)
     for name, path in paths.items():
         register(spark, dbs.silver, SILVER_TABLES[name], path)
-    publish_star(spark, state, out_root, dbs)
-    publish_reports(spark, out_root, dbs)
+    link_star(spark, paths, out_root, dbs)
+    publish_reports(spark, out_root, dbs, with_counts=False)
     return read_fresh(spark, dbs.gold, "fat_tweets_by_date"), paths
