@@ -1,6 +1,6 @@
 """Reply-graph jobs: thread roots, handle communities and influence ranks.
 
-Each is an iterative DataFrame job.  The driver only counts or compares a few
+Each is an iterative DataFrame job.  The Spark driver only counts or compares a few
 numbers per round; the state lives in DataFrames and is checkpointed to the
 shared folder after every round, so plans stay small and a lost executor
 costs at most one round of recomputation.
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmart.operators.versions import latest_versions
+from postmart.session import shared_dir
 
 
 
@@ -25,6 +26,7 @@ def _round_state(df: DataFrame) -> DataFrame:
     Every round joins the state with itself, so without cutting the lineage
     the plan would double in size each round.
     """
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

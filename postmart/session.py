@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -40,20 +39,22 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for checkpoints and job outputs.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory).  Only a local-mode session without one gets a fresh temporary
-    folder, so tests run without configuration; a cluster session must name a
-    shared folder.
+    directory), and the context's checkpoint directory is set from it when
+    missing, so ``DataFrame.checkpoint`` writes there too.  Only a local-mode
+    session without either gets a fresh temporary folder, so tests run without
+    configuration; a cluster session must name a shared folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not context_dir:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context_dir:
+        return context_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    local = tempfile.mkdtemp(prefix="postmart-")
-    spark.sparkContext.setCheckpointDir(local)
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postmart-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
@@ -70,22 +71,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def parquet_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table can be read at ``path``."""
-    from pyspark.errors import AnalysisException
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
-    return True
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from postmart.functions.anchors import anchor_label, anchor_url
 from postmart.functions.dates import register_to_datetime, utc_date
