@@ -411,3 +411,15 @@ def bot_account_scores(spark: SparkSession, root: str) -> DataFrame:
 def daily_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily tagged-post counts with the next day's forecast."""
     return models.daily_volume_forecast(fetched_posts(spark, root))
+
+
+# Further history reports.
+
+def author_profile_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Profile fields each handle changed between consecutive runs it appeared in."""
+    return versions.author_profile_changes(fetched_posts(spark, root))
+
+
+def client_share_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """Client apps' shares of the posts returned by each search run."""
+    return activity.client_share_by_run(fetched_posts(spark, root))

@@ -132,3 +132,13 @@ def author_activity_sessions(fetched: DataFrame, gap_micros: int = SESSION_GAP_M
             .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
                  F.count(F.lit(1)).alias("posts"))
             .select("screen_name", "session_start", "session_end", "posts"))
+
+
+def client_share_by_run(fetched: DataFrame) -> DataFrame:
+    """Each client label's distinct posts and share of the run's distinct posts, per search run."""
+    per_post = (fetched.where(F.col("id").isNotNull())
+                .groupBy("fetched_at", "id").agg(F.max(F.struct("retweet_count", "favorite_count", "source")).alias("v")))
+    counts = (per_post.select("fetched_at", anchor_label(F.col("v.source")).alias("label"))
+              .groupBy("fetched_at", "label").agg(F.count(F.lit(1)).alias("posts")))
+    run_total = F.sum("posts").over(Window.partitionBy("fetched_at"))
+    return counts.withColumn("share", F.col("posts") / run_total)

@@ -154,3 +154,32 @@ def with_creation(df: DataFrame) -> DataFrame:
     """Add ``created_ts`` (UTC instant) and ``created_date`` from ``created_at``."""
     return (df.withColumn("created_ts", creation_instant("created_at"))
             .withColumn("created_date", utc_date_of("created_ts")))
+
+
+PROFILE_FIELDS = ["name", "location", "description", "url", "followers_count", "friends_count"]
+
+
+def author_profile_changes(fetched: DataFrame) -> DataFrame:
+    """Per handle and run, the profile fields that differ from the handle's previous run.
+
+    Each (handle, run) keeps one profile (greatest followers, then friends, then
+    the other fields); a handle's window then holds one row per run it appeared
+    in, however many posts it has.  The first run of a handle is not a change.
+    """
+    prof = F.struct(*[F.col(f"user.{f}").alias(f) for f in
+                      ["followers_count", "friends_count", "name", "location", "description", "url"]])
+    per_run = (fetched.where(F.col("user.screen_name").isNotNull())
+               .groupBy(F.col("user.screen_name").alias("screen_name"), "fetched_at")
+               .agg(F.max(prof).alias("p")))
+    w = Window.partitionBy("screen_name").orderBy("fetched_at")
+    paired = per_run.select("screen_name", "fetched_at", "p",
+                            F.lag("fetched_at").over(w).alias("previous_fetched_at"),
+                            F.lag("p").over(w).alias("q"))
+    changed = F.filter(F.array(*[F.when(~F.col(f"p.{f}").eqNullSafe(F.col(f"q.{f}")), F.lit(f))
+                                 for f in PROFILE_FIELDS]), lambda x: x.isNotNull())
+    return (paired.where(F.col("previous_fetched_at").isNotNull())
+            .select("screen_name", "fetched_at", "previous_fetched_at", changed.alias("changed_fields"),
+                    F.col("p.followers_count").alias("followers_count"),
+                    (F.col("p.followers_count") - F.col("q.followers_count")).alias("followers_delta"),
+                    (F.col("p.friends_count") - F.col("q.friends_count")).alias("friends_delta"))
+            .where(F.size("changed_fields") > 0))

@@ -253,3 +253,64 @@ def test_latest_posts_cap(spark, sample):
     small = Counter(r.id for r in jobs.latest_posts_cap(spark, root, n=10).collect())
     cut10 = int(rows[min(len(rows), 10) - 1]["id"])
     assert small == Counter(r["id"] for r in rows if int(r["id"]) >= cut10)
+
+
+def delta(before, after, field):
+    if before.get(field) is None or after.get(field) is None:
+        return None
+    return after[field] - before[field]
+
+
+def test_author_profile_changes(spark, sample):
+    root, fetched = sample
+    fields = ["followers_count", "friends_count", "name", "location", "description", "url"]
+
+    def n(v):
+        return (0,) if v is None else (1, v)
+    best = {}
+    for r in fetched:
+        u = r["user"] or {}
+        h = u.get("screen_name")
+        if h is None:
+            continue
+        key = tuple(n(u.get(f)) for f in fields)
+        k = (h, r["fetched_at"])
+        if k not in best or key > best[k][0]:
+            best[k] = (key, u)
+    by_handle = defaultdict(list)
+    for (h, t), (_, u) in best.items():
+        by_handle[h].append((t, u))
+    want = []
+    order = ["name", "location", "description", "url", "followers_count", "friends_count"]
+    for h, seq in by_handle.items():
+        seq.sort(key=lambda x: x[0])
+        for (t0, u0), (t1, u1) in zip(seq, seq[1:]):
+            changed = [f for f in order if u0.get(f) != u1.get(f)]
+            if changed:
+                want.append((h, naive(t1), naive(t0), changed, u1.get("followers_count"),
+                             delta(u0, u1, "followers_count"), delta(u0, u1, "friends_count")))
+    got = [(r.screen_name, r.fetched_at, r.previous_fetched_at, list(r.changed_fields), r.followers_count,
+            r.followers_delta, r.friends_delta) for r in jobs.author_profile_changes(spark, root).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
+def test_client_share_by_run(spark, sample):
+    root, fetched = sample
+    per_run = defaultdict(dict)
+
+    def n(v):
+        return (0,) if v is None else (1, v)
+    for r in fetched:
+        if r["id"] is None:
+            continue
+        key = (n(r["retweet_count"]), n(r["favorite_count"]), n(r["source"]))
+        cur = per_run[r["fetched_at"]].get(r["id"])
+        if cur is None or key > cur[0]:
+            per_run[r["fetched_at"]][r["id"]] = (key, r["source"])
+    want = Counter()
+    for run, posts in per_run.items():
+        labels = Counter(brute.anchor(s)[0] for _, s in posts.values())
+        for label, c in labels.items():
+            want[(naive(run), label, c, c / len(posts))] += 1
+    got = Counter((r.fetched_at, r.label, r.posts, r.share) for r in jobs.client_share_by_run(spark, root).collect())
+    assert got == want
