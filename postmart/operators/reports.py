@@ -144,8 +144,16 @@ WHERE d.id_periodo IS NULL OR a.screen_name IS NULL
 
 
 def duplicate_keys(table: DataFrame, table_name: str, key: str) -> DataFrame:
-    """Key values held by two or more rows, with row and distinct-row counts."""
-    rows = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Key values held by two or more rows, with row and distinct-row counts.
+
+    Repeated keys are found from the key column alone (a combinable count);
+    only rows holding such a key are then grouped by their full content, so
+    the table is not shuffled whole.  NULL keys form one group.
+    """
+    repeated = (table.groupBy(key).agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
+                .select(F.col(key).alias("_key")))
+    held = table.join(repeated, table[key].eqNullSafe(repeated["_key"]), "left_semi")
+    rows = held.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (rows.groupBy(key).agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .where(F.col("rows") >= 2)
             .select(F.lit(table_name).alias("table_name"), F.col(key).cast("string").alias("key_value"),
