@@ -77,23 +77,30 @@ def late_arrivals_by_run(fetched: DataFrame, late_days: int = LATE_DAYS) -> Data
 def fetch_quality_report(fetched: DataFrame) -> DataFrame:
     """Per search run, counts of rows, exact repeats and other data-quality problems.
 
-    Rows are grouped once by their full content, so repeats are found with a
-    single shuffle and every other count is weighted by the group size.
+    Row-level counts are one combinable aggregation per run.  Exact repeats
+    are found without shuffling every full row: rows are hashed, only rows
+    whose (run, hash) occurs twice are grouped by their full content, and the
+    exact groups decide, so a hash collision cannot miscount.
     """
-    distinct_rows = fetched.groupBy(*RAW_COLUMNS, "fetched_at").agg(F.count(F.lit(1)).alias("_n"))
-    n = F.col("_n")
+    cols = RAW_COLUMNS + ["fetched_at"]
     label = anchor_label("source")
-    return distinct_rows.groupBy("fetched_at").agg(
-        F.sum(n).alias("rows"),
-        (F.sum(n) - F.count(F.lit(1))).alias("repeat_rows"),
-        F.sum(F.when(F.col("id").isNull(), n).otherwise(0)).alias("null_id_rows"),
-        F.sum(F.when(utc_date("created_at").isNull(), n).otherwise(0)).alias("bad_created_rows"),
-        F.sum(F.when(label.isNull() | (label == ""), n).otherwise(0)).alias("no_anchor_rows"),
-        F.sum(F.when(F.col("user").isNull(), n).otherwise(0)).alias("null_user_rows"),
-        F.sum(F.when(F.col("in_reply_to_status_id").isin("NaN", ""), n).otherwise(0)).alias("reply_marker_rows"),
-    ).select("fetched_at", *[F.col(c).cast("bigint") for c in
-                             ["rows", "repeat_rows", "null_id_rows", "bad_created_rows",
-                              "no_anchor_rows", "null_user_rows", "reply_marker_rows"]])
+    counts = fetched.groupBy("fetched_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("id").isNull(), 1)).alias("null_id_rows"),
+        F.count(F.when(utc_date("created_at").isNull(), 1)).alias("bad_created_rows"),
+        F.count(F.when(label.isNull() | (label == ""), 1)).alias("no_anchor_rows"),
+        F.count(F.when(F.col("user").isNull(), 1)).alias("null_user_rows"),
+        F.count(F.when(F.col("in_reply_to_status_id").isin("NaN", ""), 1)).alias("reply_marker_rows"))
+    hashed = fetched.withColumn("_h", F.xxhash64(*cols))
+    twice = (hashed.groupBy("fetched_at", "_h").agg(F.count(F.lit(1)).alias("_c"))
+             .where(F.col("_c") >= 2).select("fetched_at", "_h"))
+    candidates = hashed.join(twice, ["fetched_at", "_h"], "left_semi")
+    repeats = (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy("fetched_at").agg(F.sum(F.col("_n") - 1).alias("repeat_rows")))
+    out = counts.join(repeats, "fetched_at", "left").fillna(0, subset=["repeat_rows"])
+    return out.select("fetched_at", *[F.col(c).cast("bigint") for c in
+                                      ["rows", "repeat_rows", "null_id_rows", "bad_created_rows",
+                                       "no_anchor_rows", "null_user_rows", "reply_marker_rows"]])
 
 
 def author_activity_sessions(fetched: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
