@@ -72,3 +72,22 @@ def author_pairs(fetched: DataFrame) -> DataFrame:
 def calendar_from_fetches(fetched: DataFrame) -> DataFrame:
     """Calendar rows for every observed UTC creation day in raw rows."""
     return calendar_of(fetched.select(utc_date("created_at").alias("d")), "d")
+
+
+# Reference SQL (DuckDB) for the distinct pairs and anchor parts over the fetch history.
+AUTHOR_PAIRS_SQL = """
+SELECT DISTINCT "user".screen_name AS screen_name, "user".name AS name FROM fetched_posts
+"""
+
+CLIENT_ANCHOR_PARTS_SQL = r"""
+SELECT source,
+       CASE WHEN source IS NULL THEN NULL
+            WHEN regexp_matches(source, '(?s)^<a(\s[^>]*)?>.*?</a>')
+            THEN regexp_extract(source, '(?s)^<a(?:\s[^>]*)?>(.*?)</a>', 1) ELSE '' END AS label,
+       CASE WHEN source IS NULL THEN NULL
+            WHEN regexp_matches(source, '(?s)^<a(\s[^>]*)?>.*?</a>')
+            THEN regexp_extract(source, '^<a\s[^>]*?href="([^"]*)"', 1) ELSE '' END AS url
+FROM (SELECT DISTINCT source FROM fetched_posts)
+"""
+
+CLIENT_PAIRS_SQL = "SELECT DISTINCT label AS source, url FROM (" + CLIENT_ANCHOR_PARTS_SQL + ")"

@@ -44,3 +44,15 @@ def latest_posts(raw: DataFrame, n: int = DEFAULT_CAP) -> DataFrame:
     keyed = rows.withColumn("_id_num", key).where(F.col("_id_num").isNotNull())
     cut = keyed.select("_id_num").orderBy(F.col("_id_num").desc()).limit(n).select(F.min("_id_num"))
     return keyed.where(F.col("_id_num") >= cut.scalar()).drop("_id_num")
+
+
+# Reference SQL (DuckDB) for the two row filters over the fetch history.
+HASHTAG_MATCH_SQL = r"""
+SELECT id, fetched_at, text FROM fetched_posts
+WHERE regexp_matches(text, '(?i)(^|[^\p{L}\p{N}_])#covid19([^\p{L}\p{N}_]|$)')
+"""
+
+REPOST_EXCLUSION_SQL = """
+SELECT id, fetched_at, text FROM fetched_posts
+WHERE NOT starts_with(coalesce(text, ''), 'RT @')
+"""

@@ -183,3 +183,16 @@ def author_profile_changes(fetched: DataFrame) -> DataFrame:
                     (F.col("p.followers_count") - F.col("q.followers_count")).alias("followers_delta"),
                     (F.col("p.friends_count") - F.col("q.friends_count")).alias("friends_delta"))
             .where(F.size("changed_fields") > 0))
+
+
+# Reference SQL (DuckDB) for each handle's latest observed counts.
+FOLLOWER_LATEST_SQL = """
+SELECT screen_name, as_of, followers_count, friends_count FROM (
+  SELECT "user".screen_name AS screen_name, fetched_at AS as_of,
+         "user".followers_count AS followers_count, "user".friends_count AS friends_count,
+         row_number() OVER (PARTITION BY "user".screen_name
+                            ORDER BY fetched_at DESC, "user".followers_count DESC NULLS LAST,
+                                     "user".friends_count DESC NULLS LAST) AS rn
+  FROM fetched_posts WHERE "user".screen_name IS NOT NULL)
+WHERE rn = 1
+"""

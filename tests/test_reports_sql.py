@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from postmart import jobs
-from postmart.operators import maintenance, reports
+from postmart.operators import dimensions, filters, maintenance, reports, versions
 
 CASES = {
     "posts_by_client": (jobs.posts_by_client, reports.POSTS_BY_CLIENT_SQL),
@@ -20,8 +20,14 @@ CASES = {
     "orphan_facts_report": (jobs.orphan_facts_report, reports.ORPHAN_FACTS_SQL),
     "duplicate_key_audit": (jobs.duplicate_key_audit, reports.DUPLICATE_KEY_AUDIT_SQL),
     "expired_files_report": (jobs.expired_files_report, maintenance.EXPIRED_FILES_SQL),
+    "hashtag_match": (jobs.hashtag_match, filters.HASHTAG_MATCH_SQL),
+    "repost_exclusion": (jobs.repost_exclusion, filters.REPOST_EXCLUSION_SQL),
+    "author_pairs": (jobs.author_pairs, dimensions.AUTHOR_PAIRS_SQL),
+    "client_anchor_parts": (jobs.client_anchor_parts, dimensions.CLIENT_ANCHOR_PARTS_SQL),
+    "client_pairs": (jobs.client_pairs, dimensions.CLIENT_PAIRS_SQL),
+    "follower_latest": (jobs.follower_latest, versions.FOLLOWER_LATEST_SQL),
 }
-TABLES = ["post_facts", "day_dim", "author_dim", "client_dim", "data_files"]
+TABLES = ["post_facts", "day_dim", "author_dim", "client_dim", "data_files", "fetched_posts"]
 
 
 def duck(root, sql):
