@@ -69,3 +69,11 @@ def register_to_datetime(spark: SparkSession) -> None:
     It is a SQL function, not a Python one, so it stays inside generated code.
     """
     spark.sql(TO_DATETIME_SQL)
+
+
+def duckdb_utc_date(column: str) -> str:
+    """The same creation-text conversion written for DuckDB, for reference SQL in tests."""
+    cleaned = (f"regexp_replace(regexp_replace({column}, '^\\s+|\\s+$', '', 'g'), "
+               f"'(?i)^(mon|tue|wed|thu|fri|sat|sun),?\\s+', '')")
+    return (f"CAST(timezone('UTC', coalesce(try_strptime({cleaned}, '%b %d %H:%M:%S %z %Y'), "
+            f"try_strptime({cleaned}, '%d %b %Y %H:%M:%S %z'))) AS DATE)")

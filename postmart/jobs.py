@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmart.functions.dates import register_to_datetime, utc_date
+from postmart.functions.dates import duckdb_utc_date, register_to_datetime, utc_date
 from postmart.operators import (activity, dimensions, filters, graphs, maintenance, models, reports,
                                 similarity, sketches, text_stats, versions)
 from postmart.operators.merge import change_counts, upsert
@@ -155,6 +155,19 @@ def utc_creation_dates(spark: SparkSession, root: str) -> DataFrame:
                      utc_date(F.col("user.created_at")).alias("user_created_date"))
 
 
+UTC_CREATION_DATES_SQL = (
+    "SELECT id, fetched_at, " + duckdb_utc_date("created_at") + " AS created_date, "
+    + duckdb_utc_date('"user".created_at') + " AS user_created_date FROM fetched_posts")
+
+SQL_DATE_FUNCTION_SQL = (
+    "SELECT id, fetched_at, " + duckdb_utc_date("created_at") + " AS created_date FROM fetched_posts")
+
+CALENDAR_FROM_FETCHES_SQL = (
+    "SELECT DISTINCT strftime(d, '%Y%m%d') AS id_periodo, d AS date, CAST(year(d) AS INTEGER) AS year, "
+    "CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day "
+    "FROM (SELECT " + duckdb_utc_date("created_at") + " AS d FROM fetched_posts) WHERE d IS NOT NULL")
+
+
 def sql_date_function(spark: SparkSession, root: str) -> DataFrame:
     """The date conversion called as the SQL function ``to_datetime`` over the fetch history."""
     register_to_datetime(spark)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmart.functions.anchors import anchor_label
-from postmart.functions.dates import creation_instant, hour_start, utc_date, utc_date_of
+from postmart.functions.dates import creation_instant, duckdb_utc_date, hour_start, utc_date, utc_date_of
 from postmart.functions.json_fields import language_code
 from postmart.operators.versions import latest_versions
 from postmart.schemas import RAW_COLUMNS
@@ -74,6 +74,30 @@ def late_arrivals_by_run(fetched: DataFrame, late_days: int = LATE_DAYS) -> Data
         F.max("lag").cast("int").alias("max_lag_days"))
 
 
+LATE_ARRIVALS_SQL = (
+    "WITH r AS (SELECT fetched_at, id, " + duckdb_utc_date("created_at") + " AS d FROM fetched_posts), "
+    "p AS (SELECT fetched_at, id, max(datediff('day', d, CAST(timezone('UTC', fetched_at) AS DATE))) AS lag, "
+    "max(CASE WHEN d IS NULL THEN 1 ELSE 0 END) AS unparsed FROM r GROUP BY fetched_at, id) "
+    "SELECT fetched_at, count(id) AS posts, "
+    "count(CASE WHEN id IS NOT NULL AND lag >= 3 THEN 1 END) AS late_posts, "
+    "count(CASE WHEN id IS NOT NULL AND unparsed = 1 THEN 1 END) AS unparsed_posts, "
+    "CAST(max(lag) AS INTEGER) AS max_lag_days FROM p GROUP BY fetched_at")
+
+_DUCKDB_NO_ANCHOR = ("(source IS NULL OR NOT regexp_matches(source, '(?s)^<a(\\s[^>]*)?>.*?</a>') "
+                     "OR regexp_extract(source, '(?s)^<a(?:\\s[^>]*)?>(.*?)</a>', 1) = '')")
+
+FETCH_QUALITY_SQL = (
+    "WITH g AS (SELECT *, count(*) AS n FROM fetched_posts GROUP BY ALL) "
+    "SELECT fetched_at, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n) - count(*) AS BIGINT) AS repeat_rows, "
+    "CAST(sum(CASE WHEN id IS NULL THEN n ELSE 0 END) AS BIGINT) AS null_id_rows, "
+    "CAST(sum(CASE WHEN " + duckdb_utc_date("created_at") + " IS NULL THEN n ELSE 0 END) AS BIGINT) "
+    "AS bad_created_rows, "
+    "CAST(sum(CASE WHEN " + _DUCKDB_NO_ANCHOR + " THEN n ELSE 0 END) AS BIGINT) AS no_anchor_rows, "
+    "CAST(sum(CASE WHEN \"user\" IS NULL THEN n ELSE 0 END) AS BIGINT) AS null_user_rows, "
+    "CAST(sum(CASE WHEN in_reply_to_status_id IN ('NaN', '') THEN n ELSE 0 END) AS BIGINT) AS reply_marker_rows "
+    "FROM g GROUP BY fetched_at")
+
+
 def fetch_quality_report(fetched: DataFrame) -> DataFrame:
     """Per search run, counts of rows, exact repeats and other data-quality problems.
 

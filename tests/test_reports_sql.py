@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from postmart import jobs
-from postmart.operators import dimensions, filters, maintenance, reports, versions
+from postmart.operators import activity, dimensions, filters, maintenance, reports, versions
 
 CASES = {
     "posts_by_client": (jobs.posts_by_client, reports.POSTS_BY_CLIENT_SQL),
@@ -26,6 +26,11 @@ CASES = {
     "client_anchor_parts": (jobs.client_anchor_parts, dimensions.CLIENT_ANCHOR_PARTS_SQL),
     "client_pairs": (jobs.client_pairs, dimensions.CLIENT_PAIRS_SQL),
     "follower_latest": (jobs.follower_latest, versions.FOLLOWER_LATEST_SQL),
+    "utc_creation_dates": (jobs.utc_creation_dates, jobs.UTC_CREATION_DATES_SQL),
+    "sql_date_function": (jobs.sql_date_function, jobs.SQL_DATE_FUNCTION_SQL),
+    "calendar_from_fetches": (jobs.calendar_from_fetches, jobs.CALENDAR_FROM_FETCHES_SQL),
+    "late_arrivals_by_run": (jobs.late_arrivals_by_run, activity.LATE_ARRIVALS_SQL),
+    "fetch_quality_report": (jobs.fetch_quality_report, activity.FETCH_QUALITY_SQL),
 }
 TABLES = ["post_facts", "day_dim", "author_dim", "client_dim", "data_files", "fetched_posts"]
 
