@@ -436,3 +436,13 @@ def author_profile_changes(spark: SparkSession, root: str) -> DataFrame:
 def client_share_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Client apps' shares of the posts returned by each search run."""
     return activity.client_share_by_run(fetched_posts(spark, root))
+
+
+def hashtag_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Posts per hashtag and creation day with the change from the previous day."""
+    return text_stats.hashtag_daily_trend(fetched_posts(spark, root))
+
+
+def reply_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Time from each author's posts to their first reply."""
+    return activity.reply_latency(fetched_posts(spark, root))

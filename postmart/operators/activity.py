@@ -173,3 +173,28 @@ def client_share_by_run(fetched: DataFrame) -> DataFrame:
               .groupBy("fetched_at", "label").agg(F.count(F.lit(1)).alias("posts")))
     run_total = F.sum("posts").over(Window.partitionBy("fetched_at"))
     return counts.withColumn("share", F.col("posts") / run_total)
+
+
+def reply_latency(fetched: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """How fast each author's posts get their first reply, over latest versions.
+
+    Replies are first reduced to (parent id, first reply instant, replies), so
+    a post with very many replies becomes one row before the join with the
+    parent posts.  Latency is in seconds from the parent's creation to its
+    first reply's creation; the median is an approximate percentile with rank
+    error at most n / ``accuracy``.
+    """
+    lv = latest_versions(fetched, ["created_at", "in_reply_to_status_id", "user.screen_name"])
+    posts = lv.select("id", creation_instant("created_at").alias("ts"),
+                      F.col("in_reply_to_status_id").alias("parent"),
+                      F.col("user.screen_name").alias("screen_name")).where(F.col("ts").isNotNull())
+    first = (posts.where(F.col("parent").isNotNull() & ~F.col("parent").isin("", "NaN"))
+             .groupBy(F.col("parent").alias("id")).agg(F.min("ts").alias("first_reply"),
+                                                       F.count(F.lit(1)).alias("replies")))
+    latency = (F.unix_micros("first_reply") - F.unix_micros("ts")) / 1_000_000
+    joined = (posts.where(F.col("screen_name").isNotNull())
+              .join(first, "id").select("screen_name", "replies", latency.alias("s")))
+    return joined.groupBy("screen_name").agg(
+        F.count(F.lit(1)).alias("posts_replied"), F.sum("replies").alias("replies"),
+        F.min("s").alias("min_latency_s"), F.avg("s").alias("mean_latency_s"),
+        F.percentile_approx("s", 0.5, accuracy).alias("median_latency_s"))

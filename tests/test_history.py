@@ -314,3 +314,48 @@ def test_client_share_by_run(spark, sample):
             want[(naive(run), label, c, c / len(posts))] += 1
     got = Counter((r.fetched_at, r.label, r.posts, r.share) for r in jobs.client_share_by_run(spark, root).collect())
     assert got == want
+
+
+def test_hashtag_daily_trend(spark, sample):
+    root, fetched = sample
+    lv = brute.latest(fetched, ["created_at", "text"])
+    counts = Counter()
+    for r, _ in lv.values():
+        d = brute.utc_date(r["created_at"])
+        if d is not None:
+            for t in brute.tags(r["text"]):
+                counts[(t, d)] += 1
+    want = Counter()
+    for (t, d), n in counts.items():
+        prev = counts.get((t, d - dt.timedelta(days=1)), 0)
+        want[(d, t, n, prev, n - prev)] += 1
+    assert bag(jobs.hashtag_daily_trend(spark, root).collect()) == want
+
+
+def test_reply_latency(spark, sample):
+    root, fetched = sample
+    lv = brute.latest(fetched, ["created_at", "in_reply_to_status_id", "user.screen_name"])
+    posts = {}
+    for i, (r, _) in lv.items():
+        ts = brute.creation_instant(r["created_at"])
+        if ts is not None:
+            posts[i] = (ts, r["in_reply_to_status_id"], (r["user"] or {}).get("screen_name"))
+    first = {}
+    for i, (ts, parent, _) in posts.items():
+        if parent not in (None, "", "NaN"):
+            f, n = first.get(parent, (ts, 0))
+            first[parent] = (min(f, ts), n + 1)
+    per_author = defaultdict(list)
+    for i, (ts, _, author) in posts.items():
+        if author is not None and i in first:
+            f, n = first[i]
+            per_author[author].append(((f - ts).total_seconds(), n))
+    got = {r.screen_name: r for r in jobs.reply_latency(spark, root).collect()}
+    assert set(got) == set(per_author)
+    for author, items in per_author.items():
+        lat = sorted(s for s, _ in items)
+        g = got[author]
+        assert g.posts_replied == len(items) and g.replies == sum(n for _, n in items)
+        assert g.min_latency_s == lat[0]
+        assert g.mean_latency_s == pytest.approx(sum(lat) / len(lat))
+        assert g.median_latency_s in lat
