@@ -22,7 +22,7 @@ from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CUR
                               POST_FACT_SCHEMA, RAW_COLUMNS, empty_frame)
 from postmart.session import new_output_root
 from postmart.sources.landing import write_typed_landing
-from postmart.sources.tables import read_table, write_new
+from postmart.sources.tables import read_table, register_views, write_new
 
 CURATED = list(CURATED_TABLES)
 # Reference instant of the expired-file report unless the caller gives one.
@@ -171,7 +171,7 @@ CALENDAR_FROM_FETCHES_SQL = (
 def sql_date_function(spark: SparkSession, root: str) -> DataFrame:
     """The date conversion called as the SQL function ``to_datetime`` over the fetch history."""
     register_to_datetime(spark)
-    fetched_posts(spark, root).createOrReplaceTempView("fetched_posts")
+    register_views({"fetched_posts": fetched_posts(spark, root)})
     return spark.sql("SELECT id, fetched_at, to_datetime(created_at) AS created_date FROM fetched_posts")
 
 

@@ -83,3 +83,9 @@ def read_fresh(spark: SparkSession, db: str, name: str) -> DataFrame:
     """Read a catalog table after dropping any cached file listing of it."""
     spark.catalog.refreshTable(f"{db}.{name}")
     return spark.table(f"`{db}`.`{name}`")
+
+
+def register_views(frames: dict[str, DataFrame]) -> None:
+    """Expose derived relations to SQL as session temporary views under the given names."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
