@@ -1,6 +1,7 @@
 """Fetch-history jobs against plain-Python references on the sample tables."""
 
 import datetime as dt
+import json
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -359,3 +360,77 @@ def test_reply_latency(spark, sample):
         assert g.min_latency_s == lat[0]
         assert g.mean_latency_s == pytest.approx(sum(lat) / len(lat))
         assert g.median_latency_s in lat
+
+
+def run_best(fetched, carried):
+    """(id, run) -> top-ranked row of that run, ties broken as the jobs break them."""
+    groups = defaultdict(list)
+    for r in fetched:
+        if r["id"] is not None:
+            groups[(r["id"], r["fetched_at"])].append(r)
+    out = {}
+    for k, rows in groups.items():
+        out[k] = brute.latest(rows, carried)[k[0]][0]
+    return out
+
+
+def test_post_snapshots(spark, sample):
+    root, fetched = sample
+    best = run_best(fetched, ["created_at", "user.screen_name", "user.followers_count", "user.friends_count"])
+    want = Counter()
+    for (i, run), r in best.items():
+        d = brute.utc_date(r["created_at"])
+        u = r["user"] or {}
+        want[(i, naive(run), d.strftime("%Y%m%d") if d else None, u.get("screen_name"), r["retweet_count"],
+              r["favorite_count"], u.get("followers_count"), u.get("friends_count"))] += 1
+    assert bag(jobs.post_snapshots(spark, root).collect()) == want
+
+
+def test_engagement_growth(spark, sample):
+    root, fetched = sample
+    best = run_best(fetched, [])
+    per_id = defaultdict(list)
+    for (i, run), r in best.items():
+        per_id[i].append((run, r["retweet_count"], r["favorite_count"]))
+    want = Counter()
+    for i, snaps in per_id.items():
+        if len(snaps) < 2:
+            continue
+        snaps.sort(key=lambda s: s[0])
+        (t0, r0, f0), (t1, r1, f1) = snaps[0], snaps[-1]
+        want[(i, naive(t0), naive(t1), None if r0 is None or r1 is None else r1 - r0,
+              None if f0 is None or f1 is None else f1 - f0)] += 1
+    assert bag(jobs.engagement_growth(spark, root).collect()) == want
+
+
+def language_of(metadata):
+    try:
+        obj = json.loads(metadata) if metadata else None
+    except ValueError:
+        return None
+    if not isinstance(obj, dict) or obj.get("iso_language_code") is None:
+        return None
+    v = obj["iso_language_code"]
+    return v if isinstance(v, str) else json.dumps(v)
+
+
+def test_client_share_and_language_counts(spark, sample):
+    root, fetched = sample
+    lv = brute.latest(fetched, ["created_at", "source"])
+    per_day = defaultdict(Counter)
+    for r, _ in lv.values():
+        d = brute.utc_date(r["created_at"])
+        if d is not None:
+            per_day[d][brute.anchor(r["source"])[0]] += 1
+    got = {(r.created_date, r.label): (r.posts, r.share) for r in jobs.client_share_daily(spark, root).collect()}
+    want = {(d, label): (n, n / sum(c.values())) for d, c in per_day.items() for label, n in c.items()}
+    assert set(got) == set(want)
+    for k, (n, share) in want.items():
+        assert got[k][0] == n and got[k][1] == pytest.approx(share)
+    lv = brute.latest(fetched, ["created_at", "metadata"])
+    langs = Counter()
+    for r, _ in lv.values():
+        d = brute.utc_date(r["created_at"])
+        if d is not None:
+            langs[(d, language_of(r["metadata"]))] += 1
+    assert bag(jobs.language_daily_counts(spark, root).collect()) == Counter((d, lang, n) for (d, lang), n in langs.items())
