@@ -19,11 +19,14 @@ class AmbiguousMergeError(ValueError):
 def check_unambiguous(target: DataFrame, batch: DataFrame, key: str) -> None:
     """Fail when a stored key is matched by more than one batch row.
 
-    The stored table is only streamed past the (small) set of repeated batch
-    keys; it is never shuffled for this check.
+    Repeated batch keys are looked for in the batch alone first; only when
+    there are some is the stored table's key column streamed past them (never
+    shuffled) to see whether any of them is stored.
     """
     multi = (batch.where(F.col(key).isNotNull()).groupBy(key).count()
              .where(F.col("count") > 1).select(key))
+    if multi.isEmpty():
+        return
     clash = target.select(key).join(multi, key, "left_semi")
     sample = clash.limit(5).collect()
     if sample:
