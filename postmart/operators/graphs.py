@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmart.operators.versions import latest_versions
-from postmart.session import shared_dir
+from postmart.session import reliable_checkpoint
 
 
 
@@ -26,8 +26,7 @@ def _round_state(df: DataFrame) -> DataFrame:
     Every round joins the state with itself, so without cutting the lineage
     the plan would double in size each round.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return reliable_checkpoint(df)
 
 
 def reply_threads(fetched: DataFrame) -> DataFrame:

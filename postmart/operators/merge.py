@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postmart.session import reliable_checkpoint
+
 
 class AmbiguousMergeError(ValueError):
     """A stored key met two or more different batch rows."""
@@ -94,7 +96,9 @@ def fold_runs(target: DataFrame, batches: DataFrame, key: str, run_col: str) ->
     batch_keys = per_run.select(key).distinct()
     stored = (target.select(key).join(batch_keys, key, "left_semi")
               .groupBy(key).agg(F.count(F.lit(1)).alias("_m0")))
-    stats = stats.join(stored, key, "left").fillna(0, subset=["_m0"])
+    # The per-key plan serves both the check below and the result, so it is
+    # materialised once in the shared checkpoint folder.
+    stats = reliable_checkpoint(stats.join(stored, key, "left").fillna(0, subset=["_m0"]))
     first_multi = (F.col("_first.n") >= 2).cast("int")
     bad = ((F.col("_m0") > 0) & (F.col("_multi") > 0)) | \
           ((F.col("_m0") == 0) & (F.col("_multi") - first_multi > 0))

@@ -65,10 +65,14 @@ def refresh_bronze(spark: SparkSession, fetched: DataFrame, out_root: str, dbs:
 
     Returns the new bronze rows, read back from their new folder.
     """
-    bronze, bad = bronze_batch(fetched, tag)
-    write_new(bad, f"{out_root}/quarantine/bronze")
-    ensure_database(spark, dbs.bronze, f"{out_root}/{dbs.bronze}.db")
-    return publish(spark, bronze, dbs.bronze, BRONZE_TABLE, f"{out_root}/bronze")
+    run = filters.search_batch(filters.latest_run(fetched), tag).persist()
+    try:
+        bronze, bad = to_bronze(run)
+        write_new(bad, f"{out_root}/quarantine/bronze")
+        ensure_database(spark, dbs.bronze, f"{out_root}/{dbs.bronze}.db")
+        return publish(spark, bronze, dbs.bronze, BRONZE_TABLE, f"{out_root}/bronze")
+    finally:
+        run.unpersist()
 
 
 def next_curated(prior: Curated, bronze: DataFrame) -> Curated:
@@ -143,13 +147,18 @@ def run_daily_batch(spark: SparkSession, fetched: DataFrame, prior_paths: dict[s
     """
     dbs = dbs or Databases()
     prior = read_curated(spark, prior_paths)
-    bronze, bad = bronze_batch(fetched, tag)
-    if bronze.isEmpty():
-        return reports.daily_posts_by_name(prior.posts, prior.calendar, prior.authors), prior_paths
-    write_new(bad, f"{out_root}/quarantine/bronze")
-    ensure_database(spark, dbs.bronze, f"{out_root}/{dbs.bronze}.db")
-    ensure_database(spark, dbs.silver, f"{out_root}/{dbs.silver}.db")
-    bronze = publish(spark, bronze, dbs.bronze, BRONZE_TABLE, f"{out_root}/bronze")
+    # The latest run is read once; bronze and the quarantine are both cut from it.
+    run = filters.search_batch(filters.latest_run(fetched), tag).persist()
+    try:
+        bronze, bad = to_bronze(run)
+        if bronze.isEmpty():
+            return reports.daily_posts_by_name(prior.posts, prior.calendar, prior.authors), prior_paths
+        write_new(bad, f"{out_root}/quarantine/bronze")
+        ensure_database(spark, dbs.bronze, f"{out_root}/{dbs.bronze}.db")
+        ensure_database(spark, dbs.silver, f"{out_root}/{dbs.silver}.db")
+        bronze = publish(spark, bronze, dbs.bronze, BRONZE_TABLE, f"{out_root}/bronze")
+    finally:
+        run.unpersist()
     _, paths = write_curated(spark, next_curated(prior, bronze), out_root)
     for name, path in paths.items():
         register(spark, dbs.silver, SILVER_TABLES[name], path)
