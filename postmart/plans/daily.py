@@ -22,7 +22,6 @@ BRONZE_TABLE = "posts_recent"
 SILVER_TABLES = {"client_dim": "source", "day_dim": "periodo", "author_dim": "screens", "post_facts": "tweets"}
 STAR_TABLES = {"post_facts": "fat_tweets", "day_dim": "dim_periodo", "author_dim": "dim_screen",
                "client_dim": "dim_source"}
-REPORT_TABLES = ["fat_source", "fat_tweets_by_screen_name", "fat_tweets_by_date"]
 
 
 @dataclass
@@ -40,6 +39,7 @@ class Curated:
 
 @dataclass
 class Databases:
+    """Catalog databases for the bronze, curated and reporting tables."""
     bronze: str = "postmart_bronze"
     silver: str = "postmart_silver"
     gold: str = "postmart_gold"
