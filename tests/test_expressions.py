@@ -4,6 +4,7 @@ import pytest
 
 from postmart.functions.anchors import anchor_label, anchor_url
 from postmart.functions.dates import register_to_datetime, utc_date
+from postmart.functions.json_fields import language_code
 from postmart.functions.text import has_hashtag, hashtags, is_repost, mentions, repost_origin, shingles, words
 
 DATES = [
@@ -90,3 +91,13 @@ def test_shingles(spark):
     df = spark.createDataFrame([("A b  c\nd",), ("one two",), ("   ",)], "t string")
     got = [sorted(r.s) for r in df.select(words("t").alias("w")).select(shingles("w").alias("s")).collect()]
     assert got == [["a b c", "b c d"], ["one two"], [""]]
+
+
+def test_language_code(spark):
+    # Metadata strings made up for the test, including a cut-off object.
+    rows = [('{"iso_language_code":"pt","result_type":"recent"}', "pt"), ('{"iso_language_code":"EN"}', "EN"),
+            ('{"result_type":"recent"}', None), ('{"iso_language_code":null}', None),
+            ('{"iso_language_code":"pt"', None), ('["pt"]', None), ("", None), (None, None)]
+    df = spark.createDataFrame(rows, "m string, want string")
+    got = [(r.got, r.want) for r in df.select(language_code("m").alias("got"), "want").collect()]
+    assert [g for g, _ in got] == [w for _, w in got]
