@@ -116,7 +116,7 @@ def reply_components(fetched: DataFrame) -> DataFrame:
                                               F.col("label").alias("component"), "size")
 
 
-def author_rank(fetched: DataFrame, damping: float = 0.85, tol: float = 1e-10,
+def author_rank(fetched: DataFrame, damping: float = 0.85, tol: float = 1e-8,
                 max_rounds: int = 400, check_every: int = 4) -> DataFrame:
     """Damped random-walk ranks of handles over the weighted reply graph.
 
