@@ -3,8 +3,10 @@
 A post is returned by many daily search runs with new counters.  Within one
 run, distinct rows of an id are ranked by retweet_count, then favorite_count
 (NULL lowest), then the remaining carried columns, so the choice is
-deterministic.  All reductions are aggregations over a struct, so they combine
-map-side and never hold a whole group in memory.
+deterministic.  All reductions are ``max``/``min`` aggregations over a struct
+(sort-based and spilling), so no group is ever held in memory; where a second
+reduction per id follows, the rows are hash-partitioned by id once and both
+reductions run in that partitioning.
 """
 
 from __future__ import annotations
