@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postmart.functions.text import has_hashtag, is_repost
 
+# The hashtag the daily search follows, and the most posts one search returns.
 DEFAULT_TAG = "covid19"
 DEFAULT_CAP = 900
 

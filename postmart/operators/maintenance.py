@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Hours a file that is no longer live is kept before it is reported as expired.
 RETENTION_HOURS = 168
 MICROS_PER_HOUR = 3_600_000_000
 

@@ -18,6 +18,7 @@ from postmart.schemas import AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, POST
 from postmart.sources.tables import (ensure_database, publish, read_fresh, read_or_empty, register,
                                      write_new)
 
+# Catalog names of the stored tables: bronze, curated (by curated table), and the star schema.
 BRONZE_TABLE = "posts_recent"
 SILVER_TABLES = {"client_dim": "source", "day_dim": "periodo", "author_dim": "screens", "post_facts": "tweets"}
 STAR_TABLES = {"post_facts": "fat_tweets", "day_dim": "dim_periodo", "author_dim": "dim_screen",
