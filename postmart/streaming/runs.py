@@ -201,7 +201,9 @@ def late_alerts(source: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> Da
     """Posts returned more than ``late_after_days`` after their UTC creation day, repeats once.
 
     Deduplication keys include the run time, which also carries the
-    watermark, so Spark can drop the dedup state of finished runs.
+    watermark, so Spark can drop the dedup state of finished runs.  Runs are
+    expected in time order: a run older than the newest one seen by more than
+    the one-hour delay would count as late and be dropped.
     """
     rows = source.select("id", "fetched_at", "created_at",
                          utc_date("created_at").alias("created_date"))
