@@ -127,7 +127,11 @@ def author_rank(fetched: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     links = reply_links(fetched)
     w = links.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w_edge"))
     out_w = w.groupBy("src").agg(F.sum("w_edge").alias("w_out"))
-    edges = w.join(out_w, "src").select("src", "dst", (F.col("w_edge") / F.col("w_out")).alias("p")).cache()
+    # Edges are cached hash-partitioned by source handle; each round the rank
+    # table is partitioned the same way, so the join never re-shuffles edges.
+    parts = int(fetched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    edges = (w.join(out_w, "src").select("src", "dst", (F.col("w_edge") / F.col("w_out")).alias("p"))
+             .repartition(parts, "src").cache())
     nodes = links.select(F.col("src").alias("v")).unionByName(links.select(F.col("dst").alias("v"))).distinct()
     has_out = out_w.select(F.col("src").alias("v"), F.lit(True).alias("_out"))
     nodes = nodes.join(has_out, "v", "left").select("v", F.col("_out").isNotNull().alias("has_out")).cache()
@@ -138,7 +142,7 @@ def author_rank(fetched: DataFrame, damping: float = 0.85, tol: float = 1e-8,
     prev = ranks
     for round_no in range(max_rounds):
         dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
-        contrib = (edges.join(ranks.select(F.col("v").alias("src"), "r"), "src")
+        contrib = (edges.join(ranks.select(F.col("v").alias("src"), "r").repartition(parts, "src"), "src")
                    .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("p")).alias("c")))
         nxt = (ranks.select("v", "has_out").join(contrib, "v", "left")
                .select("v", "has_out",
