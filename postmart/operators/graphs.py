@@ -90,14 +90,17 @@ def reply_components(fetched: DataFrame) -> DataFrame:
     is reduced map-side.
     """
     links = reply_links(fetched)
+    # Edges are cached hash-partitioned by the handle they are joined on, and
+    # the labels are partitioned the same way each round.
+    parts = int(fetched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     edges = (links.select(F.col("src").alias("a"), F.col("dst").alias("b"))
              .unionByName(links.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-             .where(F.col("a") != F.col("b")).distinct().cache())
+             .where(F.col("a") != F.col("b")).distinct().repartition(parts, "b").cache())
     nodes = links.select(F.col("src").alias("v")).unionByName(links.select(F.col("dst").alias("v"))).distinct()
     labels = nodes.select("v", F.col("v").alias("label"))
     round_no = 0
     while True:
-        via_edges = (edges.join(labels.withColumnRenamed("v", "b"), "b")
+        via_edges = (edges.join(labels.withColumnRenamed("v", "b").repartition(parts, "b"), "b")
                      .groupBy(F.col("a").alias("v")).agg(F.min("label").alias("nb")))
         step = (labels.join(via_edges, "v", "left")
                 .select("v", F.least("label", F.coalesce("nb", "label")).alias("label")))
