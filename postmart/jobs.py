@@ -25,27 +25,32 @@ from postmart.sources.landing import write_typed_landing
 from postmart.sources.tables import read_table, register_views, write_new
 
 CURATED = list(CURATED_TABLES)
-# Reference instant of the expired-file report unless the caller gives one.
+# Instant the expired-file report measures from when the caller gives none.
 DEFAULT_AS_OF = dt.datetime(2026, 4, 8, tzinfo=dt.timezone.utc)
 
 
 def fetched_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The fetch history: one row per post per search run."""
     return read_table(spark, root, "fetched_posts")
 
 
 def post_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored curated post table."""
     return read_table(spark, root, "post_facts", POST_FACT_SCHEMA)
 
 
 def day_dim(spark: SparkSession, root: str) -> DataFrame:
+    """The stored calendar."""
     return read_table(spark, root, "day_dim", CALENDAR_SCHEMA)
 
 
 def author_dim(spark: SparkSession, root: str) -> DataFrame:
+    """The stored author table."""
     return read_table(spark, root, "author_dim", AUTHOR_SCHEMA)
 
 
 def client_dim(spark: SparkSession, root: str) -> DataFrame:
+    """The stored client-app table."""
     return read_table(spark, root, "client_dim", CLIENT_SCHEMA)
 
 
