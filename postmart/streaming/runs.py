@@ -138,7 +138,8 @@ class HourlyTagWindows:
 
     The watermark used for batch k is the greatest creation instant seen in
     batches before k minus the allowed lateness; a post whose hour window
-    ends at or before it is dropped, as Spark's own windowed aggregation does.
+    ends at or before it is dropped.  Spark's built-in windowed aggregation
+    only drops late rows best-effort, so the rule is applied here exactly.
     """
 
     def __init__(self, out_root: str, tag: str = filters.DEFAULT_TAG,
