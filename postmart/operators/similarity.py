@@ -48,7 +48,8 @@ def near_duplicate_posts(fetched: DataFrame, threshold: float = DEFAULT_THRESHOL
     docs = (lv.select("id", words("text").alias("w"))
             .select("id", F.array_sort(shingles("w")).alias("sh")))
     docs = docs.withColumn("set_id", F.sha2(F.array_join("sh", "\u0001"), 256)).cache()
-    sets = docs.select("set_id", "sh", F.size("sh").alias("n")).dropDuplicates(["set_id"])
+    # Distinct shingle sets feed the banding and both sides of the verification.
+    sets = docs.select("set_id", "sh", F.size("sh").alias("n")).dropDuplicates(["set_id"]).persist()
     banded = minhash_bands(sets, bands, rows)
     cand = (banded.alias("x").join(banded.alias("y"), ["band", "bucket"])
             .where(F.col("x.set_id") < F.col("y.set_id"))
