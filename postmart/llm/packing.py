@@ -9,6 +9,8 @@ one small histogram decides all sequences, and Spark deals the pieces out.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,34 +26,49 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_TEXT = 1
 CAPACITY = 4096
 #: Words whose tokens a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 700_000
+#: Lower-case letters that are one code point in every normal form.
+_LATIN = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(rf"([{_LATIN}]+)([!-/:-@\[-`{{-~]*)")
 
 
-class WordTokenizer:
-    """Token ids of texts as bytes (little-endian unsigned 32-bit), remembering the tokens of words.
+class WordTokenizer(dict):
+    """Token ids of words as bytes (little-endian unsigned 32-bit), remembered once computed.
 
-    For tokenizers that drop white space and never join tokens across it.
+    For tokenizers that ignore case, drop white space and split letters from
+    punctuation.  Plain words go to the vocabulary's merges directly; any other
+    word takes the tokenizer's full way.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in _LATIN}
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        plain = _PLAIN_WORD.fullmatch(text.lower())
+        if not plain:
+            ids = self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        elif plain[1] == text:
+            ids = self._packed([t.id for t in self.tokenizer.model.tokenize(text.translate(self.letters))])
+        else:
+            ids = self[plain[1].encode()] + (self[plain[2].encode()] if plain[2] else b"")
+        self[word] = ids
+        return ids
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
-        words = text.encode("utf-8", "replace").split()
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            new = list({w for w in words if w not in self.known})
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-            new = list(set(words))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join(map(self.known.__getitem__, words))
+        """Ids of all tokens of ``text``."""
+        if len(self) > REMEMBERED:
+            self.clear()
+        return b"".join(map(self.__getitem__, text.encode("utf-8", "replace").split()))
 
 
 @cache
