@@ -8,29 +8,39 @@ DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmart.llm.shared import saved
+
 FIELD = "<*>"
 
 
-def template_keys(line: Column, lead: int, fields: int) -> Column:
+def template_keys(line: Column, min_tokens: int, lead: int, fields: int) -> Column:
     """Hashes of the templates that a line fits: one for each part of it that may vary.
 
     The tokens after the first ``lead`` ones are cut into ``fields`` parts; each
-    key leaves one part out.
+    key leaves one part out.  A line of fewer than ``min_tokens`` tokens has none.
     """
-    digits = r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*"
-    tokens = F.split(F.regexp_replace(F.trim(line), digits, FIELD), r"[\x20\x09-\x0D]+")
+    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD)).otherwise(line)
+    tokens = F.split(F.trim(masked), r"[\x20\x09-\x0D]+")
 
     def keys(parts: Column) -> Column:
         count = F.size(parts)
         width = F.greatest(F.lit(1), F.ceil((count - lead) / fields)).cast("int")
         leaf = F.xxhash64(count, F.slice(parts, 1, lead))
         held = [F.xxhash64(F.slice(parts, lead + 1 + width * k, width)) for k in range(fields)]
-        return F.array(*(F.xxhash64(leaf, F.lit(k), *(held[:k] + held[k + 1:])) for k in range(fields)))
+        fits = F.array(*(F.xxhash64(leaf, F.lit(k), *(held[:k] + held[k + 1:])) for k in range(fields)))
+        return F.when(count >= min_tokens, fits)
+
+    return with_value(tokens, keys)
 
-    return F.transform(F.array(tokens), keys)[0]
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, fields: int = 3) -> DataFrame:
@@ -44,16 +54,18 @@ def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, field
     """
     text_key = F.xxhash64("text")
     lines = docs.select("doc_id", text_key.alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    long_lines = lines.where(F.regexp_count("line", F.lit(r"[^\x20\x09-\x0D]+")) >= min_tokens)
-    keyed = long_lines.select("doc_id", "text_key", "line_no",
-                              F.explode(template_keys(F.col("line"), lead, fields)).alias("template"))
+    keyed = saved(lines.select("doc_id", "text_key", "line_no", F.explode(
+        template_keys(F.col("line"), min_tokens, lead, fields)).alias("template")), "line-templates")
     owners = (keyed.groupBy("template").agg(F.min("text_key").alias("owner"), F.max("text_key").alias("last"))
               .where("owner != last").select("template", "owner"))
     dropped = (keyed.join(owners, "template").where("text_key != owner")
                .groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("dropped")))
-    parts = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("dropped"))
-    text = F.array_join(F.transform(kept, lambda k: F.get(parts, k)), "\n")
+
+    def rest(parts: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("dropped"))
+        return F.array_join(F.transform(kept, lambda k: F.get(parts, k)), "\n")
+
+    text = with_value(F.split("text", "\n"), rest)
     joined = docs.withColumn("text_key", text_key).join(dropped, ["doc_id", "text_key"], "left")
     cleaned = joined.withColumn("text", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(text))
     return cleaned.where(F.col("dropped").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
