@@ -38,7 +38,7 @@ def search_blocks(vectors: DataFrame, queries: DataFrame, search: Search, top: i
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
         return df.select("vec_id", "vector", F.size("vector").alias("dims"),
-                         F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(own),
+                         F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int").alias(own),
                          F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other))
 
     def run(stored: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from postmart.llm import mixing, neighbours, packing, shared, topk
+from postmart.llm import mixing, neighbours, packing, shared, topk, vectors as blocks
 
 
 def test_fullest_matches_brute_force():
@@ -108,6 +108,12 @@ def test_linked_groups_of_a_long_chain(spark):
     assert got == {**{k: 0 for k in range(201)}, **{k: 700 for k in (700, 701, 702)}, **{k: 900 for k in range(900, 1000)}}
 
 
+@pytest.fixture(params=[(16_384, 16_384), (60, 7)], ids=["one block", "many blocks"])
+def block_sizes(request, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", request.param[0])
+    monkeypatch.setattr(blocks, "BATCH_ROWS", request.param[1])
+
+
 def vectors():
     random = np.random.default_rng(3)
     rows = [(k, random.standard_normal(16).round(2).tolist()) for k in range(600)]
@@ -116,7 +122,7 @@ def vectors():
     return rows + [(700 + k, v) for k, v in enumerate(odd)]
 
 
-def test_exact_products(spark):
+def test_exact_products(spark, block_sizes):
     df = spark.createDataFrame(vectors(), "vec_id long, vector array<double>")
     got = topk.highest(df, df.where("vec_id % 20 = 0")).toPandas()
     whole = {k: np.floor(256 * np.array(v)).astype(int) for k, v in vectors() if v and len(v) == 16 and None not in v and np.isfinite(v).all()}
@@ -127,7 +133,7 @@ def test_exact_products(spark):
     assert set(got["query_id"]) == {k for k in whole if k % 20 == 0}
 
 
-def test_nearest_vectors(spark, monkeypatch):
+def test_nearest_vectors(spark, monkeypatch, block_sizes):
     monkeypatch.setattr(neighbours, "ENOUGH", 150)
     df = spark.createDataFrame(vectors(), "vec_id long, vector array<double>")
     got = neighbours.nearest(df, df.where("vec_id % 20 = 0")).toPandas()
