@@ -17,7 +17,7 @@ WORD_CHAR = r"[\p{L}\p{N}_]"
 REPOST_PREFIX = "RT @"
 _HASHTAG = r"(?<![\p{L}\p{N}_])#([\p{L}\p{N}_]+)"
 _MENTION = r"(?<![\p{L}\p{N}_])@([A-Za-z0-9_]+)"
-_REPOST_LEAD = r"^RT @[^:]*: "
+_REPOST_LEAD = r"^RT @[A-Za-z0-9_]+: "
 
 
 def _col(c: Column | str) -> Column:

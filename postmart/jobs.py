@@ -335,8 +335,21 @@ def gold_reports_publish(spark: SparkSession, root: str) -> DataFrame:
     """The three reports recomputed over the star schema, published and read back."""
     out = new_output_root(spark, "gold_reports_publish")
     dbs = daily.Databases()
-    daily.publish_star(spark, daily.read_curated(spark, _curated_paths(root)), out, dbs)
-    return daily.publish_reports(spark, out, dbs)
+    return daily.publish_reports(spark, _curated_paths(root), out, dbs)
+
+
+def first_run_setup(spark: SparkSession, root: str) -> DataFrame:
+    """Stored tables made ready before the first load: one row per table and column, with the table's rows."""
+    out, dbs = new_output_root(spark, "first_run_setup"), daily.Databases()
+    ready = daily.set_up_tables(spark, _curated_paths(root), out, dbs)
+    names = {"bronze": "tweets_recentes", **daily.SILVER_TABLES}
+    rows = []
+    for name, path in ready.items():
+        table = spark.read.parquet(path)
+        count = table.count()
+        rows += [(names[name], k, column, kind, count) for k, (column, kind) in enumerate(table.dtypes, 1)]
+    return spark.createDataFrame(
+        rows, "table_name string, position int, column_name string, column_type string, row_count bigint")
 
 
 def daily_batch_run(spark: SparkSession, root: str) -> DataFrame:
@@ -346,15 +359,18 @@ def daily_batch_run(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
-def run_history_replay(spark: SparkSession, root: str) -> DataFrame:
-    """The post table after folding every run, oldest first, into the stored one."""
-    out = new_output_root(spark, "run_history_replay")
+def run_history_replay(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """The post table after folding every run, oldest first, into the stored one.
+
+    Given the ``state_root`` of a stopped job, it continues after that job's last completed run.
+    """
+    out = state_root or new_output_root(spark, "run_history_replay")
     return replay.replay_runs(spark, fetched_posts(spark, root), post_facts(spark, root), out)
 
 
-def curated_rebuild(spark: SparkSession, root: str) -> DataFrame:
-    """The post table rebuilt from nothing by replaying every run."""
-    out = new_output_root(spark, "curated_rebuild")
+def curated_rebuild(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """The post table rebuilt from nothing by replaying every run; ``state_root`` as in run_history_replay."""
+    out = state_root or new_output_root(spark, "curated_rebuild")
     return replay.replay_runs(spark, fetched_posts(spark, root), empty_frame(spark, POST_FACT_SCHEMA), out)
 
 
@@ -451,3 +467,13 @@ def hashtag_daily_trend(spark: SparkSession, root: str) -> DataFrame:
 def reply_latency(spark: SparkSession, root: str) -> DataFrame:
     """Time from each author's posts to their first reply."""
     return activity.reply_latency(fetched_posts(spark, root))
+
+
+def missing_parent_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts that were replied to but never found."""
+    return activity.missing_parent_posts(fetched_posts(spark, root), post_facts(spark, root))
+
+
+def author_weekly_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many authors of each week's newcomers still post in later weeks."""
+    return activity.author_weekly_retention(fetched_posts(spark, root))

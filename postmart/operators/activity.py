@@ -198,3 +198,44 @@ def reply_latency(fetched: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.count(F.lit(1)).alias("posts_replied"), F.sum("replies").alias("replies"),
         F.min("s").alias("min_latency_s"), F.avg("s").alias("mean_latency_s"),
         F.percentile_approx("s", 0.5, accuracy).alias("median_latency_s"))
+
+
+def missing_parent_posts(fetched: DataFrame, stored: DataFrame) -> DataFrame:
+    """Posts that were replied to but occur neither in the fetch history nor in the ``stored`` posts.
+
+    One row per missing id: distinct replies, distinct authors replying, and the
+    last run that returned such a reply.
+    """
+    parent = F.col("in_reply_to_status_id")
+    replies = fetched.where(F.col("id").isNotNull() & parent.isNotNull() & ~parent.isin("", "NaN")).select(
+        parent.alias("parent_id"), "id", F.col("user.screen_name").alias("author"), "fetched_at")
+    # Counted before the known ids are taken out, so that those meet one row per parent.
+    parents = replies.groupBy("parent_id").agg(
+        F.countDistinct("id").alias("replies"), F.countDistinct("author").alias("authors"),
+        F.max("fetched_at").alias("last_seen"))
+    known = fetched.select("id").unionByName(stored.select("id")).where(F.col("id").isNotNull())
+    return parents.join(known, parents["parent_id"] == known["id"], "left_anti")
+
+
+def author_weekly_retention(fetched: DataFrame) -> DataFrame:
+    """Authors of each cohort week (Monday) who post again 0, 1, 2, ... weeks later, and their share."""
+    posts = latest_versions(fetched, ["created_at", "user.screen_name"]).select(
+        F.col("user.screen_name").alias("author"), F.trunc(utc_date("created_at"), "week").alias("week"))
+    active = posts.where("author is not null and week is not null").distinct()
+    joined = active.groupBy("author").agg(F.min("week").alias("cohort_week"))
+    sizes = joined.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after")
+    weeks = active.join(joined, "author").groupBy("cohort_week", later).agg(F.count(F.lit(1)).alias("authors"))
+    return weeks.join(sizes, "cohort_week").select(
+        "cohort_week", "weeks_after", "authors", "cohort_size", (F.col("authors") / F.col("cohort_size")).alias("retention"))
+
+
+MISSING_PARENTS_SQL = """
+SELECT in_reply_to_status_id AS parent_id, count(DISTINCT id) AS replies,
+       count(DISTINCT "user".screen_name) AS authors, max(fetched_at) AS last_seen
+FROM fetched_posts
+WHERE id IS NOT NULL AND in_reply_to_status_id NOT IN ('', 'NaN')
+  AND in_reply_to_status_id NOT IN (SELECT id FROM fetched_posts WHERE id IS NOT NULL)
+  AND in_reply_to_status_id NOT IN (SELECT id FROM post_facts WHERE id IS NOT NULL)
+GROUP BY 1
+"""

@@ -125,7 +125,8 @@ def author_rank(fetched: DataFrame, damping: float = 0.85, tol: float = 1e-8,
 
     r(b) = (1-d)/N + d * (sum over a->b of r(a) w(a,b) / W(a) + D/N), where D is
     the rank held by handles without outgoing replies.  Iterates until the
-    largest relative change between checks is below ``tol``.
+    largest relative change between checks is below ``tol``, and fails if that
+    takes more than ``max_rounds``.
     """
     links = reply_links(fetched)
     w = links.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w_edge"))
@@ -159,4 +160,6 @@ def author_rank(fetched: DataFrame, damping: float = 0.85, tol: float = 1e-8,
             prev = ranks
             if delta is not None and delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still changed by more than {tol} after {max_rounds} rounds")
     return ranks.select(F.col("v").alias("screen_name"), F.col("r").alias("rank"))

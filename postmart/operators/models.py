@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, Normalizer, RegexTokenizer,
+from pyspark.ml.feature import (IDF, HashingTF, Normalizer, RegexTokenizer,
                                 StopWordsRemover, VectorAssembler)
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -45,15 +45,15 @@ def language_classifier(fetched: DataFrame, holdout_modulus: int = HOLDOUT_MODUL
             .select("id", "label", F.element_at(names, F.col("prediction").cast("int") + 1).alias("predicted")))
 
 
-def topic_clusters(fetched: DataFrame, k: int = 8, vocab: int = 4000, top_terms: int = 6,
-                   seed: int = 7) -> DataFrame:
+def topic_clusters(fetched: DataFrame, k: int = 8, top_terms: int = 6, seed: int = 7) -> DataFrame:
     """Cluster posts into ``k`` topics by TF-IDF wording (k-means on unit vectors).
 
-    Reposts count with their own text minus the repost prefix.  Each post gets
-    its topic and the topic's highest-weighted terms.
+    Reposts count with their own text minus the repost prefix.  Words are hashed,
+    so rare ones count too.  Each post gets its topic and the words that occur in
+    clearly more of the topic's posts than elsewhere.
     """
     lv = latest_versions(fetched, ["text"]).where(F.col("text").isNotNull())
-    body = F.regexp_replace("text", r"^RT @[^:]*: ", "")
+    body = F.regexp_replace("text", r"^RT @[A-Za-z0-9_]+: ", "")
     posts = lv.select("id", body.alias("body"))
     stop = (StopWordsRemover.loadDefaultStopWords("english") + StopWordsRemover.loadDefaultStopWords("portuguese")
             + StopWordsRemover.loadDefaultStopWords("spanish") + ["rt", "https", "http"])
@@ -61,22 +61,22 @@ def topic_clusters(fetched: DataFrame, k: int = 8, vocab: int = 4000, top_terms:
         RegexTokenizer(inputCol="body", outputCol="tokens", pattern=r"[^\p{L}#]+", toLowercase=True,
                        minTokenLength=3),
         StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop),
-        CountVectorizer(inputCol="words", outputCol="tf", vocabSize=vocab, minDF=3),
+        HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features"),
         KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=30),
     ])
-    model = pipeline.fit(posts)
-    vocabulary = model.stages[2].vocabulary
-    # k centres of ``vocab`` weights each: a fixed, small table.
-    rows = []
-    for topic, centre in enumerate(model.stages[-1].clusterCenters()):
-        best = sorted(range(len(centre)), key=lambda i: -centre[i])[:top_terms]
-        rows.append((topic, [vocabulary[i] for i in best if centre[i] > 0]))
-    spark = fetched.sparkSession
-    terms = spark.createDataFrame(rows, "topic int, topic_terms array<string>")
-    return (model.transform(posts).select("id", F.col("topic").cast("int").alias("topic"))
-            .join(F.broadcast(terms), "topic").select("id", "topic", "topic_terms"))
+    placed = pipeline.fit(posts).transform(posts).select("id", F.col("topic").cast("int").alias("topic"), "words")
+    held = placed.select("topic", F.explode(F.array_distinct("words")).alias("word")).groupBy("topic", "word").count()
+    overall = held.groupBy("word").agg(F.sum("count").alias("everywhere"))
+    # A word's weight is its posts in the topic, times the share of its posts that lie there.
+    weight = F.col("count") * F.col("count") / F.col("everywhere")
+    order = Window.partitionBy("topic").orderBy(F.desc("weight"), "word")
+    best = (held.join(overall, "word").withColumn("weight", weight)
+            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= top_terms))
+    # At most ``k`` rows.
+    terms = best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "word")))["word"].alias("topic_terms"))
+    return placed.join(F.broadcast(terms), "topic", "left").select("id", "topic", "topic_terms")
 
 
 def bot_account_scores(fetched: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def bot_account_scores(fetched: DataFrame) -> DataFrame:
         F.countDistinct(utc_date_of("ts")).alias("active_days"),
         F.sum(is_repost("text").cast("int")).alias("reposts"))
     hours = (posts.where(F.col("ts").isNotNull())
-             .groupBy("screen_name", F.hour(F.timestamp_micros(F.unix_micros("ts"))).alias("h"))
+             .groupBy("screen_name", F.pmod(F.floor(F.unix_micros("ts") / 3_600_000_000), F.lit(24)).alias("h"))
              .agg(F.count(F.lit(1)).alias("n")))
     total = F.sum("n").over(Window.partitionBy("screen_name"))
     entropy = (hours.withColumn("p", F.col("n") / total)
@@ -124,24 +124,24 @@ def daily_tag_volume(fetched: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
             .groupBy("date").agg(F.count(F.lit(1)).alias("posts")))
 
 
-def daily_volume_forecast(fetched: DataFrame, tag: str = DEFAULT_TAG, window_days: int = 28) -> DataFrame:
-    """Next day's tagged-post count from a linear trend plus day-of-week effects.
+def daily_volume_forecast(fetched: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
+    """Tagged-post count of the day after the last complete one, from a linear trend plus day-of-week effects.
 
-    The model is fitted on the last ``window_days`` observed days (one row per
-    day).  Rows: every fitted day with its actual and fitted count, then the
-    forecast day with NULL actual and a 95% band from the residual spread.
+    A day is complete if the searches had begun before it ended and one ran
+    after it: earlier days hold leftovers only, and the last day is cut short by
+    its search.  The model is fitted on all complete days (one row per day).
+    Rows: every complete day with its actual and fitted count, then the forecast
+    day with NULL actual and a 95% band from the residual spread.
     """
+    first, last = fetched.select(utc_date_of(F.min("fetched_at")), utc_date_of(F.max("fetched_at"))).first()
     daily = daily_tag_volume(fetched, tag)
-    last = daily.select(F.max("date")).scalar()
-    series = (daily.where(F.col("date") > F.date_sub(last, window_days))
-              .withColumn("t", F.datediff("date", last).cast("double")))
-    future = daily.select(F.date_add(F.max("date"), 1).alias("date")).withColumn("posts", F.lit(None).cast("long"))
-    future = future.withColumn("t", F.lit(1.0))
-    both = series.unionByName(future)
+    complete = daily.where((F.col("date") >= F.lit(first)) & (F.col("date") < F.lit(last)))
+    future = fetched.sparkSession.range(1).select(F.lit(last).alias("date"), F.lit(None).cast("long").alias("posts"))
+    both = complete.unionByName(future).withColumn("t", F.datediff("date", F.lit(last)).cast("double"))
     for d in range(1, 7):
         both = both.withColumn(f"dow{d}", (F.dayofweek("date") == d).cast("double"))
     both = VectorAssembler(inputCols=["t"] + [f"dow{d}" for d in range(1, 7)], outputCol="x").transform(both)
-    model = LinearRegression(featuresCol="x", labelCol="posts", regParam=0.1).fit(both.where(F.col("posts").isNotNull()))
+    model = LinearRegression(featuresCol="x", labelCol="posts", regParam=1.0).fit(both.where(F.col("posts").isNotNull()))
     sd = model.summary.rootMeanSquaredError
     pred = model.transform(both)
     return pred.select(

@@ -19,14 +19,15 @@ def approx_daily_authors(fetched: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
 
     Each day keeps one sketch of 2^lg_k registers; sketches of days, runs or
     partitions merge with ``hll_union_agg``.  Small days stay in the sketch's
-    exact list mode, so their estimates are exact.
+    exact list mode, so their estimates are exact.  A fixed prefix makes the
+    sketch count an empty handle too.
     """
     lv = latest_versions(fetched, ["created_at", "user.screen_name"])
     days = (lv.select(utc_date("created_at").alias("created_date"),
                       F.col("user.screen_name").alias("screen_name"))
             .where(F.col("created_date").isNotNull()))
     return (days.groupBy("created_date")
-            .agg(F.hll_sketch_agg(F.col("screen_name"), lg_k).alias("sketch"))
+            .agg(F.hll_sketch_agg(F.concat(F.lit("@"), "screen_name"), lg_k).alias("sketch"))
             .select("created_date", F.hll_sketch_estimate("sketch").cast("double").alias("authors_estimate")))
 
 

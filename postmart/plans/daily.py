@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from postmart.operators import dimensions, filters, reports
 from postmart.operators.bronze import to_bronze
 from postmart.operators.merge import upsert
-from postmart.schemas import AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, POST_FACT_SCHEMA
+from postmart.schemas import (AUTHOR_SCHEMA, BRONZE_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
+                              POST_FACT_SCHEMA, empty_frame)
 from postmart.sources.tables import (ensure_database, publish, read_fresh, read_or_empty, register,
-                                     write_new)
+                                     write_new, write_versions)
 
 # Catalog names of the stored tables: bronze, curated (by curated table), and the star schema.
 BRONZE_TABLE = "posts_recent"
@@ -85,57 +87,68 @@ def next_curated(prior: Curated, bronze: DataFrame) -> Curated:
         posts=upsert(prior.posts, dimensions.post_fact_rows(bronze), "id"))
 
 
-def write_curated(spark: SparkSession, state: Curated, out_root: str) -> tuple[Curated, dict[str, str]]:
-    """Write each curated table to a new folder and read it back."""
-    paths = {}
-    for name, df in state.as_dict().items():
-        paths[name] = write_new(df, f"{out_root}/silver/{SILVER_TABLES[name]}")
-    return read_curated(spark, paths), paths
-
-
 def publish_star(spark: SparkSession, state: Curated, out_root: str, dbs: Databases) -> DataFrame:
     """Publish unchanged copies of the curated tables as the star schema.
 
-    Returns one row per table with the number of rows written.
+    All copies are written before the first table is switched, so a failed
+    write leaves every old copy in place.  Returns one row per table with the
+    number of rows written.
     """
-    ensure_database(spark, dbs.gold, f"{out_root}/{dbs.gold}.db")
-    counts = []
-    for name, df in state.as_dict().items():
-        table = publish(spark, df, dbs.gold, STAR_TABLES[name], f"{out_root}/gold")
-        counts.append((STAR_TABLES[name], table.count()))
+    paths = write_versions({STAR_TABLES[name]: df for name, df in state.as_dict().items()}, f"{out_root}/gold")
+    switch_tables(spark, {dbs.gold: paths}, out_root)
+    counts = [(name, read_fresh(spark, dbs.gold, name).count()) for name in paths]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def link_star(spark: SparkSession, paths: dict[str, str], out_root: str, dbs: Databases) -> None:
-    """Point the star-schema tables at curated versions written by this run.
+def switch_tables(spark: SparkSession, tables: dict[str, dict[str, str]], out_root: str) -> None:
+    """Point catalog tables (database -> table -> folder) at folders written before."""
+    for db, paths in tables.items():
+        ensure_database(spark, db, f"{out_root}/{db}.db")
+        for name, path in paths.items():
+            register(spark, db, name, path)
+
+
+def star_reports(state: Curated) -> dict[str, DataFrame]:
+    """The three reports over the star schema, by table name."""
+    return {
+        "fat_source": reports.posts_by_client(state.posts),
+        "fat_tweets_by_screen_name": reports.totals_by_author(state.posts),
+        "fat_tweets_by_date": reports.daily_posts_by_name(state.posts, state.calendar, state.authors),
+    }
+
+
+def publish_reports(spark: SparkSession, state_paths: dict[str, str], out_root: str, dbs: Databases) -> DataFrame:
+    """Recompute the three reports, publish them with the star schema they describe, and read them back fresh.
 
-    Curated versions are written once to new folders and never changed, so
-    the star schema can share them: a snapshot without copying the tables.
+    The star schema shares the curated folders, which are never changed.
+    Returns one row per report with its row count.
     """
-    ensure_database(spark, dbs.gold, f"{out_root}/{dbs.gold}.db")
-    for name, path in paths.items():
-        register(spark, dbs.gold, STAR_TABLES[name], path)
+    built = write_versions(star_reports(read_curated(spark, state_paths)), f"{out_root}/gold")
+    switch_tables(spark, {dbs.gold: {STAR_TABLES[name]: path for name, path in state_paths.items()} | built}, out_root)
+    counts = [(name, read_fresh(spark, dbs.gold, name).count()) for name in built]
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def publish_reports(spark: SparkSession, out_root: str, dbs: Databases, with_counts: bool = True) -> DataFrame | None:
-    """Recompute the three reports over the star schema, publish them and read them back fresh.
+def set_up_tables(spark: SparkSession, paths: dict[str, str], out_root: str, dbs: Databases) -> dict[str, str]:
+    """Make the bronze and the four curated tables ready to query; return their folders.
 
-    Returns one row per report with its row count (None without ``with_counts``).
+    A table whose folder is missing (or not in ``paths``) is created empty with
+    its types; existing ones stay as they are.  One that exists but cannot be
+    read fails the job.
     """
-    posts = read_fresh(spark, dbs.gold, STAR_TABLES["post_facts"])
-    calendar = read_fresh(spark, dbs.gold, STAR_TABLES["day_dim"])
-    authors = read_fresh(spark, dbs.gold, STAR_TABLES["author_dim"])
-    built = {
-        "fat_source": reports.posts_by_client(posts),
-        "fat_tweets_by_screen_name": reports.totals_by_author(posts),
-        "fat_tweets_by_date": reports.daily_posts_by_name(posts, calendar, authors),
-    }
-    counts = []
-    for name, df in built.items():
-        publish(spark, df, dbs.gold, name, f"{out_root}/gold")
-        if with_counts:
-            counts.append((name, read_fresh(spark, dbs.gold, name).count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint") if with_counts else None
+    schemas = {"bronze": BRONZE_SCHEMA, **{name: schema for name, (schema, _) in CURATED_TABLES.items()}}
+    ready = {}
+    for name, schema in schemas.items():
+        ready[name] = paths.get(name, f"{out_root}/missing/{name}")
+        try:
+            spark.read.parquet(ready[name]).schema
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            ready[name] = write_new(empty_frame(spark, schema), f"{out_root}/empty/{name}")
+    curated = {SILVER_TABLES[name]: path for name, path in ready.items() if name != "bronze"}
+    switch_tables(spark, {dbs.bronze: {BRONZE_TABLE: ready["bronze"]}, dbs.silver: curated}, out_root)
+    return ready
 
 
 def run_daily_batch(spark: SparkSession, fetched: DataFrame, prior_paths: dict[str, str],
@@ -143,26 +156,33 @@ def run_daily_batch(spark: SparkSession, fetched: DataFrame, prior_paths: dict[s
                     tag: str = filters.DEFAULT_TAG) -> tuple[DataFrame, dict[str, str]]:
     """One daily cycle.  Returns (daily report, paths of the curated state to use next).
 
-    An empty batch changes nothing: the prior state paths are returned and the
-    report is computed over them.
+    The quarantine is written in any case.  An empty batch changes no existing
+    table; missing ones are created empty.  Otherwise every new table is written
+    first and the catalog is switched at the end, so a failed run leaves the
+    last good state in place.
     """
     dbs = dbs or Databases()
-    prior = read_curated(spark, prior_paths)
     # The latest run is read once; bronze and the quarantine are both cut from it.
     run = filters.search_batch(filters.latest_run(fetched), tag).persist()
     try:
         bronze, bad = to_bronze(run)
-        if bronze.isEmpty():
-            return reports.daily_posts_by_name(prior.posts, prior.calendar, prior.authors), prior_paths
         write_new(bad, f"{out_root}/quarantine/bronze")
-        ensure_database(spark, dbs.bronze, f"{out_root}/{dbs.bronze}.db")
-        ensure_database(spark, dbs.silver, f"{out_root}/{dbs.silver}.db")
-        bronze = publish(spark, bronze, dbs.bronze, BRONZE_TABLE, f"{out_root}/bronze")
+        bronze_path = write_new(bronze, f"{out_root}/bronze/{BRONZE_TABLE}")
     finally:
         run.unpersist()
-    _, paths = write_curated(spark, next_curated(prior, bronze), out_root)
-    for name, path in paths.items():
-        register(spark, dbs.silver, SILVER_TABLES[name], path)
-    link_star(spark, paths, out_root, dbs)
-    publish_reports(spark, out_root, dbs, with_counts=False)
+    bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
+    if bronze.isEmpty():
+        stored = {}
+        if spark.catalog.tableExists(f"{dbs.bronze}.{BRONZE_TABLE}"):
+            described = spark.sql(f"DESCRIBE TABLE EXTENDED `{dbs.bronze}`.`{BRONZE_TABLE}`")
+            stored["bronze"] = described.where("col_name = 'Location'").first()["data_type"]
+        ready = set_up_tables(spark, {**prior_paths, **stored}, out_root, dbs)
+        paths = {name: ready[name] for name in prior_paths}
+        return star_reports(read_curated(spark, paths))["fat_tweets_by_date"], paths
+    state = next_curated(read_curated(spark, prior_paths), bronze)
+    written = write_versions({SILVER_TABLES[name]: df for name, df in state.as_dict().items()}, f"{out_root}/silver")
+    paths = {name: written[table] for name, table in SILVER_TABLES.items()}
+    built = write_versions(star_reports(read_curated(spark, paths)), f"{out_root}/gold")
+    star = {STAR_TABLES[name]: path for name, path in paths.items()}
+    switch_tables(spark, {dbs.bronze: {BRONZE_TABLE: bronze_path}, dbs.silver: written, dbs.gold: star | built}, out_root)
     return read_fresh(spark, dbs.gold, "fat_tweets_by_date"), paths

@@ -1,26 +1,29 @@
 """Replaying the search history into the curated post table, with a run log for resuming.
 
-Runs are folded in ascending ``fetched_at`` order with the upsert rules, a
-step of several runs at a time in one pass (see ``fold_runs``).  After each
-step the new state is written to a new folder and every run of the step is
-appended to the run log; a restarted job reads the log and continues after
-the last completed run, from that run's state.
+Each run's curated rows are written once to a folder of their own, and the run
+is then added to the run log.  A job stopped at any point leaves at most one
+folder that no log entry names; started again, it continues after the last
+logged run.  At the end all logged runs are folded into the start table in one
+pass with the upsert rules, so the post table is written once.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postmart.operators import dimensions, filters
 from postmart.operators.bronze import to_bronze
 from postmart.operators.merge import fold_runs
 from postmart.schemas import POST_FACT_COLUMNS, POST_FACT_SCHEMA
-from postmart.sources.tables import write_new
+from postmart.sources.tables import read_or_empty, write_new
 
 RUN_LOG = "_runs"
-DEFAULT_RUNS_PER_STEP = 7
+LOG_SCHEMA = "fetched_at timestamp, path string"
+ROW_SCHEMA = T.StructType([*POST_FACT_SCHEMA.fields, T.StructField("fetched_at", T.TimestampType())])
 
 
 def run_batches(fetched: DataFrame, tag: str = filters.DEFAULT_TAG) -> DataFrame:
@@ -29,42 +32,26 @@ def run_batches(fetched: DataFrame, tag: str = filters.DEFAULT_TAG) -> DataFrame
     return dimensions.post_fact_rows(bronze, keep=("fetched_at",))
 
 
-def completed_runs(spark: SparkSession, state_root: str) -> DataFrame | None:
-    """The run log (fetched_at, step, state_path), or None before the first step."""
-    try:
-        return spark.read.parquet(f"{state_root}/{RUN_LOG}")
-    except AnalysisException:
-        return None
+def completed_runs(spark: SparkSession, state_root: str) -> DataFrame:
+    """The run log (fetched_at, path of the run's rows); empty before the first run."""
+    return read_or_empty(spark, f"{state_root}/{RUN_LOG}", T.StructType.fromDDL(LOG_SCHEMA))
 
 
 def replay_runs(spark: SparkSession, fetched: DataFrame, start: DataFrame, state_root: str,
-                runs_per_step: int = DEFAULT_RUNS_PER_STEP, max_steps: int | None = None,
-                tag: str = filters.DEFAULT_TAG) -> DataFrame:
+                max_runs: int | None = None, tag: str = filters.DEFAULT_TAG) -> DataFrame:
     """Fold every run of ``fetched`` into ``start``, resuming from the log under ``state_root``.
 
-    ``max_steps`` stops early (as an interrupted job would); calling again
-    resumes.  Returns the post table after the last completed run.
+    ``max_runs`` stops early; calling again resumes.  Returns the post table
+    after the last completed run.
     """
-    log = completed_runs(spark, state_root)
-    state, done, step = start.select(*POST_FACT_COLUMNS), None, 0
-    if log is not None and not log.isEmpty():
-        last = log.orderBy(F.col("fetched_at").desc()).first()
-        done, step = last["fetched_at"], int(last["step"]) + 1
-        state = spark.read.schema(POST_FACT_SCHEMA).parquet(last["state_path"])
-    # One value per search run: the list of runs is small and ordered on the driver.
-    runs = [r[0] for r in fetched.select("fetched_at").distinct().orderBy("fetched_at").collect()
-            if done is None or r[0] > done]
-    batches = run_batches(fetched, tag)
-    steps = 0
-    for i in range(0, len(runs), runs_per_step):
-        if max_steps is not None and steps >= max_steps:
-            break
-        chunk = runs[i:i + runs_per_step]
-        part = batches.where(F.col("fetched_at").between(chunk[0], chunk[-1]))
-        path = write_new(fold_runs(state, part, "id", "fetched_at"), f"{state_root}/state/step-{step:05d}")
-        entries = spark.createDataFrame([(t, step, path) for t in chunk],
-                                        "fetched_at timestamp, step int, state_path string")
-        entries.coalesce(1).write.mode("append").parquet(f"{state_root}/{RUN_LOG}")
-        state = spark.read.schema(POST_FACT_SCHEMA).parquet(path)
-        step, steps = step + 1, steps + 1
-    return state
+    # One value per search run: the lists of runs are small and ordered on the driver.
+    log = {r["fetched_at"]: r["path"] for r in completed_runs(spark, state_root).collect()}
+    runs = [r[0] for r in fetched.select("fetched_at").distinct().orderBy("fetched_at").collect() if r[0] not in log]
+    for run in runs[:max_runs]:
+        rows = run_batches(fetched.where(F.col("fetched_at") == F.lit(run)), tag)
+        log[run] = write_new(rows, f"{state_root}/runs/{uuid.uuid4().hex}")
+        spark.createDataFrame([(run, log[run])], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_root}/{RUN_LOG}")
+    state = start.select(*POST_FACT_COLUMNS)
+    if log:
+        state = fold_runs(state, spark.read.schema(ROW_SCHEMA).parquet(*log.values()), "id", "fetched_at")
+    return spark.read.schema(POST_FACT_SCHEMA).parquet(write_new(state, f"{state_root}/state/{uuid.uuid4().hex}"))

@@ -23,10 +23,12 @@ def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType |
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table, or an empty typed frame when the path holds none."""
+    """Read a Parquet table, or an empty typed frame if the path does not exist; other errors are raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return empty_frame(spark, schema)
 
 
@@ -55,6 +57,11 @@ def ensure_database(spark: SparkSession, db: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{location}'")
 
 
+def write_versions(frames: dict[str, DataFrame], root: str) -> dict[str, str]:
+    """Write each table to a new version folder below ``root``; return the folders by table name."""
+    return {name: write_new(df, f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:12]}") for name, df in frames.items()}
+
+
 def publish(spark: SparkSession, df: DataFrame, db: str, name: str, root: str) -> DataFrame:
     """Replace catalog table ``db.name`` with the rows of ``df``.
 

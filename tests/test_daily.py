@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from postmart.plans import daily
@@ -69,3 +70,33 @@ def test_two_batches(spark):
     empty = fetched(spark, BATCH2, dt.datetime(2022, 9, 3, 6)).where("false")
     report3, paths3 = daily.run_daily_batch(spark, empty, paths2, new_output_root(spark, "daily-test-3"), dbs)
     assert paths3 == paths2 and rows(report3) == want
+
+
+def test_first_run_without_usable_rows(spark):
+    """Unparsable rows are all quarantined, and the missing tables appear empty with their types."""
+    root = new_output_root(spark, "daily-empty")
+    missing = {n: f"{root}/none/{n}" for n in ["post_facts", "day_dim", "author_dim", "client_dim"]}
+    dbs = daily.Databases("e_bronze", "e_silver", "e_gold")
+    bad = fetched(spark, ['{"id":1,"created_at":"soon","text":"a #covid19"}', '{"id":2,"text":"b #covid19"}'], dt.datetime(2022, 9, 1, 6))
+    report, paths = daily.run_daily_batch(spark, bad, missing, root, dbs)
+    assert report.count() == 0 and set(paths) == set(missing)
+    assert spark.read.parquet(f"{root}/quarantine/bronze").count() == 2
+    assert spark.table("e_silver.tweets").dtypes == [(f.name, f.dataType.simpleString()) for f in daily.POST_FACT_SCHEMA]
+    assert len(spark.table("e_bronze.posts_recent").columns) == 30
+
+
+def test_failed_publish_keeps_every_old_copy(spark):
+    root, dbs = new_output_root(spark, "publish-fail"), daily.Databases("f_bronze", "f_silver", "f_gold")
+    one = daily.Curated(*(spark.createDataFrame([(1,)], "x int") for _ in range(4)))
+    daily.publish_star(spark, one, root, dbs)
+    broken = spark.range(3).select(F.raise_error(F.lit("stop")).cast("int").alias("x"))
+    with pytest.raises(Exception):
+        daily.publish_star(spark, daily.Curated(spark.range(5), spark.range(5), broken, spark.range(5)), root, dbs)
+    assert [spark.table(f"f_gold.{t}").count() for t in daily.STAR_TABLES.values()] == [1, 1, 1, 1]
+
+
+def test_unreadable_table_is_not_replaced(spark, tmp_path):
+    (tmp_path / "post_facts").mkdir()
+    (tmp_path / "post_facts" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        daily.set_up_tables(spark, {"post_facts": str(tmp_path / "post_facts")}, new_output_root(spark, "setup"), daily.Databases())

@@ -10,6 +10,7 @@ from postmart.operators.merge import AmbiguousMergeError
 from postmart.plans import replay
 from postmart.schemas import POST_FACT_COLUMNS, POST_FACT_SCHEMA, empty_frame
 from postmart.session import new_output_root
+from postmart.sources.tables import write_new
 from tests import brute
 
 
@@ -44,7 +45,7 @@ def sequential_replay(fetched, start):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_replay_matches_run_by_run_and_resumes(spark, data_dir, scale):
+def test_replay_matches_run_by_run_and_resumes(spark, data_dir, scale, monkeypatch):
     root = f"{data_dir}/{scale}"
     fetched = brute.rows(f"{root}/fetched_posts.parquet")
     start = [tuple(r[c] for c in POST_FACT_COLUMNS) for r in brute.rows(f"{root}/post_facts.parquet")]
@@ -57,10 +58,20 @@ def test_replay_matches_run_by_run_and_resumes(spark, data_dir, scale):
     assert Counter(map(tuple, jobs.run_history_replay(spark, root).collect())) == want
     fp, pf = jobs.fetched_posts(spark, root), jobs.post_facts(spark, root)
     state_root = new_output_root(spark, "replay-test")
-    partial = replay.replay_runs(spark, fp, pf, state_root, runs_per_step=3, max_steps=2)
+    partial = replay.replay_runs(spark, fp, pf, state_root, max_runs=6)
     assert replay.completed_runs(spark, state_root).count() == 6
     assert Counter(map(tuple, partial.collect())) != want
-    resumed = replay.replay_runs(spark, fp, pf, state_root, runs_per_step=3)
+    # Stop in the middle of the next run: its rows are written, but not its log entry.
+    def stop_after_write(df, path):
+        write_new(df, path)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(replay, "write_new", stop_after_write)
+        with pytest.raises(KeyboardInterrupt):
+            replay.replay_runs(spark, fp, pf, state_root)
+    assert replay.completed_runs(spark, state_root).count() == 6
+    resumed = jobs.run_history_replay(spark, root, state_root)
     assert Counter(map(tuple, resumed.collect())) == want
     assert replay.completed_runs(spark, state_root).count() == len({r["fetched_at"] for r in fetched})
     rebuilt = replay.replay_runs(spark, fp, empty_frame(spark, POST_FACT_SCHEMA), new_output_root(spark, "rb"))
