@@ -1,4 +1,8 @@
-"""Streaming jobs over search runs that arrive as files, one micro-batch per run.
+"""Streaming jobs over search runs, one micro-batch per run.
+
+A run's rows may lie in any number of files.  Once they are all written, one
+small marker that names their folder is added; the stream consists of markers,
+and each micro-batch reads its run's folder in parallel.
 
 Micro-batch jobs use ``foreachBatch``: each batch writes its output under a
 folder named by its batch id with overwrite, so a batch that Spark replays
@@ -11,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,19 +26,35 @@ from postmart.operators import dimensions, filters
 from postmart.operators.bronze import to_bronze
 from postmart.operators.merge import fold_runs
 from postmart.schemas import POST_FACT_COLUMNS, POST_FACT_SCHEMA, RAW_COLUMNS, RAW_POST_SCHEMA
+from postmart.sources.tables import read_or_empty
 
 FETCHED_SCHEMA = T.StructType(RAW_POST_SCHEMA.fields + [T.StructField("fetched_at", T.TimestampType())])
+MARKER_SCHEMA = "path string"
 LATE_AFTER_DAYS = 7
 WATERMARK_DELAY_MICROS = 48 * 3_600_000_000
 
 
-def read_runs(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream search-run files (Parquet with the fetched-post schema) below ``path``, oldest first.
+def announce_run(spark: SparkSession, markers: str, path: str) -> None:
+    """Add the marker of a run whose rows (Parquet with the fetched-post schema) are all below ``path``."""
+    spark.createDataFrame([(path,)], MARKER_SCHEMA).coalesce(1).write.mode("append").parquet(markers)
 
-    With one file per run and ``files_per_batch=1`` each micro-batch is one run.
-    """
-    return (spark.readStream.schema(FETCHED_SCHEMA).option("recursiveFileLookup", True)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+
+def read_runs(spark: SparkSession, markers: str) -> DataFrame:
+    """Stream the run markers in ``markers``, one per micro-batch, in the order they were added."""
+    return spark.readStream.schema(MARKER_SCHEMA).option("maxFilesPerTrigger", 1).parquet(markers)
+
+
+def _start(source: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Call ``sink`` with the rows of each announced run."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        paths = [r["path"] for r in batch.collect()]  # one marker
+        if paths:
+            sink(batch.sparkSession.read.schema(FETCHED_SCHEMA).option("recursiveFileLookup", True).parquet(*paths), batch_id)
+
+    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def _batch_path(root: str, name: str, batch_id: int) -> str:
@@ -46,10 +65,7 @@ def _read_before(spark: SparkSession, root: str, name: str, batch_id: int,
                  schema: T.StructType) -> DataFrame:
     """Rows written by earlier batches under ``name`` (none before the first batch)."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(f"{root}/{name}").where(F.col("batch_id") < batch_id)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    return read_or_empty(spark, f"{root}/{name}", full).where(F.col("batch_id") < batch_id)
 
 
 def _latest_state(spark: SparkSession, root: str, name: str, batch_id: int,
@@ -99,10 +115,7 @@ class FirstArrivalSink:
 def start_dedup(source: DataFrame, out_root: str, checkpoint: str, available_now: bool = True,
                 on_new: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Start the first-arrival query; ``on_new`` also receives each batch's new posts."""
-    writer = (source.writeStream.foreachBatch(FirstArrivalSink(out_root, on_new))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start(source, FirstArrivalSink(out_root, on_new), checkpoint, available_now)
 
 
 def read_first_arrivals(spark: SparkSession, out_root: str) -> DataFrame:
@@ -192,34 +205,30 @@ class PostTableUpsert:
 
 def start_upsert(source: DataFrame, start: DataFrame, out_root: str, checkpoint: str,
                  available_now: bool = True) -> StreamingQuery:
-    writer = (source.writeStream.foreachBatch(PostTableUpsert(out_root, start))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    """Start folding each announced run into the post table ``start``."""
+    return _start(source, PostTableUpsert(out_root, start), checkpoint, available_now)
+
 
+ALERT_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
+                             T.StructField("created_date", T.DateType()), T.StructField("lag_days", T.IntegerType())])
 
-def late_alerts(source: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Posts returned more than ``late_after_days`` after their UTC creation day, repeats once.
 
-    Deduplication keys include the run time, which also carries the
-    watermark, so Spark can drop the dedup state of finished runs.  Runs are
-    expected in time order: a run older than the newest one seen by more than
-    the one-hour delay would count as late and be dropped.
+def late_alerts(run: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Posts of a run returned more than ``late_after_days`` after their UTC creation day, repeats once.
+
+    A repeat has the same run time, so no state is kept between runs, and runs may arrive in any order.
     """
-    rows = source.select("id", "fetched_at", "created_at",
-                         utc_date("created_at").alias("created_date"))
     lag = F.datediff(utc_date_of("fetched_at"), F.col("created_date"))
-    return (rows.withWatermark("fetched_at", "1 hour")
-            .dropDuplicates(["id", "fetched_at", "created_at"])
-            .withColumn("lag_days", lag)
-            .where(F.col("lag_days") > late_after_days)
-            .select("id", "fetched_at", "created_date", "lag_days"))
-
-
-def start_late_alerts(source: DataFrame, out_path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Append late alerts to a Parquet folder; the file sink commits each batch exactly once."""
-    writer = (late_alerts(source).writeStream.format("parquet").outputMode("append")
-              .option("path", out_path).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return (run.select("id", "fetched_at", "created_at", utc_date("created_at").alias("created_date"))
+            .withColumn("lag_days", lag).where(F.col("lag_days") > late_after_days)
+            .dropDuplicates(["id", "fetched_at", "created_at"]).select(ALERT_SCHEMA.names))
+
+
+def start_late_alerts(source: DataFrame, out_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Write each announced run's late alerts to a folder of its own."""
+    return _start(source, lambda run, batch_id: _overwrite(late_alerts(run), _batch_path(out_root, "alerts", batch_id)),
+                  checkpoint, available_now)
+
+
+def read_late_alerts(spark: SparkSession, out_root: str) -> DataFrame:
+    return read_or_empty(spark, f"{out_root}/alerts", ALERT_SCHEMA).select(ALERT_SCHEMA.names)
