@@ -24,21 +24,21 @@ BANDS, ROWS_PER_BAND = 20, 5
 
 
 def minhash_bands(sets: DataFrame, bands: int, rows: int) -> DataFrame:
-    """(set_id, band, bucket): one bucket hash per band of a set's MinHash signature.
+    """(set_id, n, band, bucket): one bucket hash per band of a set's MinHash signature; ``n`` is the set's size.
 
     Shingles are exploded and hashed once; the ``bands * rows`` hash functions
     are seeded re-hashes of that value and each signature entry is a plain
     ``min`` aggregate, so the whole signature is built by generated code with
     map-side partial aggregation.
     """
-    base = sets.select("set_id", F.explode("sh").alias("s")).select("set_id", F.xxhash64("s").alias("h"))
+    base = sets.select("set_id", "n", F.explode("sh").alias("s")).select("set_id", "n", F.xxhash64("s").alias("h"))
     n = bands * rows
     mins = [F.min(F.xxhash64(F.col("h"), F.lit(i))).alias(f"m{i}") for i in range(n)]
-    sig = base.groupBy("set_id").agg(*mins)
+    sig = base.groupBy("set_id", "n").agg(*mins)
     buckets = F.array(*[F.struct(F.lit(b).alias("band"),
                                  F.xxhash64(*[F.col(f"m{b * rows + j}") for j in range(rows)]).alias("bucket"))
                         for b in range(bands)])
-    return sig.select("set_id", F.explode(buckets).alias("x")).select("set_id", "x.band", "x.bucket")
+    return sig.select("set_id", "n", F.explode(buckets).alias("x")).select("set_id", "n", "x.band", "x.bucket")
 
 
 def near_duplicate_posts(fetched: DataFrame, threshold: float = DEFAULT_THRESHOLD,
@@ -51,13 +51,14 @@ def near_duplicate_posts(fetched: DataFrame, threshold: float = DEFAULT_THRESHOL
     # Distinct shingle sets feed the banding and both sides of the verification.
     sets = docs.select("set_id", "sh", F.size("sh").alias("n")).dropDuplicates(["set_id"]).persist()
     banded = minhash_bands(sets, bands, rows)
+    # Sets whose sizes differ too much cannot reach the threshold, so they never form a pair.
     cand = (banded.alias("x").join(banded.alias("y"), ["band", "bucket"])
             .where(F.col("x.set_id") < F.col("y.set_id"))
+            .where(F.least("x.n", "y.n") >= F.lit(threshold) * F.greatest("x.n", "y.n"))
             .select(F.col("x.set_id").alias("s1"), F.col("y.set_id").alias("s2")).distinct())
-    left = sets.select(F.col("set_id").alias("s1"), F.col("sh").alias("sh1"), F.col("n").alias("n1"))
-    right = sets.select(F.col("set_id").alias("s2"), F.col("sh").alias("sh2"), F.col("n").alias("n2"))
+    left = sets.select(F.col("set_id").alias("s1"), F.col("sh").alias("sh1"))
+    right = sets.select(F.col("set_id").alias("s2"), F.col("sh").alias("sh2"))
     pairs = (cand.join(left, "s1").join(right, "s2")
-             .where(F.least("n1", "n2") >= F.lit(threshold) * F.greatest("n1", "n2"))
              .withColumn("similarity", F.size(F.array_intersect("sh1", "sh2")) /
                          F.size(F.array_union("sh1", "sh2")))
              .where(F.col("similarity") >= threshold)
@@ -65,14 +66,13 @@ def near_duplicate_posts(fetched: DataFrame, threshold: float = DEFAULT_THRESHOL
     ids = docs.select("set_id", "id")
     across = (pairs.join(ids.withColumnRenamed("set_id", "s1").withColumnRenamed("id", "i1"), "s1")
               .join(ids.withColumnRenamed("set_id", "s2").withColumnRenamed("id", "i2"), "s2")
-              .select("i1", "i2", "similarity"))
+              .where(num("i1") != num("i2")))
+    first = num("i1") < num("i2")
+    across = across.select(F.when(first, F.col("i1")).otherwise(F.col("i2")).alias("id_a"),
+                           F.when(first, F.col("i2")).otherwise(F.col("i1")).alias("id_b"), "similarity")
     # Posts with identical shingle sets are similar by definition; this join is the answer itself.
     within = (ids.alias("x").join(ids.alias("y"), "set_id")
-              .where(F.col("x.id") != F.col("y.id"))
-              .select(F.col("x.id").alias("i1"), F.col("y.id").alias("i2"), F.lit(1.0).alias("similarity")))
-    both = across.unionByName(within)
-    ordered = both.where(num("i1") < num("i2")).select(
-        F.col("i1").alias("id_a"), F.col("i2").alias("id_b"), "similarity")
-    flipped = both.where(num("i1") > num("i2")).select(
-        F.col("i2").alias("id_a"), F.col("i1").alias("id_b"), "similarity")
-    return ordered.unionByName(flipped).distinct()
+              .where(num("x.id") < num("y.id"))
+              .select(F.col("x.id").alias("id_a"), F.col("y.id").alias("id_b"), F.lit(1.0).alias("similarity")))
+    # Ids are distinct and each pair of sets comes once, so no pair is built twice.
+    return across.unionByName(within)
