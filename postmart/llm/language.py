@@ -38,10 +38,12 @@ def _letters() -> np.ndarray:
 def grams(text: str, size: int) -> Iterator[np.ndarray]:
     """Codes of all n-grams of letters and word borders in ``text``, in bounded pieces.
 
-    An n-gram without a letter in its middle is left out.
+    Every letter is in the middle of one n-gram, so even a text of one letter has
+    one; n-grams without a letter there are left out.
     """
+    before, after = " " * (size // 2), " " * (size - 1 - size // 2)
     for start in range(0, len(text), CHUNK):
-        piece = " " * (not start) + text[max(0, start - size + 1):start + CHUNK] + " " * (start + CHUNK >= len(text))
+        piece = before * (not start) + text[max(0, start - size + 1):start + CHUNK] + after * (start + CHUNK >= len(text))
         codes = _letters()[np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), "<u4")].astype(np.uint64)
         count = len(codes) - size + 1
         if count < 1:

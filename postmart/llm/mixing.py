@@ -47,24 +47,30 @@ def balanced_rates(cells: DataFrame, most_copies: int = MOST_COPIES, tolerance:
     """Add ``rate`` to ``cells`` (source_no, size, prior, docs, target) so that each source meets its target.
 
     Newton's method runs for all sources at once, on the logarithm of the words
-    reached, so that it cannot overshoot far; a round is one aggregation.  The
-    rate is at most ``most_copies``.
+    reached; a round is one aggregation.  The rate is at most ``most_copies``.
+    Each source starts where all its rates are that high.  A step that would leave
+    the interval known to hold the solution goes to its middle instead.
     """
-    tilted = F.least(F.lit(float(most_copies)), F.col("prior") * F.exp("multiplier"))
+    raw = F.col("prior") * F.exp("multiplier")
+    tilted = F.least(F.lit(float(most_copies)), raw)
     words = F.col("size") * F.col("docs")
-    state = cells.groupBy("source_no", "target").agg(F.lit(0.0).alias("multiplier"))
+    highest = F.max(F.when(F.col("prior") > 0, F.log(float(most_copies) / F.col("prior"))))
+    unknown = F.lit(None).cast("double")
+    state = cells.groupBy("source_no", "target").agg(F.coalesce(highest, F.lit(0.0)).alias("multiplier")).withColumns(
+        {"low": unknown, "high": unknown})
+    at, target, reached = F.col("multiplier"), F.col("target"), F.col("reached")
     while True:
-        free = F.when(tilted < most_copies, words * tilted).otherwise(0.0)
-        sums = cells.drop("target").join(state, "source_no").groupBy("source_no", "target", "multiplier").agg(
+        free = F.when(raw <= most_copies * (1 + 1e-12), words * tilted).otherwise(0.0)
+        sums = cells.drop("target").join(state, "source_no").groupBy("source_no", *state.columns[1:]).agg(
             F.sum(words * tilted).alias("reached"), F.sum(free).alias("slope"))
-        gain = F.when(F.col("slope") > 0, F.col("slope") / F.col("reached")).otherwise(1.0)
-        step = F.when((F.col("target") > 0) & (F.col("reached") > 0),
-                      F.log(F.col("target") / F.col("reached")) / gain).otherwise(0.0)
-        moved = reliable_checkpoint(sums.select("source_no", "target", (F.col("multiplier") + step).alias("multiplier"),
-                                                step.alias("step")))
-        state = moved.drop("step")
-        if not moved.where(F.abs("step") > tolerance).limit(1).count():
-            return cells.join(state.drop("target"), "source_no").withColumn("rate", tilted).drop("multiplier")
+        bounds = sums.withColumns({"low": F.when(reached < target, at).otherwise(F.col("low")),
+                                   "high": F.when(reached < target, F.col("high")).otherwise(at)})
+        newton = at + F.when((target > 0) & (F.col("slope") > 0), F.log(target / reached) * reached / F.col("slope")).otherwise(0.0)
+        middle = F.when((newton < F.col("low")) | (newton > F.col("high")), (F.col("low") + F.col("high")) / 2)
+        moved = reliable_checkpoint(bounds.withColumn("next", F.coalesce(middle, newton)))
+        state = moved.select("source_no", "target", F.col("next").alias("multiplier"), "low", "high")
+        if not moved.where(F.abs(F.col("next") - at) > tolerance).limit(1).count():
+            return cells.join(state.select("source_no", "multiplier"), "source_no").withColumn("rate", tilted).drop("multiplier")
 
 
 def rounded(cells: pd.DataFrame) -> pd.DataFrame:
@@ -115,5 +121,5 @@ def mixed(docs: DataFrame, **options) -> DataFrame:
     Rows that repeat a doc_id each occur as often as the least copied of them.
     """
     copies = mix(docs, **options).groupBy("doc_id").agg(F.min("copies").alias("copies")).where("copies > 0")
-    repeats = copies.select("doc_id", F.explode(F.expr("sequence(1L, copies)")).alias("_copy"))
-    return docs.join(repeats, "doc_id").select(docs.columns)
+    repeats = copies.select("doc_id", F.explode(F.expr("sequence(1L, copies)")))
+    return docs.join(repeats, docs["doc_id"] == repeats["doc_id"]).select(*(docs[name] for name in docs.columns))

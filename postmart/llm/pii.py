@@ -123,12 +123,14 @@ def candidates(text: str | None) -> list[tuple[int, int, int, bool, int]]:
         return []
     base = base_spans(text)
     spans = [(KINDS.index(k), *s, True) for k, found in base.items() for s in found]
-    taken = sorted(s[1:3] for s in spans)
+    taken = np.zeros(len(text), bool)
+    for _, start, end, _ in spans:
+        taken[start:end] = True
     for kind, pattern in _LOOSE.items():
         for m in pattern.finditer(text):
-            if not any(start < m.end() and m.start() < end for start, end in taken):
+            if not taken[m.start():m.end()].any():
                 spans.append((KINDS.index(kind), *m.span(), False))
-                taken.append(m.span())
+                taken[m.start():m.end()] = True
     return sorted((k, start, end, strict, _code(k, strict, votes(KINDS[k], text, start, end, strict)))
                   for k, start, end, strict in spans)
 

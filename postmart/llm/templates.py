@@ -52,8 +52,7 @@ def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, field
     chance to tell and stay.  A document left without any word goes; NULL texts,
     and texts that had no word before, stay as they are.
     """
-    text_key = F.xxhash64("text")
-    lines = docs.select("doc_id", text_key.alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     keyed = saved(lines.select("doc_id", "text_key", "line_no", F.explode(
         template_keys(F.col("line"), min_tokens, lead, fields)).alias("template")), "line-templates")
     owners = (keyed.groupBy("template").agg(F.min("text_key").alias("owner"), F.max("text_key").alias("last"))
@@ -62,10 +61,11 @@ def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, field
                .groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("dropped")))
 
     def rest(parts: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("dropped"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), dropped["dropped"])
         return F.array_join(F.transform(kept, lambda k: F.get(parts, k)), "\n")
 
-    text = with_value(F.split("text", "\n"), rest)
-    joined = docs.withColumn("text_key", text_key).join(dropped, ["doc_id", "text_key"], "left")
-    cleaned = joined.withColumn("text", F.when(F.col("dropped").isNull(), F.col("text")).otherwise(text))
-    return cleaned.where(F.col("dropped").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    whole = dropped["dropped"].isNull()
+    text = F.when(whole, docs["text"]).otherwise(with_value(F.split(docs["text"], "\n"), rest))
+    joined = docs.join(dropped, (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text_key"]), "left")
+    return joined.where(whole | text.rlike(r"[^\x20\x09-\x0D]")).select(
+        *(text.alias("text") if name == "text" else docs[name] for name in docs.columns))

@@ -103,5 +103,5 @@ def judged(pages: DataFrame, rules: UrlRules, default: str = "allow") -> DataFra
         return rules.find(hosts, paths)
 
     parts = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
-    found = parts.withColumn("_found", find("host", "path"))
-    return found.withColumns({"rule": F.col("_found.rule"), "verdict": F.coalesce("_found.verdict", F.lit(default))}).drop("_found")
+    found = parts.withColumn("rule", find("host", "path"))
+    return found.withColumns({"rule": F.col("rule.rule"), "verdict": F.coalesce("rule.verdict", F.lit(default))})

@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postmart.llm import mixing, neighbours, packing, shared, topk, vectors as blocks
 
@@ -83,7 +84,8 @@ def test_mix_meets_the_targets(spark):
         assert aimed == pytest.approx(target[name]) and abs(taken - aimed) <= 200
     again = mixing.mix(df).toPandas()
     assert dict(zip(got["doc_id"], got["copies"])) == dict(zip(again["doc_id"], again["copies"]))
-    assert mixing.mixed(df).count() == got["copies"].sum() and mixing.mixed(df).columns == df.columns
+    clash = df.withColumn("copies", F.lit("own"))
+    assert mixing.mixed(clash).where("copies = 'own'").count() == got["copies"].sum() and mixing.mixed(clash).columns == clash.columns
     assert mixing.mix(df.limit(0)).count() == 0
 
 
@@ -95,6 +97,13 @@ def test_priors_tilt_the_rates(spark):
     assert got["copies"].sum() == 400 and mean[1.5] == pytest.approx(3 * mean[0.5], abs=0.05)
 
 
+def test_rates_close_to_the_limit_are_found(spark):
+    cells = [(0, 10, 1.0, 999, 19_995.0), (0, 10, 0.01, 1, 19_995.0), (1, 5, 3.0, 10, 100.0), (2, 5, 0.5, 8, 1.0), (2, 7, 4.0, 8, 1.0)]
+    rates = mixing.balanced_rates(spark.createDataFrame(cells, "source_no int, size long, prior double, docs long, target double")).toPandas()
+    reached = (rates["size"] * rates["docs"] * rates["rate"]).groupby(rates["source_no"]).sum()
+    assert reached.tolist() == pytest.approx([19_995.0, 100.0, 1.0]) and rates["rate"].max() <= 2
+
+
 def test_numbers_in_large_groups(spark):
     df = spark.range(1000).selectExpr("id", "id % 3 as key")
     got = shared.numbered(df, ["key"], ["id"], 1000, bucket_rows=20).toPandas()

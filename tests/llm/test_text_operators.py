@@ -133,7 +133,8 @@ def test_template_lines_go_and_one_copy_stays(spark):
     own = [story(100 + k, 40) for k in range(6)]
     rows = [(k, f"{own[k]}\n{notice.format(f'2024-01-0{k + 1}', 'records')}\nshort line", "de") for k in range(5)]
     rows += [(9, own[5], "de"), (10, own[5], "de"), (11, None, "de"), (12, "", None), (13, notice.format("x1", "post"), "de")]
-    df = spark.createDataFrame(rows, "doc_id long, text string, line string")
+    df = spark.createDataFrame(rows, "doc_id long, text string, dropped string")
+    assert templates.without_templates(df).columns == df.columns
     got = {r["doc_id"]: r["text"] for r in templates.without_templates(df).collect()}
     assert {k: got[k] for k in (9, 10, 11, 12)} == {k: dict((r[0], r[1]) for r in rows)[k] for k in (9, 10, 11, 12)}
     assert sum("Printed" in (t or "") for t in got.values()) == 1
@@ -170,6 +171,7 @@ def test_language_of_held_out_texts(spark):
     assert all(model.predict(t)[0] == lang for lang, ts in text.items() for t in ts[30:])
     assert model.predict(None) == model.predict("") == model.predict("12 !?") == ("und", 0.0)
     assert 0 <= model.predict("zzz")[1] <= 1
+    assert all(model.predict(t)[0] in syllables for t in ("b", "b1", "1.b", "ж!"))
     empty = language.learn(spark.createDataFrame([], "text string, lang string"))
     assert empty.predict("abc")[0] == "und"
 
