@@ -12,10 +12,14 @@ from postmart.session import new_output_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones teach: those without letters."""
+    """Drop documents in no language that the labelled ones teach: those without letters.
+
+    Without any labelled document there is nothing to judge by, and all stay.
+    """
     model = language.learn(docs.select("text", "lang"))
-    found = docs.withColumn("_found", language.predicted(F.col("text"), model, spark))
-    return found.where(F.col("_found.lang") != language.UNDETERMINED).select(docs.columns)
+    if not model.languages:
+        return docs
+    return docs.where(language.predicted(F.col("text"), model, spark)["lang"] != language.UNDETERMINED)
 
 
 def without_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
