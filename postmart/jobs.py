@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.functions.dates import duckdb_utc_date, register_to_datetime, utc_date
-from postmart.operators import (activity, dimensions, filters, graphs, maintenance, models, reports,
+from postmart.operators import (activity, dimensions, erasure, filters, graphs, maintenance, models, reports,
                                 similarity, sketches, text_stats, versions)
 from postmart.operators.merge import change_counts, upsert
-from postmart.plans import backfill, daily, replay
+from postmart.plans import backfill, catchup, daily, replay
 from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
                               POST_FACT_SCHEMA, RAW_COLUMNS, empty_frame)
 from postmart.session import new_output_root
-from postmart.sources.landing import write_typed_landing
-from postmart.sources.tables import read_table, register_views, write_new
+from postmart.sources.landing import key_types, write_typed_landing
+from postmart.sources.tables import file_inventory, read_table, register_views, table_versions, write_new
 
 CURATED = list(CURATED_TABLES)
+# Handles whose data the erasure job removes when the caller names none.
+DEFAULT_ERASED = ("cronica_sanitaria_bot",)
 # Instant the expired-file report measures from when the caller gives none.
 DEFAULT_AS_OF = dt.datetime(2026, 4, 8, tzinfo=dt.timezone.utc)
 
@@ -359,6 +361,29 @@ def daily_batch_run(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def landing_catchup_run(spark: SparkSession, root: str) -> DataFrame:
+    """The post table after folding all landed raw files into the curated tables, day by day."""
+    out = new_output_root(spark, "landing_catchup_run")
+    paths = catchup.catch_up(spark, read_table(spark, root, "landing_lines"), _curated_paths(root), out)
+    return spark.read.schema(POST_FACT_SCHEMA).parquet(paths["post_facts"])
+
+
+def landing_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and value types of the raw search results, per day."""
+    return key_types(read_table(spark, root, "landing_lines"))
+
+
+def author_erasure(spark: SparkSession, root: str, handles: tuple[str, ...] = DEFAULT_ERASED) -> DataFrame:
+    """All tables written again without the data of ``handles``: rows before, erased and after per table."""
+    out = new_output_root(spark, "author_erasure")
+    tables = {name: read_table(spark, root, name) for name in ("fetched_posts", "landing_lines", "post_facts", "author_dim")}
+    counts = []
+    for name, kept in erasure.without_authors(tables, handles).items():
+        before, after = tables[name].count(), spark.read.parquet(write_new(kept, f"{out}/{name}")).count()
+        counts.append((name, before, before - after, after))
+    return spark.createDataFrame(counts, "table_name string, rows_before bigint, rows_erased bigint, rows_after bigint")
+
+
 def run_history_replay(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     """The post table after folding every run, oldest first, into the stored one.
 
@@ -382,6 +407,22 @@ def table_compaction(spark: SparkSession, root: str, n_files: int = 8) -> DataFr
     return spark.read.parquet(path)
 
 
+def superseded_files_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per version of the star schema after two publishes, from an inventory of all its data files.
+
+    The inventory is stored in the form that the expired-file report reads.
+    """
+    out = new_output_root(spark, "superseded_files_inventory")
+    state = daily.read_curated(spark, _curated_paths(root))
+    for _ in range(2):
+        daily.publish_star(spark, state, out, daily.Databases(), f"{out}/versions")
+    versions = table_versions(spark, f"{out}/versions")
+    files = spark.read.parquet(write_new(file_inventory(versions), f"{out}/data_files"))
+    rows = files.groupBy("table_name", "added_at").agg(F.sum("row_count").alias("row_count"))
+    return versions.join(rows, ["table_name", "added_at"], "left").select(
+        "table_name", "version", F.col("removed_at").isNull().alias("live"), F.coalesce("row_count", F.lit(0)).alias("row_count"))
+
+
 def expired_files_report(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
                          hours: int = maintenance.RETENTION_HOURS) -> DataFrame:
     """Data files no longer live for more than the retention period."""
@@ -442,6 +483,11 @@ def bot_account_scores(spark: SparkSession, root: str) -> DataFrame:
     return models.bot_account_scores(fetched_posts(spark, root))
 
 
+def like_count_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Likes expected at each post's second fetch."""
+    return models.like_count_forecast(fetched_posts(spark, root))
+
+
 def daily_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily tagged-post counts with the next day's forecast."""
     return models.daily_volume_forecast(fetched_posts(spark, root))

@@ -10,27 +10,27 @@ from postmart.functions.dates import date_key, utc_date
 from postmart.schemas import POST_FACT_COLUMNS
 
 
-def calendar_of(dates: DataFrame, date_col: str) -> DataFrame:
-    """Calendar rows (id_periodo, date, year, month, day) for distinct non-NULL dates."""
-    d = dates.select(F.col(date_col).alias("date")).where(F.col("date").isNotNull()).distinct()
+def calendar_of(dates: DataFrame, date_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Calendar rows (id_periodo, date, year, month, day, plus ``keep``) for distinct non-NULL dates."""
+    d = dates.select(F.col(date_col).alias("date"), *keep).where(F.col("date").isNotNull()).distinct()
     return d.select(date_key("date").alias("id_periodo"), "date",
                     F.year("date").alias("year"), F.month("date").alias("month"),
-                    F.dayofmonth("date").alias("day"))
+                    F.dayofmonth("date").alias("day"), *keep)
 
 
-def client_rows(bronze: DataFrame) -> DataFrame:
-    """Distinct (label, url) client pairs of a bronze batch, named source and url."""
-    return client_pairs(bronze)
+def client_rows(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (label, url) client pairs of a bronze batch, named source and url (plus ``keep``)."""
+    return client_pairs(bronze, keep)
 
 
-def calendar_rows(bronze: DataFrame) -> DataFrame:
-    """Distinct creation days of a bronze batch as calendar rows."""
-    return calendar_of(bronze, "created_at")
+def calendar_rows(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct creation days of a bronze batch as calendar rows (plus ``keep``)."""
+    return calendar_of(bronze, "created_at", keep)
 
 
-def author_rows(bronze: DataFrame) -> DataFrame:
-    """Distinct (handle, display name) pairs of a bronze batch."""
-    return (bronze.select(F.col("u_screen_name").alias("screen_name"), F.col("u_name").alias("name"))
+def author_rows(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (handle, display name) pairs of a bronze batch (plus ``keep``)."""
+    return (bronze.select(F.col("u_screen_name").alias("screen_name"), F.col("u_name").alias("name"), *keep)
             .distinct())
 
 
@@ -56,10 +56,10 @@ def client_anchor_parts(fetched: DataFrame) -> DataFrame:
             .select("source", anchor_label("source").alias("label"), anchor_url("source").alias("url")))
 
 
-def client_pairs(df: DataFrame) -> DataFrame:
-    """Distinct (label, url) pairs of the source column, named source and url."""
-    return (df.select("source").distinct()
-            .select(anchor_label("source").alias("source"), anchor_url("source").alias("url"))
+def client_pairs(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (label, url) pairs of the source column, named source and url (plus ``keep``)."""
+    return (df.select("source", *keep).distinct()
+            .select(anchor_label("source").alias("source"), anchor_url("source").alias("url"), *keep)
             .distinct())
 
 

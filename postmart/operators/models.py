@@ -116,6 +116,38 @@ def bot_account_scores(fetched: DataFrame) -> DataFrame:
         ((template_share + clock + volume) / 3).alias("score"))
 
 
+def like_count_forecast(fetched: DataFrame) -> DataFrame:
+    """Expected likes of each post at its second fetch, from its first: id, first_likes, next_likes, predicted.
+
+    Likes grow by a factor that depends on the post's age at the first fetch.
+    For every doubling of the age the typical factor is the median over posts,
+    weighted by likes, which keeps the absolute error small; posts without likes
+    take the median of what such posts had next.  Posts whose id is divisible by
+    5 teach nothing, so that the forecast can be measured on them.  Ages that no
+    such post had take the medians over all ages.
+    """
+    seen = (fetched.where("id is not null and favorite_count is not null").groupBy("id", "fetched_at")
+            .agg(F.max(F.struct("favorite_count", "created_at")).alias("post")))
+    runs = Window.partitionBy("id").orderBy("fetched_at")
+    hours = (F.unix_micros("fetched_at") - F.unix_micros(creation_instant("created_at"))) / 3_600_000_000
+    first = (seen.select("id", "fetched_at", "post.*", F.lead("post.favorite_count").over(runs).alias("next_likes"),
+                         F.row_number().over(runs).alias("place")).where("place = 1")
+             .select("id", F.col("favorite_count").alias("first_likes"), "next_likes",
+                     F.coalesce(F.floor(F.log2(F.greatest(hours, F.lit(1.0)))), F.lit(-1)).alias("age")))
+    teaching = first.where(F.col("next_likes").isNotNull() & (F.col("id").try_cast("decimal(38,0)") % 5 != 0))
+    likes = F.col("first_likes")
+    # Rounded, so that the median has few different values to keep.
+    factor = F.when(likes > 0, F.round(F.col("next_likes") / likes, 2))
+    typical = [F.percentile(factor, 0.5, F.greatest(likes, F.lit(0))).alias("factor"),
+               F.percentile(F.when(likes <= 0, F.col("next_likes")), 0.5).alias("from_none")]
+    by_age, overall = teaching.groupBy("age").agg(*typical), teaching.agg(*typical)
+    grown = likes * F.coalesce("factor", overall.select("factor").scalar(), F.lit(1.0))
+    begun = F.coalesce("from_none", overall.select("from_none").scalar(), F.lit(0.0))
+    # One row for each doubling of the age.
+    return first.join(F.broadcast(by_age), "age", "left").select(
+        "id", "first_likes", "next_likes", F.when(likes > 0, grown).otherwise(F.greatest(begun, F.lit(0.0))).alias("predicted"))
+
+
 def daily_tag_volume(fetched: DataFrame, tag: str = DEFAULT_TAG) -> DataFrame:
     """Original posts carrying the tag per UTC creation day, over latest versions."""
     lv = latest_versions(fetched, ["created_at", "text"])

@@ -17,8 +17,8 @@ from postmart.operators.bronze import to_bronze
 from postmart.operators.merge import upsert
 from postmart.schemas import (AUTHOR_SCHEMA, BRONZE_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
                               POST_FACT_SCHEMA, empty_frame)
-from postmart.sources.tables import (ensure_database, publish, read_fresh, read_or_empty, register,
-                                     write_new, write_versions)
+from postmart.sources.tables import (ensure_database, publish, read_fresh, read_or_empty, record_versions,
+                                     register, write_new, write_versions)
 
 # Catalog names of the stored tables: bronze, curated (by curated table), and the star schema.
 BRONZE_TABLE = "posts_recent"
@@ -87,15 +87,19 @@ def next_curated(prior: Curated, bronze: DataFrame) -> Curated:
         posts=upsert(prior.posts, dimensions.post_fact_rows(bronze), "id"))
 
 
-def publish_star(spark: SparkSession, state: Curated, out_root: str, dbs: Databases) -> DataFrame:
+def publish_star(spark: SparkSession, state: Curated, out_root: str, dbs: Databases,
+                 version_log: str | None = None) -> DataFrame:
     """Publish unchanged copies of the curated tables as the star schema.
 
     All copies are written before the first table is switched, so a failed
-    write leaves every old copy in place.  Returns one row per table with the
-    number of rows written.
+    write leaves every old copy in place.  The new folders are then added to the
+    ``version_log``, if there is one.  Returns one row per table with the number
+    of rows written.
     """
     paths = write_versions({STAR_TABLES[name]: df for name, df in state.as_dict().items()}, f"{out_root}/gold")
     switch_tables(spark, {dbs.gold: paths}, out_root)
+    if version_log:
+        record_versions(spark, paths, version_log)
     counts = [(name, read_fresh(spark, dbs.gold, name).count()) for name in paths]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -151,6 +155,21 @@ def set_up_tables(spark: SparkSession, paths: dict[str, str], out_root: str, dbs
     return ready
 
 
+def publish_state(spark: SparkSession, state: Curated, out_root: str, dbs: Databases,
+                  bronze_path: str | None = None) -> dict[str, str]:
+    """Write the curated tables and the reports, then switch the catalog to them; return the curated folders.
+
+    The bronze table is switched at the same time if its new folder is given.
+    """
+    written = write_versions({SILVER_TABLES[name]: df for name, df in state.as_dict().items()}, f"{out_root}/silver")
+    paths = {name: written[table] for name, table in SILVER_TABLES.items()}
+    built = write_versions(star_reports(read_curated(spark, paths)), f"{out_root}/gold")
+    star = {STAR_TABLES[name]: path for name, path in paths.items()}
+    bronze = {dbs.bronze: {BRONZE_TABLE: bronze_path}} if bronze_path else {}
+    switch_tables(spark, bronze | {dbs.silver: written, dbs.gold: star | built}, out_root)
+    return paths
+
+
 def run_daily_batch(spark: SparkSession, fetched: DataFrame, prior_paths: dict[str, str],
                     out_root: str, dbs: Databases | None = None,
                     tag: str = filters.DEFAULT_TAG) -> tuple[DataFrame, dict[str, str]]:
@@ -180,9 +199,5 @@ def run_daily_batch(spark: SparkSession, fetched: DataFrame, prior_paths: dict[s
         paths = {name: ready[name] for name in prior_paths}
         return star_reports(read_curated(spark, paths))["fat_tweets_by_date"], paths
     state = next_curated(read_curated(spark, prior_paths), bronze)
-    written = write_versions({SILVER_TABLES[name]: df for name, df in state.as_dict().items()}, f"{out_root}/silver")
-    paths = {name: written[table] for name, table in SILVER_TABLES.items()}
-    built = write_versions(star_reports(read_curated(spark, paths)), f"{out_root}/gold")
-    star = {STAR_TABLES[name]: path for name, path in paths.items()}
-    switch_tables(spark, {dbs.bronze: {BRONZE_TABLE: bronze_path}, dbs.silver: written, dbs.gold: star | built}, out_root)
+    paths = publish_state(spark, state, out_root, dbs, bronze_path)
     return read_fresh(spark, dbs.gold, "fat_tweets_by_date"), paths

@@ -10,7 +10,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postmart.schemas import empty_frame
@@ -62,6 +63,43 @@ def write_versions(frames: dict[str, DataFrame], root: str) -> dict[str, str]:
     return {name: write_new(df, f"{root.rstrip('/')}/{name}/v-{uuid.uuid4().hex[:12]}") for name, df in frames.items()}
 
 
+def record_versions(spark: SparkSession, paths: dict[str, str], log: str) -> None:
+    """Append to the version log ``log`` that each table is served from its folder from now on."""
+    rows = spark.createDataFrame(list(paths.items()), "table_name string, path string").coalesce(1)
+    rows.withColumn("live_from", F.current_timestamp()).write.mode("append").parquet(log)
+
+
+def table_versions(spark: SparkSession, log: str) -> DataFrame:
+    """Every logged version (table_name, version from 1, path, added_at, removed_at).
+
+    A version is removed when the next one of its table becomes live; that of
+    the live one is NULL.
+    """
+    order = Window.partitionBy("table_name").orderBy("live_from")
+    return spark.read.parquet(log).select(
+        "table_name", F.row_number().over(order).alias("version"), "path",
+        F.col("live_from").alias("added_at"), F.lead("live_from").over(order).alias("removed_at"))
+
+
+def file_inventory(versions: DataFrame) -> DataFrame:
+    """One row per data file of the :func:`table_versions`, as the expired-file report reads them.
+
+    Columns: path, table_name, size_bytes, row_count, added_at, removed_at.  Row
+    counts come from the files' footers.  Files are matched to versions by the
+    unique name of their folder.
+    """
+    spark = versions.sparkSession
+    folders = [r["path"] for r in versions.select("path").collect()]  # one per stored version
+    path = F.col("_metadata.file_path").alias("path")
+    sizes = spark.read.format("binaryFile").load(folders).select(path, F.col("_metadata.file_size").alias("size_bytes"))
+    counts = spark.read.schema("no_column string").parquet(*folders).select(path).groupBy("path").agg(
+        F.count("*").alias("row_count"))
+    named = versions.withColumn("folder", F.substring_index("path", "/", -1)).drop("path")
+    files = sizes.join(counts, "path", "left").withColumn("folder", F.element_at(F.split("path", "/"), -2))
+    return files.join(F.broadcast(named), "folder").select(
+        "path", "table_name", "size_bytes", F.coalesce("row_count", F.lit(0)).alias("row_count"), "added_at", "removed_at")
+
+
 def publish(spark: SparkSession, df: DataFrame, db: str, name: str, root: str) -> DataFrame:
     """Replace catalog table ``db.name`` with the rows of ``df``.
 
