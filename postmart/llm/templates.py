@@ -1,9 +1,8 @@
 """Removal of template lines that recur across documents: menus, notices, licence lines, repeated passages.
 
-Lines are sorted into a tree of fixed depth by their number of tokens and their
-leading tokens.  Lines of one leaf share a template if they are equal outside
-one field.  Tokens with a digit always count as a field.  Everything runs as
-DataFrame expressions.
+Lines are sorted into a tree by their number of tokens.  Lines of one leaf share
+a template if they are equal outside one part.  Tokens with a digit always
+count as a field.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -13,34 +12,55 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmart.llm.shared import saved
+from postmart.llm.shared import WORD, linked_groups, saved
 
 FIELD = "<*>"
+SPACE = r"[\x20\x09-\x0D]+"
+#: The start of a token without a digit, up to its first letter.
+LETTER = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D\p{L}]*+\p{L}"
 
 
-def template_keys(line: Column, min_tokens: int, lead: int, fields: int) -> Column:
-    """Hashes of the templates that a line fits: one for each part of it that may vary.
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
-    The tokens after the first ``lead`` ones are cut into ``fields`` parts; each
-    key leaves one part out.  A line of fewer than ``min_tokens`` tokens has none.
+
+def line_tokens(line: Column) -> Column:
+    """Struct of a line's ``tokens``, hashed, and the number of ``words`` among them: tokens with a letter and no digit.
+
+    Tokens with a digit are all the same field.
     """
-    masked = F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD)).otherwise(line)
-    tokens = F.split(F.trim(masked), r"[\x20\x09-\x0D]+")
+    stripped = F.trim(line)
+    masked = F.when(stripped.rlike("[0-9]"), F.regexp_replace(stripped, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD)).otherwise(stripped)
 
-    def keys(parts: Column) -> Column:
-        count = F.size(parts)
-        width = F.greatest(F.lit(1), F.ceil((count - lead) / fields)).cast("int")
-        leaf = F.xxhash64(count, F.slice(parts, 1, lead))
-        held = [F.xxhash64(F.slice(parts, lead + 1 + width * k, width)) for k in range(fields)]
-        fits = F.array(*(F.xxhash64(leaf, F.lit(k), *(held[:k] + held[k + 1:])) for k in range(fields)))
-        return F.when(count >= min_tokens, fits)
+    def parts(text: Column) -> Column:
+        words = F.regexp_count(text, F.lit(LETTER))
+        tokens = F.split(text, SPACE)
+        return F.struct(F.transform(tokens, lambda t: F.hash(t)).alias("tokens"), words.alias("words"))
 
-    return with_value(tokens, keys)
+    return with_value(masked, parts)
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
+def part_keys(tokens: Column, lead: int, fields: int) -> Column:
+    """Hashes that lines share if they are equal outside one part: one for each part that may vary.
+
+    The tokens after the first ``lead`` ones are cut into ``fields`` parts; each
+    key leaves one part out.
+    """
+    count = F.size(tokens)
+    width = F.greatest(F.lit(1), F.ceil((count - lead) / fields)).cast("int")
+    leaf = F.xxhash64(count, F.slice(tokens, 1, lead))
+    held = [F.xxhash64(F.slice(tokens, lead + 1 + width * k, width)) for k in range(fields)]
+    return F.array(*(F.xxhash64(leaf, F.lit(k), *(held[:k] + held[k + 1:])) for k in range(fields)))
+
+
+def needed_texts(size: Column, min_tokens: int) -> Column:
+    """In how many different texts a line of ``size`` tokens must occur to be a template.
+
+    Two are enough from ``min_tokens`` on.  Shorter lines recur by chance, the more
+    so the shorter they are.
+    """
+    return F.lit(2) + F.pow(F.greatest(F.lit(0), min_tokens - size), F.lit(2))
 
 
 def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, fields: int = 3) -> DataFrame:
@@ -48,16 +68,26 @@ def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, field
 
     One text keeps its lines of each template, so that nothing is lost entirely;
     exact copies of that text keep them too, since whole copies are not this
-    step's concern.  Lines of fewer than ``min_tokens`` tokens are too common by
-    chance to tell and stay.  A document left without any word goes; NULL texts,
-    and texts that had no word before, stay as they are.
+    step's concern.  Lines of fewer than ``min_tokens`` tokens must be equal but for
+    numbers and occur in more texts, see :func:`needed_texts`; those without any
+    word, such as brackets and rules, are layout and stay.  A document left without any word goes;
+    NULL texts, and texts that had no word before, stay as they are.
     """
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    keyed = saved(lines.select("doc_id", "text_key", "line_no", F.explode(
-        template_keys(F.col("line"), min_tokens, lead, fields)).alias("template")), "line-templates")
-    owners = (keyed.groupBy("template").agg(F.min("text_key").alias("owner"), F.max("text_key").alias("last"))
-              .where("owner != last").select("template", "owner"))
-    dropped = (keyed.join(owners, "template").where("text_key != owner")
+    split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    parsed = split.where(F.col("line").rlike(WORD)).select("doc_id", "text_key", "line_no", line_tokens(F.col("line")).alias("p"))
+    size = F.size("p.tokens")
+    lines = saved(parsed.select("doc_id", "text_key", "line_no", F.xxhash64("p.tokens").alias("line"), size.alias("size"),
+                                F.col("p.words").alias("words"), F.col("p.tokens").alias("tokens"))
+                  .where((F.col("size") >= min_tokens) | (F.col("words") > 0)), "template-lines")
+    varied = lines.where(F.col("size") >= min_tokens).select("line", "tokens")
+    keyed = varied.select("line", F.explode(part_keys(F.col("tokens"), lead, fields)).alias("key"))
+    alike = keyed.join(keyed.groupBy("key").agg(F.min("line").alias("b"), F.max("line").alias("last")).where("b != last"), "key")
+    groups = linked_groups(alike.select(F.col("line").alias("a"), "b"))
+    named = lines.drop("tokens").join(groups, lines["line"] == groups["node"], "left").withColumn("template", F.coalesce("root", "line"))
+    texts = named.groupBy("template", "size", "text_key").agg(F.lit(1).alias("one"))
+    owners = (texts.groupBy("template", "size").agg(F.min("text_key").alias("owner"), F.count("*").alias("texts"))
+              .where(F.col("texts") >= needed_texts(F.col("size"), min_tokens)).select("template", "owner"))
+    dropped = (named.join(owners, "template").where("text_key != owner")
                .groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("dropped")))
 
     def rest(parts: Column) -> Column:

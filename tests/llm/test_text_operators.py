@@ -142,6 +142,13 @@ def test_template_lines_go_and_one_copy_stays(spark):
     assert templates.without_templates(df.limit(0)).count() == 0
 
 
+def test_short_lines_need_more_texts(spark):
+    rows = [(k, "\n".join([story(200 + k, 20), "All rights reserved.", "}", *["See also"] * (k < 5)])) for k in range(60)]
+    got = [r["text"] for r in templates.without_templates(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(got) == 60 and sum("All rights reserved." in t for t in got) == 1
+    assert sum("\n}" in t for t in got) == 60 and sum("See also" in t for t in got) == 5
+
+
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
 
 
