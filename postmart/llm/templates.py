@@ -1,7 +1,8 @@
 """Removal of template lines that recur across documents: menus, notices, licence lines, repeated passages.
 
 Lines are sorted into a tree by their number of tokens.  Lines of one leaf share
-a template if they are equal outside one part.  Tokens with a digit always
+a template if they are equal outside one part, or if most of their tokens are
+equal place by place, wherever the others are.  Tokens with a digit always
 count as a field.  Everything runs as DataFrame expressions.
 """
 
@@ -18,6 +19,8 @@ FIELD = "<*>"
 SPACE = r"[\x20\x09-\x0D]+"
 #: The start of a token without a digit, up to its first letter.
 LETTER = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D\p{L}]*+\p{L}"
+#: One in so many tokens may differ between similar lines.
+DIFFERENT = 5
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -54,6 +57,51 @@ def part_keys(tokens: Column, lead: int, fields: int) -> Column:
     return F.array(*(F.xxhash64(leaf, F.lit(k), *(held[:k] + held[k + 1:])) for k in range(fields)))
 
 
+def most_different(tokens: Column) -> Column:
+    """In how many places a line similar to ``tokens`` may differ."""
+    return F.floor(F.size(tokens) / DIFFERENT).cast("int")
+
+
+def segment_keys(tokens: Column) -> Column:
+    """Hashes of consecutive segments, one more than places may differ: similar lines share at least one."""
+    count, segments = F.size(tokens), most_different(tokens) + 1
+
+    def start(k: Column) -> Column:
+        return F.floor(k * count / segments).cast("int")
+
+    return F.transform(F.sequence(F.lit(0), segments - 1), lambda k: F.xxhash64(
+        count, k, F.slice(tokens, start(k) + 1, start(k + 1) - start(k))))
+
+
+def similar(a: Column, b: Column) -> Column:
+    """Whether two lines have the same length and differ in few enough places."""
+    differing = F.size(F.filter(F.zip_with(a, b, lambda x, y: x != y), lambda d: d))
+    return (F.size(a) == F.size(b)) & (differing <= most_different(a))
+
+
+def similar_links(lines: DataFrame) -> DataFrame:
+    """Links (a, b) that connect all similar lines of ``lines`` (line, tokens).
+
+    Lines that share a segment are compared with the first of them.  Only those
+    that differ from it are compared with all others, so that many variants of
+    one line take one comparison each.
+    """
+    keys = lines.select("line", F.explode(segment_keys(F.col("tokens"))).alias("key"))
+    met = saved(keys.groupBy("key").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+                .where("first != last").select("key", "first"), "line-segments")
+    members = saved(keys.join(met, "key").distinct(), "line-members")
+    tokens = saved(lines.join(members.select("line").distinct(), "line", "left_semi")
+                   .groupBy("line").agg(F.first("tokens").alias("tokens")), "line-tokens")
+    a, b = (tokens.select(F.col("line").alias(name), F.col("tokens").alias(f"{name}_tokens")) for name in "ab")
+    pairs = members.where("line != first").select(F.col("line").alias("a"), F.col("first").alias("b")).distinct()
+    near = saved(pairs.join(a, "a").join(b, "b").select("a", "b", similar(F.col("a_tokens"), F.col("b_tokens")).alias("near")), "line-pairs")
+    far = members.join(near.where("not near"), (F.col("line") == F.col("a")) & (F.col("first") == F.col("b"))).select("key", "a", "b")
+    others = members.join(far.select("key").distinct(), "key", "left_semi").where("line != first").select("key", F.col("line").alias("b"))
+    rest = far.drop("b").join(a, "a").join(others.join(b, "b"), "key").where(
+        (F.col("a") != F.col("b")) & similar(F.col("a_tokens"), F.col("b_tokens")))
+    return near.where("near").select("a", "b").union(rest.select("a", "b"))
+
+
 def needed_texts(size: Column, min_tokens: int) -> Column:
     """In how many different texts a line of ``size`` tokens must occur to be a template.
 
@@ -82,7 +130,7 @@ def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, field
     varied = lines.where(F.col("size") >= min_tokens).select("line", "tokens")
     keyed = varied.select("line", F.explode(part_keys(F.col("tokens"), lead, fields)).alias("key"))
     alike = keyed.join(keyed.groupBy("key").agg(F.min("line").alias("b"), F.max("line").alias("last")).where("b != last"), "key")
-    groups = linked_groups(alike.select(F.col("line").alias("a"), "b"))
+    groups = linked_groups(alike.select(F.col("line").alias("a"), "b").union(similar_links(varied)))
     named = lines.drop("tokens").join(groups, lines["line"] == groups["node"], "left").withColumn("template", F.coalesce("root", "line"))
     texts = named.groupBy("template", "size", "text_key").agg(F.lit(1).alias("one"))
     owners = (texts.groupBy("template", "size").agg(F.min("text_key").alias("owner"), F.count("*").alias("texts"))

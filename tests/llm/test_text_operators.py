@@ -149,6 +149,36 @@ def test_short_lines_need_more_texts(spark):
     assert sum("\n}" in t for t in got) == 60 and sum("See also" in t for t in got) == 5
 
 
+def test_similar_lines_are_linked_like_all_pairs(spark):
+    rng, lines = np.random.default_rng(5), []
+    for family in range(6):
+        base = rng.integers(0, 1000, 20)
+        base[8:12] = 7  # all families share a passage
+        for _ in range(12):
+            line = base.copy()
+            line[rng.choice(20, rng.integers(0, 7), replace=False)] = rng.integers(1000, 9000)
+            lines.append([int(x) for x in line])
+    got = templates.similar_links(spark.createDataFrame(list(enumerate(lines)), "line long, tokens array<int>")).collect()
+
+    def roots(links):
+        root = list(range(len(lines)))
+        for _ in root:
+            for a, b in links:
+                root[a] = root[b] = min(root[a], root[b])
+        return root
+
+    near = [(a, b) for a in range(len(lines)) for b in range(a) if sum(x != y for x, y in zip(lines[a], lines[b])) <= 4]
+    assert roots([(r["a"], r["b"]) for r in got]) == roots(near)
+
+
+def test_templates_vary_in_several_places(spark):
+    words = story(300, 40).split()
+    other = ["Changed" if k in (0, 15, 33) else w for k, w in enumerate(words)]
+    rows = [(k, f"{story(310 + k, 20)}\n{' '.join(line)}") for k, line in enumerate((words, other))]
+    got = templates.without_templates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"].count("\n") for r in got) == [0, 1]
+
+
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
 
 
