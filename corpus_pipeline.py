@@ -12,14 +12,17 @@ from postmart.session import new_output_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language that the labelled ones teach: those without letters.
+    """Drop documents in no language that the labelled ones teach: other languages, junk, texts without letters.
 
     Without any labelled document there is nothing to judge by, and all stay.
     """
     model = language.learn(docs.select("text", "lang"))
     if not model.languages:
         return docs
-    return docs.where(language.predicted(F.col("text"), model, spark)["lang"] != language.UNDETERMINED)
+    least = {language.UNDETERMINED: float("inf"), **language.least_scores(docs.select("text", "lang"), model)}
+    found = language.predicted(F.col("text"), model, spark)
+    needed = F.create_map(*(F.lit(x) for pair in least.items() for x in pair))[found["lang"]]
+    return docs.where(found["score"] >= F.coalesce(needed, F.lit(0.0)))
 
 
 def without_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

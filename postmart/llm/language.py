@@ -152,3 +152,15 @@ def predicted(text: Column, model: LanguageFilter, spark) -> Column:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
 
     return of(text)
+
+
+def least_scores(labelled: DataFrame, model: LanguageFilter) -> dict[str, float]:
+    """The score below which a text is in none of the model's languages, for each language predicted.
+
+    That is half of what 95% of the ``labelled`` rows (text, lang) of the language
+    reach, so neither unusual texts nor a few wrong labels decide it.
+    """
+    scored = labelled.where("text is not null and lang is not null").select(
+        "lang", predicted(F.col("text"), model, labelled.sparkSession).alias("p"))
+    reached = scored.where("lang = p.lang").groupBy("lang").agg(F.percentile_approx("p.score", 0.05).alias("score"))
+    return {r["lang"]: r["score"] / 2 for r in reached.collect()}

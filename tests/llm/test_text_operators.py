@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from postmart.llm import chat, language, pii, simhash, templates, urls
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
@@ -213,6 +214,17 @@ def test_language_of_held_out_texts(spark):
     assert empty.predict("abc")[0] == "und"
 
 
+def test_documents_in_unknown_languages_go(spark):
+    # Made-up texts: two languages to learn, and documents in neither of them.
+    rng = np.random.default_rng(8)
+    parts = {"aa": ["ba", "lo", "mi", "ten"], "bb": ["kru", "sch", "ig", "zu"]}
+    rows = [(" ".join("".join(rng.choice(parts[lang], 2)) for _ in range(30)), lang) for lang in parts for _ in range(40)]
+    strange = [("Привет, это русский текст о погоде", None), ("xqv wjq fxx qpw vvd", None), ("12 34", None)]
+    docs = spark.createDataFrame([*rows, (rows[0][0][:40], None), *strange], "text string, lang string")
+    kept = [r["text"] for r in corpus_pipeline.known_language(spark, docs, "").collect()]
+    assert sorted(kept) == sorted([*(t for t, _ in rows), rows[0][0][:40]])
+
+
 def test_ngrams_do_not_depend_on_the_pieces(monkeypatch):
     text = story(5, 300)
     whole = np.sort(np.concatenate(list(language.grams(text, 4))))
