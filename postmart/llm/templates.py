@@ -2,8 +2,8 @@
 
 Lines are sorted into a tree by their number of tokens.  Lines of one leaf share
 a template if they are equal outside one part, or if most of their tokens are
-equal place by place, wherever the others are.  Tokens with a digit always
-count as a field.  Everything runs as DataFrame expressions.
+equal place by place, wherever the others are.  Tokens with a digit count as a
+field in lines that are mostly words.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -31,17 +31,18 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 def line_tokens(line: Column) -> Column:
     """Struct of a line's ``tokens``, hashed, and the number of ``words`` among them: tokens with a letter and no digit.
 
-    Tokens with a digit are all the same field.
+    Tokens with a digit are all the same field if at least half of the tokens are
+    words.  Rows of numbers keep their own tokens, or all tables would look alike.
     """
     stripped = F.trim(line)
     masked = F.when(stripped.rlike("[0-9]"), F.regexp_replace(stripped, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD)).otherwise(stripped)
 
-    def parts(text: Column) -> Column:
-        words = F.regexp_count(text, F.lit(LETTER))
-        tokens = F.split(text, SPACE)
+    def parts(both: Column) -> Column:
+        words = F.regexp_count(both["masked"], F.lit(LETTER))
+        tokens = F.split(F.when(2 * words >= F.regexp_count(both["masked"], F.lit(WORD)), both["masked"]).otherwise(both["plain"]), SPACE)
         return F.struct(F.transform(tokens, lambda t: F.hash(t)).alias("tokens"), words.alias("words"))
 
-    return with_value(masked, parts)
+    return with_value(F.struct(stripped.alias("plain"), masked.alias("masked")), parts)
 
 
 def part_keys(tokens: Column, lead: int, fields: int) -> Column:
@@ -118,7 +119,8 @@ def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, field
     exact copies of that text keep them too, since whole copies are not this
     step's concern.  Lines of fewer than ``min_tokens`` tokens must be equal but for
     numbers and occur in more texts, see :func:`needed_texts`; those without any
-    word, such as brackets and rules, are layout and stay.  A document left without any word goes;
+    word, such as brackets and rules, are layout and stay.  Longer lines with fewer
+    words than other tokens must be equal.  A document left without any word goes;
     NULL texts, and texts that had no word before, stay as they are.
     """
     split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -127,7 +129,7 @@ def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, field
     lines = saved(parsed.select("doc_id", "text_key", "line_no", F.xxhash64("p.tokens").alias("line"), size.alias("size"),
                                 F.col("p.words").alias("words"), F.col("p.tokens").alias("tokens"))
                   .where((F.col("size") >= min_tokens) | (F.col("words") > 0)), "template-lines")
-    varied = lines.where(F.col("size") >= min_tokens).select("line", "tokens")
+    varied = lines.where((F.col("size") >= min_tokens) & (2 * F.col("words") >= F.col("size"))).select("line", "tokens")
     keyed = varied.select("line", F.explode(part_keys(F.col("tokens"), lead, fields)).alias("key"))
     alike = keyed.join(keyed.groupBy("key").agg(F.min("line").alias("b"), F.max("line").alias("last")).where("b != last"), "key")
     groups = linked_groups(alike.select(F.col("line").alias("a"), "b").union(similar_links(varied)))

@@ -180,6 +180,12 @@ def test_templates_vary_in_several_places(spark):
     assert sorted(r["text"].count("\n") for r in got) == [0, 1]
 
 
+def test_rows_of_numbers_are_no_template(spark):
+    rows = [(k, "\n".join(" ".join(str(100 * k + 10 * r + c) for c in range(9)) for r in range(3))) for k in range(4)]
+    got = templates.without_templates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in got) == rows
+
+
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
 
 
