@@ -34,7 +34,7 @@ def line_tokens(line: Column) -> Column:
     Tokens with a digit are all the same field if at least half of the tokens are
     words.  Rows of numbers keep their own tokens, or all tables would look alike.
     """
-    stripped = F.trim(line)
+    stripped = F.trim(line, F.lit(" \t\n\x0b\x0c\r"))
     masked = F.when(stripped.rlike("[0-9]"), F.regexp_replace(stripped, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD)).otherwise(stripped)
 
     def parts(both: Column) -> Column:

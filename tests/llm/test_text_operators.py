@@ -186,6 +186,13 @@ def test_rows_of_numbers_are_no_template(spark):
     assert sorted((r["doc_id"], r["text"]) for r in got) == rows
 
 
+def test_template_lines_match_across_line_ends(spark):
+    notice = story(400, 12)
+    rows = [(k, f"{story(410 + k, 20)}\n{line}") for k, line in enumerate((notice, notice + "\r", "\t" + notice))]
+    got = templates.without_templates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(notice in r["text"] for r in got) == 1
+
+
 RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block")]
 
 
