@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmart.llm.shared import WORD, linked_groups, saved
+from postmart.llm.shared import linked_groups, saved
 
 FIELD = "<*>"
 SPACE = r"[\x20\x09-\x0D]+"
@@ -28,21 +28,24 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def line_tokens(line: Column) -> Column:
-    """Struct of a line's ``tokens``, hashed, and the number of ``words`` among them: tokens with a letter and no digit.
+def with_tokens(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by a hash of its tokens; add ``size``, ``words`` and ``tokens``.
 
-    Tokens with a digit are all the same field if at least half of the tokens are
-    words.  Rows of numbers keep their own tokens, or all tables would look alike.
+    ``words`` counts the tokens with a letter and no digit.  Tokens with a digit are
+    all the same field if at least half of the tokens are words.  Rows of numbers
+    keep their own tokens, or all tables would look alike.  ``tokens`` holds 16 bits
+    of each token's hash, enough to compare two lines place by place.
     """
-    stripped = F.trim(line, F.lit(" \t\n\x0b\x0c\r"))
-    masked = F.when(stripped.rlike("[0-9]"), F.regexp_replace(stripped, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD)).otherwise(stripped)
-
-    def parts(both: Column) -> Column:
-        words = F.regexp_count(both["masked"], F.lit(LETTER))
-        tokens = F.split(F.when(2 * words >= F.regexp_count(both["masked"], F.lit(WORD)), both["masked"]).otherwise(both["plain"]), SPACE)
-        return F.struct(F.transform(tokens, lambda t: F.hash(t)).alias("tokens"), words.alias("words"))
-
-    return with_value(F.struct(stripped.alias("plain"), masked.alias("masked")), parts)
+    plain, masked, words, parts = (F.col(f"_{name}") for name in ("plain", "masked", "words", "parts"))
+    other = [F.col(name) for name in lines.columns if name != "line"]
+    fields = F.when(plain.rlike("[0-9]"), F.regexp_replace(plain, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD)).otherwise(plain)
+    split = lines.select(*other, F.regexp_replace("line", rf"^{SPACE}|(?<![\x20\x09-\x0D]){SPACE}\z", "").alias("_plain")).select(
+        *other, plain, fields.alias("_masked")).select(
+        *other, plain, F.regexp_count(masked, F.lit(LETTER)).alias("_words"), F.split(masked, SPACE).alias("_parts"))
+    chosen = F.when(2 * words >= F.size(parts), parts).otherwise(F.split(plain, SPACE))
+    return split.select(*other, words, chosen.alias("_parts")).select(
+        *other, F.xxhash64(parts).alias("line"), F.size(parts).alias("size"), words.alias("words"),
+        F.transform(parts, lambda t: F.hash(t).bitwiseAND(0xFFFF)).alias("tokens"))
 
 
 def part_keys(tokens: Column, lead: int, fields: int) -> Column:
@@ -124,11 +127,8 @@ def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, field
     NULL texts, and texts that had no word before, stay as they are.
     """
     split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    parsed = split.where(F.col("line").rlike(WORD)).select("doc_id", "text_key", "line_no", line_tokens(F.col("line")).alias("p"))
-    size = F.size("p.tokens")
-    lines = saved(parsed.select("doc_id", "text_key", "line_no", F.xxhash64("p.tokens").alias("line"), size.alias("size"),
-                                F.col("p.words").alias("words"), F.col("p.tokens").alias("tokens"))
-                  .where((F.col("size") >= min_tokens) | (F.col("words") > 0)), "template-lines")
+    stored = saved(with_tokens(split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))), "template-lines")
+    lines = stored.where((F.col("size") >= min_tokens) | (F.col("words") > 0))
     varied = lines.where((F.col("size") >= min_tokens) & (2 * F.col("words") >= F.col("size"))).select("line", "tokens")
     keyed = varied.select("line", F.explode(part_keys(F.col("tokens"), lead, fields)).alias("key"))
     alike = keyed.join(keyed.groupBy("key").agg(F.min("line").alias("b"), F.max("line").alias("last")).where("b != last"), "key")
