@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmart.llm import language, mixing, neighbours, packing, pii, simhash, templates, topk, urls
+from postmart.llm import language, lexical, mixing, neighbours, packing, pii, simhash, templates, topk, urls
 from postmart.sources.tables import read_table
 
 #: URL rules: host, start of the path, verdict.
@@ -85,3 +85,8 @@ def template_free_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents without the template lines that recur across them: digest and sizes of what is left."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return templates.without_templates(docs).select("doc_id", F.length("text").alias("n_chars"), F.sha2("text", 256).alias("text_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their terms."""
+    return lexical.ranked(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
