@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmart.llm import language, lexical, mixing, neighbours, packing, pii, simhash, templates, topk, urls
+from postmart.llm import jaccard, language, lexical, mixing, neighbours, packing, pii, simhash, templates, topk, urls
 from postmart.sources.tables import read_table
 
 #: URL rules: host, start of the path, verdict.
@@ -90,3 +90,8 @@ def template_free_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty documents that match each benchmark item best by their terms."""
     return lexical.ranked(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nearly all their word triples."""
+    return jaccard.similar_documents(read_table(spark, folder, "documents"))
