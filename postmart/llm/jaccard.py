@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postmart.llm.shared import linked_groups, saved
+from postmart.llm.shared import likely_rows, linked_groups, saved
 
 #: Children of a node.
 FANOUT = 8
@@ -233,7 +233,7 @@ def similar_links(docs: DataFrame, described: DataFrame, words: int, percent: in
         return pd.Series([t.view(np.int64) if len(t) and set_hash(t) == node else None for t, node in zip(found, nodes)], dtype=object)
 
     # Where rows repeat a doc_id, only the text that the node stands for counts.
-    texts = docs.select("doc_id", "text").join(placed, "doc_id")
+    texts = likely_rows(docs.select("doc_id", "text"), placed.select("doc_id"), "doc_id").join(placed, "doc_id")
     sets = saved(texts.withColumn("tokens", tokens("text", "node")).drop("text", "doc_id").where("tokens is not null"), "shingle-sets")
     visiting = sets.withColumn("part", F.explode("visits")).withColumns({"label": F.col("node"), "asked": F.lit(True), "split": F.col("parts") > 1})
     links = saved(_block_links(visiting, ["split", "home", "part"], percent), "shingle-links")

@@ -37,6 +37,19 @@ def numbered(df: DataFrame, keys: list[str], order: list[str], rows: int, name:
             .drop("_bucket", "_inside", "_start"))
 
 
+def likely_rows(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows of ``df`` whose ``key`` is in ``keys``, and few others, so that a join after it shuffles less.
+
+    The keys set bits in 2^20 words, a table small enough to broadcast however many there are.
+    """
+    def word(frame: DataFrame, name: str) -> DataFrame:
+        number = F.xxhash64(key)
+        return frame.withColumns({"_word": F.shiftright(number, 6).bitwiseAND((1 << 20) - 1), name: F.expr(f"shiftleft(1L, int(xxhash64(`{key}`) & 63))")})
+
+    bits = word(keys.select(key), "_set").groupBy("_word").agg(F.bit_or("_set").alias("_set"))
+    return word(df, "_bit").join(F.broadcast(bits), "_word").where("_set & _bit != 0").select(df.columns)
+
+
 def linked_groups(links: DataFrame) -> DataFrame:
     """Connected groups of the undirected ``links`` (a, b): one row (node, root) per linked node.
 
