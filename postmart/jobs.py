@@ -17,7 +17,7 @@ from postmart.functions.dates import duckdb_utc_date, register_to_datetime, utc_
 from postmart.operators import (activity, dimensions, erasure, filters, graphs, maintenance, models, reports,
                                 similarity, sketches, text_stats, versions)
 from postmart.operators.merge import change_counts, upsert
-from postmart.plans import backfill, catchup, daily, replay
+from postmart.plans import backfill, by_day, catchup, daily, replay
 from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
                               POST_FACT_SCHEMA, RAW_COLUMNS, empty_frame)
 from postmart.session import new_output_root
@@ -320,6 +320,16 @@ def silver_posts_upsert(spark: SparkSession, root: str) -> DataFrame:
                           dimensions.post_fact_rows, "id")
 
 
+def posts_upsert_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per day before and after the latest batch, in a post table that keeps the files of unchanged days."""
+    out, dbs = new_output_root(spark, "posts_upsert_by_day"), daily.Databases()
+    bronze, _ = daily.bronze_batch(fetched_posts(spark, root))
+    stored = by_day.store_by_day(post_facts(spark, root), out)
+    listed, report = by_day.upsert_days(spark, stored, dimensions.post_fact_rows(bronze), out)
+    by_day.publish_days(spark, listed, dbs.silver, f"{out}/{dbs.silver}.db")
+    return report
+
+
 def upsert_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows the latest batch would keep, update and insert in the post table."""
     bronze, _ = daily.bronze_batch(fetched_posts(spark, root))

@@ -18,7 +18,7 @@ from postmart.operators.merge import upsert
 from postmart.schemas import (AUTHOR_SCHEMA, BRONZE_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
                               POST_FACT_SCHEMA, empty_frame)
 from postmart.sources.tables import (ensure_database, publish, read_fresh, read_or_empty, record_versions,
-                                     register, write_new, write_versions)
+                                     register, table_folder, write_new, write_versions)
 
 # Catalog names of the stored tables: bronze, curated (by curated table), and the star schema.
 BRONZE_TABLE = "posts_recent"
@@ -105,11 +105,25 @@ def publish_star(spark: SparkSession, state: Curated, out_root: str, dbs: Databa
 
 
 def switch_tables(spark: SparkSession, tables: dict[str, dict[str, str]], out_root: str) -> None:
-    """Point catalog tables (database -> table -> folder) at folders written before."""
-    for db, paths in tables.items():
-        ensure_database(spark, db, f"{out_root}/{db}.db")
-        for name, path in paths.items():
-            register(spark, db, name, path)
+    """Point catalog tables (database -> table -> folder) at folders written before.
+
+    If one of them cannot be switched, those switched before it go back to the
+    folders they had, and new ones leave the catalog; then the error is raised.
+    """
+    before: dict[tuple[str, str], str | None] = {}
+    try:
+        for db, paths in tables.items():
+            ensure_database(spark, db, f"{out_root}/{db}.db")
+            for name, path in paths.items():
+                before[db, name] = table_folder(spark, db, name)
+                register(spark, db, name, path)
+    except Exception:
+        for (db, name), folder in before.items():
+            if folder:
+                register(spark, db, name, folder)
+            else:  # the table's folder stays
+                spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+        raise
 
 
 def star_reports(state: Curated) -> dict[str, DataFrame]:
@@ -191,11 +205,8 @@ def run_daily_batch(spark: SparkSession, fetched: DataFrame, prior_paths: dict[s
         run.unpersist()
     bronze = spark.read.schema(BRONZE_SCHEMA).parquet(bronze_path)
     if bronze.isEmpty():
-        stored = {}
-        if spark.catalog.tableExists(f"{dbs.bronze}.{BRONZE_TABLE}"):
-            described = spark.sql(f"DESCRIBE TABLE EXTENDED `{dbs.bronze}`.`{BRONZE_TABLE}`")
-            stored["bronze"] = described.where("col_name = 'Location'").first()["data_type"]
-        ready = set_up_tables(spark, {**prior_paths, **stored}, out_root, dbs)
+        folder = table_folder(spark, dbs.bronze, BRONZE_TABLE)
+        ready = set_up_tables(spark, prior_paths | ({"bronze": folder} if folder else {}), out_root, dbs)
         paths = {name: ready[name] for name in prior_paths}
         return star_reports(read_curated(spark, paths))["fat_tweets_by_date"], paths
     state = next_curated(read_curated(spark, prior_paths), bronze)

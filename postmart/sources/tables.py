@@ -124,6 +124,13 @@ def register(spark: SparkSession, db: str, name: str, path: str) -> DataFrame:
     return spark.table(qualified)
 
 
+def table_folder(spark: SparkSession, db: str, name: str) -> str | None:
+    """The folder that catalog table ``db.name`` is read from, or None if there is no such table."""
+    if not spark.catalog.tableExists(f"{db}.{name}"):
+        return None
+    return spark.sql(f"DESCRIBE TABLE EXTENDED `{db}`.`{name}`").where("col_name = 'Location'").first()["data_type"]
+
+
 def read_fresh(spark: SparkSession, db: str, name: str) -> DataFrame:
     """Read a catalog table after dropping any cached file listing of it."""
     spark.catalog.refreshTable(f"{db}.{name}")
