@@ -1,26 +1,31 @@
 """Removal of template lines that recur across documents: menus, notices, licence lines, repeated passages.
 
-Lines are sorted into a tree by their number of tokens.  Lines of one leaf share
-a template if they are equal outside one part, or if most of their tokens are
-equal place by place, wherever the others are.  Tokens with a digit count as a
-field in lines that are mostly words.  Everything runs as DataFrame expressions.
+Lines are sorted into trees of fixed depth: by their number of tokens, then by the
+tokens at a few places.  The first tree looks at the leading tokens, the others at
+places spread over the line, so that a variable field hides a line from some trees
+only.  The first line of a leaf represents its template; lines of the leaf join it
+if most of their tokens are equal to it place by place.  Tokens with a digit count as
+a field in lines that are mostly words.  Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmart.llm.shared import linked_groups, saved
+from postmart.llm.shared import saved
 
 FIELD = "<*>"
 SPACE = r"[\x20\x09-\x0D]+"
 #: The start of a token without a digit, up to its first letter.
-LETTER = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D\p{L}]*+\p{L}"
+LETTER = r"(?<![^ ])[^ \p{L}]*+\p{L}"
 #: One in so many tokens may differ between similar lines.
 DIFFERENT = 5
+#: Trees besides the one of leading tokens, and places that each looks at.
+TREES, PLACES = 5, 4
 
 
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -29,81 +34,66 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def with_tokens(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by a hash of its tokens; add ``size``, ``words`` and ``tokens``.
+    """Replace ``line`` by a hash of its tokens; add ``size``, ``words`` and ``tokens``.  Blank lines go.
 
-    ``words`` counts the tokens with a letter and no digit.  Tokens with a digit are
-    all the same field if at least half of the tokens are words.  Rows of numbers
-    keep their own tokens, or all tables would look alike.  ``tokens`` holds 16 bits
-    of each token's hash, enough to compare two lines place by place.
+    ``words`` counts the tokens with a letter and no digit; in lines without digits, where
+    it only matters whether there are any, a line with a letter has words only.  Tokens
+    with a digit are all the same field if at least half of the tokens are words.  Rows
+    of numbers keep their own tokens, or all tables would look alike.  ``tokens`` holds
+    16 bits of each token's hash, enough to compare two lines place by place.
     """
     plain, masked, words, parts = (F.col(f"_{name}") for name in ("plain", "masked", "words", "parts"))
     other = [F.col(name) for name in lines.columns if name != "line"]
-    fields = F.when(plain.rlike("[0-9]"), F.regexp_replace(plain, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD)).otherwise(plain)
-    split = lines.select(*other, F.regexp_replace("line", rf"^{SPACE}|(?<![\x20\x09-\x0D]){SPACE}\z", "").alias("_plain")).select(
-        *other, plain, fields.alias("_masked")).select(
-        *other, plain, F.regexp_count(masked, F.lit(LETTER)).alias("_words"), F.split(masked, SPACE).alias("_parts"))
-    chosen = F.when(2 * words >= F.size(parts), parts).otherwise(F.split(plain, SPACE))
-    return split.select(*other, words, chosen.alias("_parts")).select(
+    trimmed = lines.select(*other, F.btrim("line", F.lit(" \t\n\x0b\x0c\r")).alias("_plain")).where(plain != "")
+    uneven = reduce(lambda a, b: a | b, (F.contains(plain, F.lit(c)) for c in ("  ", "\t", "\r", "\x0b", "\x0c")))
+    even = trimmed.select(*other, F.when(uneven, F.regexp_replace(plain, SPACE, " ")).otherwise(plain).alias("_plain"))
+    digits = plain.rlike("[0-9]")
+    split = even.select(*other, plain, F.when(digits, F.regexp_replace(plain, "[^ ]*[0-9][^ ]*", FIELD)).alias("_masked")).select(
+        *other, plain, F.regexp_count(masked, F.lit(LETTER)).alias("_words"), F.split(F.coalesce(masked, plain), " ").alias("_parts"))
+    chosen = F.when(words.isNull() | (2 * words >= F.size(parts)), parts).otherwise(F.split(plain, " "))
+    counted = F.coalesce(words, F.when(plain.rlike(r"\p{L}"), F.size(parts)).otherwise(0))
+    return split.select(*other, counted.alias("_words"), chosen.alias("_parts")).select(
         *other, F.xxhash64(parts).alias("line"), F.size(parts).alias("size"), words.alias("words"),
         F.transform(parts, lambda t: F.hash(t).bitwiseAND(0xFFFF)).alias("tokens"))
 
 
-def part_keys(tokens: Column, lead: int, fields: int) -> Column:
-    """Hashes that lines share if they are equal outside one part: one for each part that may vary.
+def leaf_keys(tokens: Column) -> Column:
+    """The leaf of a line in each tree: a hash of its number of tokens and the tokens at the tree's places.
 
-    The tokens after the first ``lead`` ones are cut into ``fields`` parts; each
-    key leaves one part out.
+    From ``PLACES * TREES`` tokens on, no place belongs to two of the spread trees, so
+    a line with few different tokens shares a leaf with its template in any case.
     """
     count = F.size(tokens)
-    width = F.greatest(F.lit(1), F.ceil((count - lead) / fields)).cast("int")
-    leaf = F.xxhash64(count, F.slice(tokens, 1, lead))
-    held = [F.xxhash64(F.slice(tokens, lead + 1 + width * k, width)) for k in range(fields)]
-    return F.array(*(F.xxhash64(leaf, F.lit(k), *(held[:k] + held[k + 1:])) for k in range(fields)))
 
+    def leaf(tree: int) -> Column:
+        places = [F.lit(k) if tree == 0 else F.pmod(F.floor(count * k / PLACES).cast("int") + tree - 1, count) for k in range(PLACES)]
+        return F.xxhash64(F.lit(tree), count, *(F.get(tokens, place) for place in places))
 
-def most_different(tokens: Column) -> Column:
-    """In how many places a line similar to ``tokens`` may differ."""
-    return F.floor(F.size(tokens) / DIFFERENT).cast("int")
-
-
-def segment_keys(tokens: Column) -> Column:
-    """Hashes of consecutive segments, one more than places may differ: similar lines share at least one."""
-    count, segments = F.size(tokens), most_different(tokens) + 1
-
-    def start(k: Column) -> Column:
-        return F.floor(k * count / segments).cast("int")
-
-    return F.transform(F.sequence(F.lit(0), segments - 1), lambda k: F.xxhash64(
-        count, k, F.slice(tokens, start(k) + 1, start(k + 1) - start(k))))
+    return F.array(*map(leaf, range(TREES + 1)))
 
 
 def similar(a: Column, b: Column) -> Column:
-    """Whether two lines have the same length and differ in few enough places."""
+    """Whether two lines have the same length and differ in at most one of ``DIFFERENT`` places."""
     differing = F.size(F.filter(F.zip_with(a, b, lambda x, y: x != y), lambda d: d))
-    return (F.size(a) == F.size(b)) & (differing <= most_different(a))
+    return (F.size(a) == F.size(b)) & (differing <= F.floor(F.size(a) / DIFFERENT))
 
 
-def similar_links(lines: DataFrame) -> DataFrame:
-    """Links (a, b) that connect all similar lines of ``lines`` (line, tokens).
+def line_templates(lines: DataFrame) -> DataFrame:
+    """Which lines belong to the template of another one: line, template (the line that represents it).
 
-    Lines that share a segment are compared with the first of them.  Only those
-    that differ from it are compared with all others, so that many variants of
-    one line take one comparison each.
+    ``lines`` has line and tokens.  Every line is compared with the first line of its
+    leaves only, however many lines these have.  It joins the first similar one that
+    has no template above it, so all lines of a template are similar to one line.
     """
-    keys = lines.select("line", F.explode(segment_keys(F.col("tokens"))).alias("key"))
-    met = saved(keys.groupBy("key").agg(F.min("line").alias("first"), F.max("line").alias("last"))
-                .where("first != last").select("key", "first"), "line-segments")
-    members = saved(keys.join(met, "key").distinct(), "line-members")
-    tokens = saved(lines.join(members.select("line").distinct(), "line", "left_semi")
-                   .groupBy("line").agg(F.first("tokens").alias("tokens")), "line-tokens")
-    a, b = (tokens.select(F.col("line").alias(name), F.col("tokens").alias(f"{name}_tokens")) for name in "ab")
-    pairs = members.where("line != first").select(F.col("line").alias("a"), F.col("first").alias("b")).distinct()
-    near = saved(pairs.join(a, "a").join(b, "b").select("a", "b", similar(F.col("a_tokens"), F.col("b_tokens")).alias("near")), "line-pairs")
-    far = members.join(near.where("not near"), (F.col("line") == F.col("a")) & (F.col("first") == F.col("b"))).select("key", "a", "b")
-    others = members.join(far.select("key").distinct(), "key", "left_semi").where("line != first").select("key", F.col("line").alias("b"))
-    rest = far.drop("b").join(a, "a").join(others.join(b, "b"), "key").where(
-        (F.col("a") != F.col("b")) & similar(F.col("a_tokens"), F.col("b_tokens")))
-    return near.where("near").select("a", "b").union(rest.select("a", "b"))
+    keyed = lines.select("line", F.explode(leaf_keys(F.col("tokens"))).alias("key")).repartition("key")
+    firsts = keyed.groupBy("key").agg(F.min("line").alias("first"), F.max("line").alias("last")).where("first != last").select("key", "first")
+    pairs = saved(keyed.join(firsts, "key").where("line != first").select("line", "first").distinct(), "line-pairs")
+    met = pairs.select("line").union(pairs.select("first")).distinct()
+    tokens = saved(lines.join(met, "line", "left_semi").groupBy("line").agg(F.first("tokens").alias("tokens")), "line-tokens")
+    first = tokens.select(F.col("line").alias("first"), F.col("tokens").alias("first_tokens"))
+    near = saved(pairs.join(tokens, "line").join(first, "first").where(similar(F.col("tokens"), F.col("first_tokens"))).select("line", "first"), "line-matches")
+    under = near.select(F.col("line").alias("first")).distinct()
+    return near.join(under, "first", "left_anti").groupBy("line").agg(F.min("first").alias("template"))
 
 
 def needed_texts(size: Column, min_tokens: int) -> Column:
@@ -115,7 +105,7 @@ def needed_texts(size: Column, min_tokens: int) -> Column:
     return F.lit(2) + F.pow(F.greatest(F.lit(0), min_tokens - size), F.lit(2))
 
 
-def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, fields: int = 3) -> DataFrame:
+def without_templates(docs: DataFrame, min_tokens: int = 8) -> DataFrame:
     """Drop lines of ``text`` whose template occurs in a different document too; all columns stay.
 
     One text keeps its lines of each template, so that nothing is lost entirely;
@@ -124,16 +114,14 @@ def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, field
     numbers and occur in more texts, see :func:`needed_texts`; those without any
     word, such as brackets and rules, are layout and stay.  Longer lines with fewer
     words than other tokens must be equal.  A document left without any word goes;
-    NULL texts, and texts that had no word before, stay as they are.
+    NULL texts, and texts that had no word before, stay as they are.  Texts count, not
+    doc_ids, which may be NULL or repeated.
     """
     split = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    stored = saved(with_tokens(split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))), "template-lines")
+    stored = saved(with_tokens(split), "template-lines")
     lines = stored.where((F.col("size") >= min_tokens) | (F.col("words") > 0))
-    varied = lines.where((F.col("size") >= min_tokens) & (2 * F.col("words") >= F.col("size"))).select("line", "tokens")
-    keyed = varied.select("line", F.explode(part_keys(F.col("tokens"), lead, fields)).alias("key"))
-    alike = keyed.join(keyed.groupBy("key").agg(F.min("line").alias("b"), F.max("line").alias("last")).where("b != last"), "key")
-    groups = linked_groups(alike.select(F.col("line").alias("a"), "b").union(similar_links(varied)))
-    named = lines.drop("tokens").join(groups, lines["line"] == groups["node"], "left").withColumn("template", F.coalesce("root", "line"))
+    found = line_templates(lines.where((F.col("size") >= min_tokens) & (2 * F.col("words") >= F.col("size"))).select("line", "tokens"))
+    named = lines.drop("tokens").join(found, "line", "left").withColumn("template", F.coalesce("template", "line"))
     texts = named.groupBy("template", "size", "text_key").agg(F.lit(1).alias("one"))
     owners = (texts.groupBy("template", "size").agg(F.min("text_key").alias("owner"), F.count("*").alias("texts"))
               .where(F.col("texts") >= needed_texts(F.col("size"), min_tokens)).select("template", "owner"))
@@ -146,6 +134,6 @@ def without_templates(docs: DataFrame, min_tokens: int = 8, lead: int = 3, field
 
     whole = dropped["dropped"].isNull()
     text = F.when(whole, docs["text"]).otherwise(with_value(F.split(docs["text"], "\n"), rest))
-    joined = docs.join(dropped, (docs["doc_id"] == dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text_key"]), "left")
+    joined = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]) & (F.xxhash64(docs["text"]) == dropped["text_key"]), "left")
     return joined.where(whole | text.rlike(r"[^\x20\x09-\x0D]")).select(
         *(text.alias("text") if name == "text" else docs[name] for name in docs.columns))

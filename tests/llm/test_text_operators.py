@@ -150,26 +150,35 @@ def test_short_lines_need_more_texts(spark):
     assert sum("\n}" in t for t in got) == 60 and sum("See also" in t for t in got) == 5
 
 
-def test_similar_lines_are_linked_like_all_pairs(spark):
+def test_lines_of_a_template_are_similar_to_one_line(spark):
     rng, lines = np.random.default_rng(5), []
-    for family in range(6):
-        base = rng.integers(0, 1000, 20)
+    for _ in range(8):
+        base = rng.integers(0, 1000, 40)
         base[8:12] = 7  # all families share a passage
         for _ in range(12):
             line = base.copy()
-            line[rng.choice(20, rng.integers(0, 7), replace=False)] = rng.integers(1000, 9000)
+            line[rng.choice(40, rng.integers(0, 5), replace=False)] = rng.integers(1000, 9000)
             lines.append([int(x) for x in line])
-    got = templates.similar_links(spark.createDataFrame(list(enumerate(lines)), "line long, tokens array<int>")).collect()
+    table = spark.createDataFrame(list(enumerate(lines)), "line long, tokens array<int>")
+    got = {r["line"]: r["template"] for r in templates.line_templates(table).collect()}
+    # At most 4 + 4 of 40 places differ inside a family: it has one template, that of its first line.
+    assert got == {k: k - k % 12 for k in range(len(lines)) if k % 12}
 
-    def roots(links):
-        root = list(range(len(lines)))
-        for _ in root:
-            for a, b in links:
-                root[a] = root[b] = min(root[a], root[b])
-        return root
 
-    near = [(a, b) for a in range(len(lines)) for b in range(a) if sum(x != y for x, y in zip(lines[a], lines[b])) <= 4]
-    assert roots([(r["a"], r["b"]) for r in got]) == roots(near)
+def test_chains_of_lines_are_no_template(spark):
+    words = story(500, 20).split()
+    chain = [" ".join(f"{w}{'x' * (i < 4 * k)}" for i, w in enumerate(words)) for k in range(6)]
+    table = spark.createDataFrame([(k, f"{story(510 + k, 20)}\n{line}") for k, line in enumerate(chain)], "doc_id long, text string")
+    left = {r["text"].split("\n")[1] for r in templates.without_templates(table).collect() if "\n" in r["text"]}
+    # Each line that went is similar to one that stays.
+    assert all(any(sum(a != b for a, b in zip(line.split(), kept.split())) <= 4 for kept in left) for line in chain)
+    assert len(left) >= 2
+
+
+def test_templates_go_from_documents_without_ids(spark):
+    rows = [(None, f"{story(520 + k, 20)}\n{story(530, 12)}") for k in range(4)]
+    got = templates.without_templates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"].count("\n") for r in got) == [0, 0, 0, 1]
 
 
 def test_templates_vary_in_several_places(spark):
