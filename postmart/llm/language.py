@@ -1,6 +1,6 @@
 """Language identification with one Bloom filter that holds a bit per language.
 
-Every slot of the filter is a mask with one bit for each language.  An n-gram
+Every slot of the filter is a mask with one bit for each language, in as many words as needed.  An n-gram
 sets its languages' bits in a few slots; combining those slots with AND gives
 all languages that contain the n-gram at once.  A text's language is the one
 that contains most of its n-grams, after subtracting the hits that the filter's
@@ -11,16 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 #: Code points looked at together; bounds the memory that a very long text takes.
 CHUNK = 1 << 20
+#: The bits of each byte value.
+_BITS = np.arange(256)[:, None] >> np.arange(8) & 1
 _MULTIPLIERS = tuple(np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -65,17 +68,17 @@ class LanguageFilter:
 
     @classmethod
     def build(cls, contents: dict[str, np.ndarray], size: int) -> LanguageFilter:
-        """``contents`` maps up to 64 languages to the codes of their n-grams."""
+        """``contents`` maps languages to the codes of their n-grams."""
         languages = tuple(sorted(contents))
-        if len(languages) > 64:
-            raise ValueError("a filter holds at most 64 languages")
         most = max((len(v) for v in contents.values()), default=0)
-        slots = np.zeros(1 << max(10, (8 * most).bit_length()), np.uint64)
-        for bit, language in enumerate(languages):
-            for places in cls._places(np.asarray(contents[language], np.uint64), len(slots)):
-                slots[places] |= np.uint64(1 << bit)
-        fill = [np.mean(slots >> np.uint64(bit) & np.uint64(1)) for bit in range(len(languages))]
-        return cls(languages, size, slots, np.array(fill) ** len(_MULTIPLIERS))
+        slots = np.zeros((-(-len(languages) // 64), 1 << max(10, (8 * most).bit_length())), np.uint64)
+        fill = np.zeros(len(languages))
+        for k, language in enumerate(languages):
+            word, bit = slots[k // 64], np.uint64(k % 64)
+            for places in cls._places(np.asarray(contents[language], np.uint64), len(word)):
+                word[places] |= np.uint64(1) << bit
+            fill[k] = np.mean(word >> bit & np.uint64(1))
+        return cls(languages, size, slots, fill ** len(_MULTIPLIERS))
 
     @staticmethod
     def _places(codes: np.ndarray, slots: int) -> Iterator[np.ndarray]:
@@ -85,17 +88,17 @@ class LanguageFilter:
 
     def hits(self, text: str) -> tuple[np.ndarray, int]:
         """N-grams of ``text`` that each language's filter contains, and the number of all."""
-        found, total = np.zeros(len(self.languages), np.int64), 0
+        found, total = np.zeros((len(self.slots), 64), np.int64), 0
+        used = [range(min(8, -(-(len(self.languages) - 64 * k) // 8))) for k in range(len(self.slots))]
         for codes in grams(text, self.size):
-            masks = np.full(len(codes), ~np.uint64(0))
-            for places in self._places(codes, len(self.slots)):
-                masks &= self.slots[places]
-            for byte in range(-(-len(self.languages) // 8)):
-                held = np.bincount((masks >> np.uint64(8 * byte) & np.uint64(255)).astype(np.uint8), minlength=256)
-                bits = np.arange(256)[:, None] >> np.arange(min(8, len(self.languages) - 8 * byte)) & 1
-                found[8 * byte:8 * byte + 8] += held @ bits
+            places = list(self._places(codes, self.slots.shape[1]))
+            for word, sums, octets in zip(self.slots, found, used):
+                masks = reduce(np.bitwise_and, (word[p] for p in places))
+                for octet in octets:
+                    held = (masks >> np.uint64(8 * octet) & np.uint64(255)).astype(np.uint8)
+                    sums[8 * octet:8 * octet + 8] += np.bincount(held, minlength=256) @ _BITS
             total += len(codes)
-        return found, total
+        return found.reshape(-1)[:len(self.languages)], total
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score from 0 to 1; ``und`` and 0 for a text without letters.
@@ -113,18 +116,19 @@ class LanguageFilter:
 def learn(labelled: DataFrame, size: int = 4, sample_docs: int = 3000, min_share: float = 0.01) -> LanguageFilter:
     """Fit a filter to ``labelled`` rows (text, lang).
 
-    About ``sample_docs`` documents of each language, chosen by a hash of their
-    text, are read for it.  A language contains the n-grams that occur in at
+    About ``sample_docs`` different texts of each language, chosen by their hash,
+    are read for it.  A language contains the n-grams that occur in at
     least ``min_share`` of its documents, which leaves out stray foreign lines
     and bounds the filter by the length of the sampled texts, not by their number.
     """
     labelled = labelled.where("text is not null and lang is not null")
-    docs = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    different = labelled.select("lang", F.xxhash64("text").alias("text")).distinct()
+    docs = {r["lang"]: r["count"] for r in different.groupBy("lang").count().collect()}
     if not docs:
         return LanguageFilter.build({}, size)
     rates = F.create_map(*(F.lit(x) for lang, n in docs.items() for x in (lang, min(1.0, sample_docs / n))))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    sample = labelled.where(draw < rates[F.col("lang")]).select("lang", "text")
+    sample = labelled.where(draw < rates[F.col("lang")]).select("lang", "text").distinct()
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -147,20 +151,21 @@ def predicted(text: Column, model: LanguageFilter, spark) -> Column:
     """Struct (lang, score) predicted for ``text`` alone."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang string, score double")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+    # Texts are taken from the Arrow batch one by one, which takes half the memory of a pandas column.
+    @F.arrow_udf("lang string, score double")
+    def of(texts: pa.Array) -> pa.Array:
+        found = [shared.value.predict(text.as_py()) for text in texts]
+        return pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())], ["lang", "score"])
 
     return of(text)
 
 
-def least_scores(labelled: DataFrame, model: LanguageFilter) -> dict[str, float]:
-    """The score below which a text is in none of the model's languages, for each language predicted.
+def least_scores(scored: DataFrame) -> dict[str, float]:
+    """The score below which a text is in none of the learned languages, for each language predicted.
 
-    That is half of what 95% of the ``labelled`` rows (text, lang) of the language
-    reach, so neither unusual texts nor a few wrong labels decide it.
+    ``scored`` has lang and found, the :func:`predicted` struct.  The threshold is half
+    of what 95% of the language's labelled rows reach, so neither unusual texts nor a
+    few wrong labels decide it.
     """
-    scored = labelled.where("text is not null and lang is not null").select(
-        "lang", predicted(F.col("text"), model, labelled.sparkSession).alias("p"))
-    reached = scored.where("lang = p.lang").groupBy("lang").agg(F.percentile_approx("p.score", 0.05).alias("score"))
+    reached = scored.where("lang = found.lang").groupBy("lang").agg(F.percentile_approx("found.score", 0.05).alias("score"))
     return {r["lang"]: r["score"] / 2 for r in reached.collect()}

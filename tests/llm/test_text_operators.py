@@ -236,6 +236,13 @@ def test_language_of_held_out_texts(spark):
     assert empty.predict("abc")[0] == "und"
 
 
+def test_any_number_of_languages():
+    # Made-up languages: each has letters of its own.
+    contents = {f"l{k:03}": np.concatenate(list(language.grams(chr(0x4E00 + 3 * k) * 9 + chr(0x4E01 + 3 * k) * 9, 4))) for k in range(200)}
+    model = language.LanguageFilter.build(contents, 4)
+    assert all(model.predict(chr(0x4E00 + 3 * k) * 5)[0] == f"l{k:03}" for k in range(200))
+
+
 def test_documents_in_unknown_languages_go(spark):
     # Made-up texts: two languages to learn, and documents in neither of them.
     rng = np.random.default_rng(8)
