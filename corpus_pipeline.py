@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.llm import language, mixing, packing, simhash, templates
+from postmart.llm.shared import saved
 from postmart.session import new_output_root
 
 
@@ -19,10 +20,11 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     model = language.learn(docs.select("text", "lang"))
     if not model.languages:
         return docs
-    least = {language.UNDETERMINED: float("inf"), **language.least_scores(docs.select("text", "lang"), model)}
     found = language.predicted(F.col("text"), model, spark)
-    needed = F.create_map(*(F.lit(x) for pair in least.items() for x in pair))[found["lang"]]
-    return docs.where(found["score"] >= F.coalesce(needed, F.lit(0.0)))
+    scored = saved(docs.select(F.struct(*docs.columns).alias("doc"), "lang", found.alias("found")), "document-languages")
+    least = {language.UNDETERMINED: float("inf"), **language.least_scores(scored)}
+    needed = F.create_map(*(F.lit(x) for pair in least.items() for x in pair))[F.col("found.lang")]
+    return scored.where(F.col("found.score") >= F.coalesce(needed, F.lit(0.0))).select("doc.*")
 
 
 def without_template_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
