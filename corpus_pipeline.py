@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.llm import language, mixing, packing, simhash, templates
-from postmart.llm.shared import saved
 from postmart.session import new_output_root
 
 
@@ -21,7 +20,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     if not model.languages:
         return docs
     found = language.predicted(F.col("text"), model, spark)
-    scored = saved(docs.select(F.struct(*docs.columns).alias("doc"), "lang", found.alias("found")), "document-languages")
+    scored = docs.select(F.struct(*docs.columns).alias("doc"), "lang", found.alias("found"))
     least = {language.UNDETERMINED: float("inf"), **language.least_scores(scored)}
     needed = F.create_map(*(F.lit(x) for pair in least.items() for x in pair))[F.col("found.lang")]
     return scored.where(F.col("found.score") >= F.coalesce(needed, F.lit(0.0))).select("doc.*")
