@@ -17,7 +17,7 @@ from postmart.functions.dates import duckdb_utc_date, register_to_datetime, utc_
 from postmart.operators import (activity, dimensions, erasure, filters, graphs, maintenance, models, reports,
                                 similarity, sketches, text_stats, versions)
 from postmart.operators.merge import change_counts, upsert
-from postmart.plans import backfill, by_day, catchup, daily, replay
+from postmart.plans import backfill, by_day, catchup, daily, replay, report_history
 from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
                               POST_FACT_SCHEMA, RAW_COLUMNS, empty_frame)
 from postmart.session import new_output_root
@@ -350,6 +350,12 @@ def gold_reports_publish(spark: SparkSession, root: str) -> DataFrame:
     return daily.publish_reports(spark, _curated_paths(root), out, dbs)
 
 
+def report_changes_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """What each search run changed in the daily report, while all three reports are brought up to date."""
+    out = new_output_root(spark, "report_changes_by_run")
+    return report_history.update_reports(spark, fetched_posts(spark, root), daily.read_curated(spark, _curated_paths(root)), out)
+
+
 def first_run_setup(spark: SparkSession, root: str) -> DataFrame:
     """Stored tables made ready before the first load: one row per table and column, with the table's rows."""
     out, dbs = new_output_root(spark, "first_run_setup"), daily.Databases()
