@@ -157,7 +157,8 @@ def predicted(text: Column, model: LanguageFilter, spark) -> Column:
         found = [shared.value.predict(text.as_py()) for text in texts]
         return pa.StructArray.from_arrays([pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())], ["lang", "score"])
 
-    return of(text)
+    # Spark computes such a function once a row, however often the struct's fields are used.
+    return of.asNondeterministic()(text)
 
 
 def least_scores(scored: DataFrame) -> dict[str, float]:
