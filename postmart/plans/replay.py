@@ -1,9 +1,9 @@
 """Replaying the search history into the curated post table, with a run log for resuming.
 
-Each run's curated rows are written once to a folder of their own, and the run
-is then added to the run log.  A job stopped at any point leaves at most one
-folder that no log entry names; started again, it continues after the last
-logged run.  At the end all logged runs are folded into the start table in one
+The curated rows of many runs are written by one job to a folder of their own, and
+the runs are then added to the run log together.  A job stopped at any point leaves
+at most one folder that no log entry names; started again, it continues after the
+last logged run.  At the end all logged runs are folded into the start table in one
 pass with the upsert rules, so the post table is written once.
 """
 
@@ -23,6 +23,8 @@ from postmart.sources.tables import read_or_empty, write_new
 
 RUN_LOG = "_runs"
 LOG_SCHEMA = "fetched_at timestamp, path string"
+#: Runs that are written together: what a stopped job has to do again at most.
+RUNS_PER_JOB = 64
 ROW_SCHEMA = T.StructType([*POST_FACT_SCHEMA.fields, T.StructField("fetched_at", T.TimestampType())])
 
 
@@ -47,11 +49,13 @@ def replay_runs(spark: SparkSession, fetched: DataFrame, start: DataFrame, state
     # One value per search run: the lists of runs are small and ordered on the driver.
     log = {r["fetched_at"]: r["path"] for r in completed_runs(spark, state_root).collect()}
     runs = [r[0] for r in fetched.select("fetched_at").distinct().orderBy("fetched_at").collect() if r[0] not in log]
-    for run in runs[:max_runs]:
-        rows = run_batches(fetched.where(F.col("fetched_at") == F.lit(run)), tag)
-        log[run] = write_new(rows, f"{state_root}/runs/{uuid.uuid4().hex}")
-        spark.createDataFrame([(run, log[run])], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_root}/{RUN_LOG}")
+    runs = runs[:max_runs]
+    for group in (runs[k:k + RUNS_PER_JOB] for k in range(0, len(runs), RUNS_PER_JOB)):
+        rows = run_batches(fetched.where(F.col("fetched_at").isin(group)), tag)
+        log |= dict.fromkeys(group, write_new(rows, f"{state_root}/runs/{uuid.uuid4().hex}"))
+        logged = spark.createDataFrame([(run, log[run]) for run in group], LOG_SCHEMA)
+        logged.coalesce(1).write.mode("append").parquet(f"{state_root}/{RUN_LOG}")
     state = start.select(*POST_FACT_COLUMNS)
     if log:
-        state = fold_runs(state, spark.read.schema(ROW_SCHEMA).parquet(*log.values()), "id", "fetched_at")
+        state = fold_runs(state, spark.read.schema(ROW_SCHEMA).parquet(*set(log.values())), "id", "fetched_at")
     return spark.read.schema(POST_FACT_SCHEMA).parquet(write_new(state, f"{state_root}/state/{uuid.uuid4().hex}"))
