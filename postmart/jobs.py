@@ -423,6 +423,14 @@ def table_compaction(spark: SparkSession, root: str, n_files: int = 8) -> DataFr
     return spark.read.parquet(path)
 
 
+def post_table_clustering(spark: SparkSession, root: str, n_files: int = 16) -> DataFrame:
+    """How many files a lookup of each day and author reads, after the post table is laid out by both in ``n_files`` files."""
+    columns = ("id_periodo", "screen_name")
+    laid_out = maintenance.with_cells(post_facts(spark, root), columns, n_files).repartition("cell").sortWithinPartitions("cell", *columns)
+    path = write_new(laid_out, f"{new_output_root(spark, 'post_table_clustering')}/post_facts", partition_by=["cell"])
+    return maintenance.files_to_read(spark.read.schema(POST_FACT_SCHEMA).parquet(path), columns)
+
+
 def superseded_files_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Rows per version of the star schema after two publishes, from an inventory of all its data files.
 

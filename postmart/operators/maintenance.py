@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,40 @@ def compacted(df: DataFrame, n_files: int, sort_by: list[str] | None = None) ->
     return out.sortWithinPartitions(*sort_by) if sort_by else out
 
 
+def with_cells(df: DataFrame, columns: tuple[str, str], n_files: int, sample_rows: int = 20_000) -> DataFrame:
+    """Add ``cell``: the place of each row in a grid of at most ``n_files`` cells over the ranges of two text columns.
+
+    One file for each cell lets a lookup by either column skip most files.  The
+    ranges hold about equally many rows; their borders come from about
+    ``sample_rows`` rows, chosen by a hash.  NULLs are in the first range.
+    """
+    rate = min(1.0, sample_rows / max(1, df.count()))
+    sample = df.where(F.pmod(F.xxhash64(*df.columns), F.lit(1 << 20)) < rate * (1 << 20)).select(*columns).collect()
+    rows, cell = math.isqrt(n_files), F.lit(0)
+    for k, parts in enumerate((rows, n_files // rows)):
+        values = sorted((r[k] for r in sample if r[k] is not None), key=str.encode)
+        borders = sorted({values[len(values) * i // parts] for i in range(1, parts)}) if values else []
+        past = sum(((F.col(columns[k]) >= border).cast("int") for border in borders), F.lit(0))
+        cell = cell * parts + F.coalesce(past, F.lit(0))
+    return df.withColumn("cell", cell)
+
+
+def files_to_read(table: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """How many files of a stored ``table`` a lookup of each value opens: column_name, value, rows, files, files_total.
+
+    A file has to be read if the value lies between the least and the greatest of its column there.
+    """
+    ends = [end(name).alias(f"{end.__name__}_{name}") for name in columns for end in (F.min, F.max)]
+    ranges = table.groupBy(F.col("_metadata.file_path").alias("file")).agg(*ends)
+    found = []
+    for name in columns:
+        values = table.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("rows"))
+        # One row per file of the table.
+        held = values.join(F.broadcast(ranges), F.col("value").between(F.col(f"min_{name}"), F.col(f"max_{name}")))
+        found.append(held.groupBy(F.lit(name).alias("column_name"), "value").agg(F.first("rows").alias("rows"), F.count("*").alias("files")))
+    return reduce(DataFrame.union, found).withColumn("files_total", ranges.select(F.count("*")).scalar())
+
+
 def expired_files(files: DataFrame, as_of: dt.datetime, hours: int = RETENTION_HOURS) -> DataFrame:
     """Files that stopped being live strictly more than ``hours`` before ``as_of``.
 
