@@ -17,7 +17,7 @@ from postmart.functions.dates import duckdb_utc_date, register_to_datetime, utc_
 from postmart.operators import (activity, dimensions, erasure, filters, graphs, maintenance, models, reports,
                                 similarity, sketches, text_stats, versions)
 from postmart.operators.merge import change_counts, upsert
-from postmart.plans import backfill, by_day, catchup, daily, replay, report_history
+from postmart.plans import backfill, by_day, catchup, daily, replay, report_history, upkeep
 from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
                               POST_FACT_SCHEMA, RAW_COLUMNS, empty_frame)
 from postmart.session import new_output_root
@@ -377,6 +377,17 @@ def daily_batch_run(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def daily_maintenance_run(spark: SparkSession, root: str) -> DataFrame:
+    """One daily cycle with compaction: rows of each stored table, and its files past retention."""
+    out = new_output_root(spark, "daily_maintenance_run")
+    folders, files = upkeep.run_with_upkeep(spark, fetched_posts(spark, root), _curated_paths(root), read_table(spark, root, "data_files"), out)
+    counts = [(upkeep.INVENTORY_NAMES[name], spark.read.parquet(path).count()) for name, path in folders.items()]
+    expired = maintenance.expired_files(files, DEFAULT_AS_OF).groupBy("table_name").agg(
+        F.count("*").alias("expired_files"), F.sum("size_bytes").alias("expired_bytes"))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint").join(expired, "table_name", "left").fillna(
+        0, ["expired_files", "expired_bytes"])
+
+
 def landing_catchup_run(spark: SparkSession, root: str) -> DataFrame:
     """The post table after folding all landed raw files into the curated tables, day by day."""
     out = new_output_root(spark, "landing_catchup_run")
