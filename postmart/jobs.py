@@ -17,7 +17,7 @@ from postmart.functions.dates import duckdb_utc_date, register_to_datetime, utc_
 from postmart.operators import (activity, dimensions, erasure, filters, graphs, maintenance, models, reports,
                                 similarity, sketches, text_stats, versions)
 from postmart.operators.merge import change_counts, upsert
-from postmart.plans import backfill, by_day, catchup, daily, replay, report_history, upkeep
+from postmart.plans import backfill, by_day, catchup, daily, reconciled, replay, report_history, upkeep
 from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
                               POST_FACT_SCHEMA, RAW_COLUMNS, empty_frame)
 from postmart.session import new_output_root
@@ -388,6 +388,11 @@ def daily_maintenance_run(spark: SparkSession, root: str) -> DataFrame:
         0, ["expired_files", "expired_bytes"])
 
 
+def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What became of each day's landed lines in a load that only takes effect if all of them are accounted for."""
+    return reconciled.load_landed(spark, read_table(spark, root, "landing_lines"), new_output_root(spark, "load_reconciliation"))
+
+
 def landing_catchup_run(spark: SparkSession, root: str) -> DataFrame:
     """The post table after folding all landed raw files into the curated tables, day by day."""
     out = new_output_root(spark, "landing_catchup_run")
