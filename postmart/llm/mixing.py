@@ -118,8 +118,11 @@ def mix(docs: DataFrame, share: float = 1.5, weights: tuple[int, ...] = WEIGHTS,
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as :func:`mix` says.
 
-    Rows that repeat a doc_id each occur as often as the least copied of them.
+    Rows are told apart by doc_id, source and text, so those without a doc_id
+    take part too.  Rows that repeat all three each occur as often as the least
+    copied of them.
     """
-    copies = mix(docs, **options).groupBy("doc_id").agg(F.min("copies").alias("copies")).where("copies > 0")
-    repeats = copies.select("doc_id", F.explode(F.expr("sequence(1L, copies)")))
-    return docs.join(repeats, docs["doc_id"] == repeats["doc_id"]).select(*(docs[name] for name in docs.columns))
+    key = F.xxhash64(docs["doc_id"], docs["source"], docs["source"].isNull(), docs["text"])
+    copies = mix(docs.withColumn("doc_id", key), **options).groupBy("doc_id").agg(F.min("copies").alias("copies")).where("copies > 0")
+    repeats = copies.select(F.col("doc_id").alias("_row_key"), F.explode(F.expr("sequence(1L, copies)")))
+    return docs.join(repeats, key == repeats["_row_key"]).select(*(docs[name] for name in docs.columns))

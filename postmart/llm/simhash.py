@@ -108,6 +108,27 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the smallest doc_id."""
-    kept = near_duplicates(docs, words, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep exactly one row of each near-duplicate group: that with the smallest doc_id.
+
+    Rows without a doc_id are documents like any other, but stay only if their
+    whole group has none.  Rows with the same doc_id and different texts are
+    different documents; of rows that repeat both, any one may stay.
+    """
+    text_key = F.xxhash64("text")
+    prints = saved(docs.select("doc_id", text_key.alias("text_key"), fingerprint(F.col("text"), words).alias("fingerprint")),
+                   "fingerprints")
+    links = linked_groups(near_links(prints.select("fingerprint").distinct(), max_bits)).withColumnRenamed("node", "fingerprint")
+    rows = prints.groupBy("fingerprint", "doc_id", "text_key").agg(F.count("*").alias("n"))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "n")
+    firsts = saved(rows.join(links, "fingerprint", "left").groupBy(F.coalesce("root", "fingerprint").alias("group"))
+                   .agg(F.min(order).alias("first")).select("first.*"), "first-documents")
+
+    def matching(chosen: DataFrame) -> DataFrame:
+        same = docs["doc_id"].eqNullSafe(chosen["doc_id"]) & (F.xxhash64(docs["text"]) == chosen["text_key"])
+        return docs.join(chosen, same, "left_semi")
+
+    single, repeated = matching(firsts.where("n = 1")), firsts.where("n > 1")
+    if repeated.isEmpty():
+        return single
+    key = max(docs.columns, key=len) + "_"  # longer than all other names, so a new one
+    return single.union(matching(repeated).withColumn(key, text_key).dropDuplicates(["doc_id", key]).drop(key))

@@ -48,6 +48,7 @@ class UrlRules:
         keys = sorted(by_key, key=_digest)
         texts = [k.encode() for k in keys]
         self.path_sizes = sorted({len(k.split(SEPARATOR, 1)[1]) for k in keys})
+        self.most_labels = max((k.split(SEPARATOR, 1)[0].count(".") + 1 for k in keys), default=1)
         self.verdicts = sorted(set(by_key.values()))
         arrays = {
             "digests": np.array([_digest(k) for k in keys], np.uint64),
@@ -66,7 +67,7 @@ class UrlRules:
         digests, ends, strings, verdicts = _mapped(self.name)
         rows, keys = [], []
         for row, (host, path) in enumerate(zip(hosts, paths)):
-            parts = host.split(".")
+            parts = host.rsplit(".", self.most_labels)[-self.most_labels:]  # no rule is for a longer name
             names = [".".join(parts[k:]) for k in range(len(parts))]
             found = [(name, path[:size]) for name in names for size in self.path_sizes if size <= len(path)]
             found.sort(key=lambda r: (len(r[0]) + len(r[1]), len(r[0])))

@@ -89,6 +89,13 @@ def test_mix_meets_the_targets(spark):
     assert mixing.mix(df.limit(0)).count() == 0
 
 
+def test_documents_without_ids_take_part_in_the_mix(spark):
+    rows = [(None, source, f"{k} " + "word " * 9) for k in range(40) for source in ("a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    got = mixing.mixed(docs, share=2.0, weights=(1,)).groupBy("source", "text").count().collect()
+    assert len(got) == 80 and all(r["count"] == 2 for r in got)
+
+
 def test_priors_tilt_the_rates(spark):
     rows = [(k, "ab"[k % 2], "w " * 50, 0.5 if k % 4 < 2 else 1.5) for k in range(400)]
     got = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, text string, prior double"), 1.0, (1,)).toPandas()

@@ -1,6 +1,7 @@
 """Text operators against plain Python versions, on small made-up rows."""
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -129,6 +130,15 @@ def test_near_duplicates_keep_one_document(spark):
     assert simhash.near_duplicates(df.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    a, b, c, d = (story(seed, 60) for seed in (21, 22, 23, 24))
+    rows = [(None, a), (None, a), (5, b), (5, b), (5, c), (None, c), (7, d), (3, d), (None, None), (9, "")]
+    df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, fingerprint string")
+    kept = simhash.without_near_duplicates(df)
+    assert kept.columns == df.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(None, a), (5, b), (5, c), (3, d), (9, "")], key=str)
+
+
 def test_template_lines_go_and_one_copy_stays(spark):
     notice = "Printed on {} by the office of {} for all readers of this page"
     own = [story(100 + k, 40) for k in range(6)]
@@ -221,6 +231,20 @@ def test_url_rules(spark):
     assert urls.judged(df, urls.UrlRules(spark, [])).where("rule is null and verdict = 'allow'").count() == len(made)
 
 
+def test_very_long_hosts(spark):
+    hosts = spark.createDataFrame([("http://" + "a." * 200_000 + "example.com/en/",), ("http://" + "." * 200_000 + "/",)], "url string")
+    start = time.monotonic()
+    judged = urls.judged(hosts, urls.UrlRules(spark, [("example.com", "/en/", "block"), ("com", "/", "allow")])).collect()
+    assert [r.rule for r in judged] == ["example.com/en/", None] and time.monotonic() - start < 20
+
+
+def test_very_long_digit_runs():
+    start = time.monotonic()
+    assert pii.base_spans("7" * 1_000_000 + " 10.0.0.1 " + "1." * 300_000)["ip"][0] == (1_000_001, 1_000_009)
+    assert pii.candidates("7" * 1_000_000) == []
+    assert time.monotonic() - start < 20
+
+
 def test_language_of_held_out_texts(spark):
     # Made-up languages: words over different syllables.
     syllables = {"aa": "ba be bi bo bu".split(), "bb": "ka ke ki ko ba".split(), "cc": "жа же жи жо".split()}
