@@ -119,47 +119,40 @@ def reply_components(fetched: DataFrame) -> DataFrame:
                                               F.col("label").alias("component"), "size")
 
 
-def author_rank(fetched: DataFrame, damping: float = 0.85, tol: float = 1e-8,
-                max_rounds: int = 400, check_every: int = 4) -> DataFrame:
+def author_rank(fetched: DataFrame, damping: float = 0.85, tol: float = 5e-7, max_rounds: int = 400, rounds_per_step: int = 8) -> DataFrame:
     """Damped random-walk ranks of handles over the weighted reply graph.
 
     r(b) = (1-d)/N + d * (sum over a->b of r(a) w(a,b) / W(a) + D/N), where D is
-    the rank held by handles without outgoing replies.  Iterates until the
-    largest relative change between checks is below ``tol``, and fails if that
-    takes more than ``max_rounds``.
+    the rank held by handles without outgoing replies.  The terms with N are the
+    same for all handles, so the ranks are proportional to x(b) = 1 + d * (sum over
+    a->b of x(a) w(a,b) / W(a)), and only x is iterated.  Handles that nobody
+    replies to keep x = 1 and take no part in the rounds.  Each step runs several
+    rounds in one job; the last one changes no x by more than a share of ``tol``,
+    which leaves a smaller error still.  Fails if that takes more than ``max_rounds``.
     """
-    links = reply_links(fetched)
-    w = links.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w_edge"))
-    out_w = w.groupBy("src").agg(F.sum("w_edge").alias("w_out"))
-    # Edges are cached hash-partitioned by source handle; each round the rank
-    # table is partitioned the same way, so the join never re-shuffles edges.
     parts = int(fetched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = (w.join(out_w, "src").select("src", "dst", (F.col("w_edge") / F.col("w_out")).alias("p"))
-             .repartition(parts, "src").cache())
-    nodes = links.select(F.col("src").alias("v")).unionByName(links.select(F.col("dst").alias("v"))).distinct()
-    has_out = out_w.select(F.col("src").alias("v"), F.lit(True).alias("_out"))
-    nodes = nodes.join(has_out, "v", "left").select("v", F.col("_out").isNotNull().alias("has_out")).cache()
-    n = nodes.count()
-    if n == 0:
-        return nodes.select(F.col("v").alias("screen_name"), F.lit(1.0).alias("rank"))
-    ranks = nodes.select("v", "has_out", F.lit(1.0 / n).alias("r"))
-    prev = ranks
-    for round_no in range(max_rounds):
-        dangling = ranks.where(~F.col("has_out")).select(F.coalesce(F.sum("r"), F.lit(0.0))).scalar()
-        contrib = (edges.join(ranks.select(F.col("v").alias("src"), "r").repartition(parts, "src"), "src")
-                   .groupBy(F.col("dst").alias("v")).agg(F.sum(F.col("r") * F.col("p")).alias("c")))
-        nxt = (ranks.select("v", "has_out").join(contrib, "v", "left")
-               .select("v", "has_out",
-                       (F.lit((1 - damping) / n) +
-                        F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / n)).alias("r")))
-        nxt = _round_state(nxt)
-        ranks = nxt
-        if round_no % check_every == check_every - 1:
-            delta = (ranks.join(prev.select("v", F.col("r").alias("r0")), "v")
-                     .select(F.max(F.abs(F.col("r") - F.col("r0")) / F.col("r"))).first()[0])
-            prev = ranks
-            if delta is not None and delta < tol:
-                break
+    weights = _round_state(reply_links(fetched).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")))
+    totals = weights.groupBy("src").agg(F.sum("w").alias("total"))
+    shares = _round_state(weights.join(totals, "src").select("src", "dst", (damping * F.col("w") / F.col("total")).alias("share")))
+    reached = shares.select("dst").distinct()
+    inner = reached.select(F.col("dst").alias("src"))
+    # Both are cached as the rounds need them, so that a round shuffles nothing but sums.
+    edges = shares.join(inner, "src", "left_semi").repartition(parts, "src").cache()
+    fixed = _round_state(shares.join(inner, "src", "left_anti").select("dst", "share").union(reached.select("dst", F.lit(1.0)))
+                         .groupBy("dst").agg(F.sum("share").alias("x")))
+    state = fixed
+    for _ in range(0, max_rounds, rounds_per_step):
+        before = state
+        for _ in range(rounds_per_step):
+            given = edges.join(state.withColumnRenamed("dst", "src"), "src").select("dst", (F.col("share") * F.col("x")).alias("x"))
+            state = given.union(fixed).groupBy("dst").agg(F.sum("x").alias("x"))
+        state = _round_state(state)
+        change = state.join(before.withColumnRenamed("x", "x0"), "dst").agg(F.max((F.col("x") - F.col("x0")) / F.col("x"))).first()[0]
+        if change is None or change < tol:
+            break
     else:
         raise RuntimeError(f"ranks still changed by more than {tol} after {max_rounds} rounds")
-    return ranks.select(F.col("v").alias("screen_name"), F.col("r").alias("rank"))
+    edges.unpersist()
+    others = shares.select("src").distinct().join(inner, "src", "left_anti").select("src", F.lit(1.0))
+    everyone = _round_state(state.union(others))
+    return everyone.select(F.col("dst").alias("screen_name"), (F.col("x") / everyone.select(F.sum("x")).scalar()).alias("rank"))
