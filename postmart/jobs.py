@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from postmart.functions.dates import duckdb_utc_date, register_to_datetime, utc_date
 from postmart.operators import (activity, dimensions, erasure, filters, graphs, maintenance, models, reports,
-                                similarity, sketches, text_stats, versions)
+                                similarity, sketches, spread, text_stats, versions)
 from postmart.operators.merge import change_counts, upsert
 from postmart.plans import backfill, by_day, catchup, daily, reconciled, replay, report_history, upkeep
 from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
@@ -260,6 +260,11 @@ def repost_origins(spark: SparkSession, root: str) -> DataFrame:
     return text_stats.repost_origins(fetched_posts(spark, root))
 
 
+def repost_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Reposts, reposting authors and last repost of each post that others repeated."""
+    return spread.repost_spread(fetched_posts(spark, root))
+
+
 def copy_text_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Identical (normalised) texts posted by several handles."""
     return text_stats.copy_text_clusters(fetched_posts(spark, root))
