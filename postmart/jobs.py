@@ -17,7 +17,7 @@ from postmart.functions.dates import duckdb_utc_date, register_to_datetime, utc_
 from postmart.operators import (activity, dimensions, erasure, filters, graphs, maintenance, models, reports,
                                 similarity, sketches, spread, text_stats, versions)
 from postmart.operators.merge import change_counts, upsert
-from postmart.plans import backfill, by_day, catchup, daily, reconciled, replay, report_history, upkeep
+from postmart.plans import backfill, by_day, catchup, daily, reconciled, replay, report_history, upkeep, withdrawal
 from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
                               POST_FACT_SCHEMA, RAW_COLUMNS, empty_frame)
 from postmart.session import new_output_root
@@ -27,6 +27,8 @@ from postmart.sources.tables import file_inventory, read_table, register_views,
 CURATED = list(CURATED_TABLES)
 # Handles whose data the erasure job removes when the caller names none.
 DEFAULT_ERASED = ("cronica_sanitaria_bot",)
+# UTC date whose search runs are taken back when the caller gives none.
+DEFAULT_WITHDRAWN = dt.date(2026, 3, 20)
 # Instant the expired-file report measures from when the caller gives none.
 DEFAULT_AS_OF = dt.datetime(2026, 4, 8, tzinfo=dt.timezone.utc)
 
@@ -430,6 +432,16 @@ def run_history_replay(spark: SparkSession, root: str, state_root: str | None =
     return replay.replay_runs(spark, fetched_posts(spark, root), post_facts(spark, root), out)
 
 
+def search_run_withdrawal(spark: SparkSession, root: str, run_date: dt.date = DEFAULT_WITHDRAWN,
+                          state_root: str | None = None) -> DataFrame:
+    """Post rows taken out or put back as the runs of ``run_date`` are withdrawn from all tables and reports.
+
+    ``state_root`` as in run_history_replay.
+    """
+    out = state_root or new_output_root(spark, "search_run_withdrawal")
+    return withdrawal.withdraw_runs(spark, fetched_posts(spark, root), daily.read_curated(spark, _curated_paths(root)), run_date, out)
+
+
 def curated_rebuild(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     """The post table rebuilt from nothing by replaying every run; ``state_root`` as in run_history_replay."""
     out = state_root or new_output_root(spark, "curated_rebuild")
