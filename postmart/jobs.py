@@ -21,6 +21,7 @@ from postmart.plans import backfill, by_day, catchup, daily, reconciled, replay,
 from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
                               POST_FACT_SCHEMA, RAW_COLUMNS, empty_frame)
 from postmart.session import new_output_root
+from postmart.sources import run_store
 from postmart.sources.landing import key_types, write_typed_landing
 from postmart.sources.tables import file_inventory, read_table, register_views, table_versions, write_new
 
@@ -291,6 +292,13 @@ def bronze_refresh(spark: SparkSession, root: str) -> DataFrame:
     return daily.refresh_bronze(spark, fetched_posts(spark, root), out, daily.Databases())
 
 
+def bronze_refresh_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze table as in bronze_refresh, from a fetch history stored by run: only the latest run's files are read."""
+    out = new_output_root(spark, "bronze_refresh_by_run")
+    run_store.add_runs(fetched_posts(spark, root), f"{out}/history")
+    return daily.refresh_bronze(spark, run_store.newest_run(spark, f"{out}/history"), out, daily.Databases())
+
+
 def bronze_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Bronze rows of every run, partitioned by run."""
     out = new_output_root(spark, "bronze_backfill")
