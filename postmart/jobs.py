@@ -17,13 +17,14 @@ from postmart.functions.dates import duckdb_utc_date, register_to_datetime, utc_
 from postmart.operators import (activity, dimensions, erasure, filters, graphs, maintenance, models, reports,
                                 similarity, sketches, spread, text_stats, versions)
 from postmart.operators.merge import change_counts, upsert
-from postmart.plans import backfill, by_day, catchup, daily, reconciled, replay, report_history, upkeep, withdrawal
+from postmart.plans import (backfill, by_day, by_id, catchup, daily, reconciled, replay, report_history, upkeep,
+                            withdrawal)
 from postmart.schemas import (AUTHOR_SCHEMA, CALENDAR_SCHEMA, CLIENT_SCHEMA, CURATED_TABLES,
                               POST_FACT_SCHEMA, RAW_COLUMNS, empty_frame)
 from postmart.session import new_output_root
 from postmart.sources import run_store
 from postmart.sources.landing import key_types, write_typed_landing
-from postmart.sources.tables import file_inventory, read_table, register_views, table_versions, write_new
+from postmart.sources.tables import ensure_database, file_inventory, read_table, register_views, table_versions, write_new
 
 CURATED = list(CURATED_TABLES)
 # Handles whose data the erasure job removes when the caller names none.
@@ -345,6 +346,15 @@ def posts_upsert_by_day(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def posts_upsert_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The post table after the latest batch, kept in buckets by id so that only the batch is shuffled."""
+    out, dbs = new_output_root(spark, "posts_upsert_by_id"), daily.Databases()
+    ensure_database(spark, dbs.silver, f"{out}/{dbs.silver}.db")
+    bronze, _ = daily.bronze_batch(fetched_posts(spark, root))
+    by_id.store_by_id(post_facts(spark, root), dbs.silver, out)
+    return by_id.upsert_by_id(spark, dimensions.post_fact_rows(bronze), dbs.silver, out)
+
+
 def upsert_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows the latest batch would keep, update and insert in the post table."""
     bronze, _ = daily.bronze_batch(fetched_posts(spark, root))
