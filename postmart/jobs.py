@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.functions.dates import duckdb_utc_date, register_to_datetime, utc_date
-from postmart.operators import (activity, dimensions, erasure, filters, graphs, maintenance, models, reports,
+from postmart.operators import (activity, dimensions, erasure, filters, graphs, heavy, maintenance, models, reports,
                                 similarity, sketches, spread, text_stats, versions)
 from postmart.operators.merge import change_counts, upsert
 from postmart.plans import (backfill, by_day, by_id, catchup, daily, reconciled, replay, report_history, upkeep,
@@ -87,6 +87,12 @@ def posts_with_author(spark: SparkSession, root: str) -> DataFrame:
     return reports.posts_with_author(post_facts(spark, root), author_dim(spark, root))
 
 
+def posts_with_busy_authors(spark: SparkSession, root: str) -> DataFrame:
+    """As posts_with_author, for tables in which a few handles wrote a large part of all posts."""
+    authors = author_dim(spark, root).select("screen_name", "name")
+    return heavy.spread_join(post_facts(spark, root), authors, "screen_name").select(*POST_FACT_SCHEMA.names, "name")
+
+
 def calendar_by_day(spark: SparkSession, root: str) -> DataFrame:
     """The stored calendar ordered by day of month."""
     return reports.calendar_by_day(day_dim(spark, root))
