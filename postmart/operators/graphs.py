@@ -8,12 +8,14 @@ costs at most one round of recomputation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmart.operators.versions import latest_versions
-from postmart.session import reliable_checkpoint
+from postmart.session import new_output_root, reliable_checkpoint
 
+#: How many edges of a graph one task takes in each round.
+EDGES_PER_TASK = 100_000
 
 
 def _is_parent(c: F.Column) -> F.Column:
@@ -119,6 +121,19 @@ def reply_components(fetched: DataFrame) -> DataFrame:
                                               F.col("label").alias("component"), "size")
 
 
+def _rounds_session(spark: SparkSession, edges: int) -> SparkSession:
+    """A session for many short rounds over ``edges`` rows: tasks as the graph needs them, plans that are made once.
+
+    The graph is far smaller than the posts it comes from.  With the caller's number
+    of partitions, starting tasks would take longer than the rounds themselves.
+    """
+    rounds = spark.newSession()
+    for key, value in {"spark.sql.shuffle.partitions": edges // EDGES_PER_TASK + 1, "spark.sql.adaptive.enabled": False,
+                       "spark.sql.autoBroadcastJoinThreshold": -1}.items():
+        rounds.conf.set(key, value)
+    return rounds
+
+
 def author_rank(fetched: DataFrame, damping: float = 0.85, tol: float = 5e-7, max_rounds: int = 400, rounds_per_step: int = 8) -> DataFrame:
     """Damped random-walk ranks of handles over the weighted reply graph.
 
@@ -130,29 +145,35 @@ def author_rank(fetched: DataFrame, damping: float = 0.85, tol: float = 5e-7, ma
     rounds in one job; the last one changes no x by more than a share of ``tol``,
     which leaves a smaller error still.  Fails if that takes more than ``max_rounds``.
     """
-    parts = int(fetched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = fetched.sparkSession
     weights = _round_state(reply_links(fetched).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("w")))
     totals = weights.groupBy("src").agg(F.sum("w").alias("total"))
-    shares = _round_state(weights.join(totals, "src").select("src", "dst", (damping * F.col("w") / F.col("total")).alias("share")))
-    reached = shares.select("dst").distinct()
-    inner = reached.select(F.col("dst").alias("src"))
-    # Both are cached as the rounds need them, so that a round shuffles nothing but sums.
-    edges = shares.join(inner, "src", "left_semi").repartition(parts, "src").cache()
-    fixed = _round_state(shares.join(inner, "src", "left_anti").select("dst", "share").union(reached.select("dst", F.lit(1.0)))
-                         .groupBy("dst").agg(F.sum("share").alias("x")))
+    shares = weights.join(totals, "src").select("src", "dst", (damping * F.col("w") / F.col("total")).alias("share"))
+    # The rounds work on numbers; the checkpoint keeps each handle's number the same.
+    reached = _round_state(weights.select("dst").distinct().select("dst", F.monotonically_increasing_id().alias("b")))
+    numbered = shares.join(reached, "dst").join(reached.select(F.col("dst").alias("src"), F.col("b").alias("a")), "src", "left")
+    folder = new_output_root(spark, "author_rank")
+    numbered.select("a", "b", "share").write.parquet(f"{folder}/shares")
+
+    rounds = _rounds_session(spark, spark.read.parquet(f"{folder}/shares").count())
+    stored = rounds.read.parquet(f"{folder}/shares")
+    # Cached as the rounds need them, so that a round shuffles and sorts nothing but sums.
+    edges = stored.where("a is not null").repartition("a").sortWithinPartitions("a").cache()
+    fixed = _round_state(stored.groupBy("b").agg((1 + F.sum(F.when(F.col("a").isNull(), F.col("share")).otherwise(0.0))).alias("x")))
     state = fixed
     for _ in range(0, max_rounds, rounds_per_step):
         before = state
         for _ in range(rounds_per_step):
-            given = edges.join(state.withColumnRenamed("dst", "src"), "src").select("dst", (F.col("share") * F.col("x")).alias("x"))
-            state = given.union(fixed).groupBy("dst").agg(F.sum("x").alias("x"))
+            given = edges.join(state.withColumnRenamed("b", "a"), "a").select("b", (F.col("share") * F.col("x")).alias("x"))
+            state = given.union(fixed).groupBy("b").agg(F.sum("x").alias("x"))
         state = _round_state(state)
-        change = state.join(before.withColumnRenamed("x", "x0"), "dst").agg(F.max((F.col("x") - F.col("x0")) / F.col("x"))).first()[0]
+        change = state.join(before.withColumnRenamed("x", "x0"), "b").agg(F.max((F.col("x") - F.col("x0")) / F.col("x"))).first()[0]
         if change is None or change < tol:
             break
     else:
         raise RuntimeError(f"ranks still changed by more than {tol} after {max_rounds} rounds")
     edges.unpersist()
-    others = shares.select("src").distinct().join(inner, "src", "left_anti").select("src", F.lit(1.0))
-    everyone = _round_state(state.union(others))
+    state.write.parquet(f"{folder}/reached")
+    others = weights.select("src").distinct().join(reached.select(F.col("dst").alias("src")), "src", "left_anti").select("src", F.lit(1.0))
+    everyone = _round_state(reached.join(spark.read.schema("b long, x double").parquet(f"{folder}/reached"), "b").select("dst", "x").union(others))
     return everyone.select(F.col("dst").alias("screen_name"), (F.col("x") / everyone.select(F.sum("x")).scalar()).alias("rank"))
