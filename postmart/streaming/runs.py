@@ -26,6 +26,7 @@ from postmart.operators import dimensions, filters
 from postmart.operators.bronze import to_bronze
 from postmart.operators.merge import fold_runs
 from postmart.schemas import POST_FACT_COLUMNS, POST_FACT_SCHEMA, RAW_COLUMNS, RAW_POST_SCHEMA
+from postmart.session import reliable_checkpoint
 from postmart.sources.tables import read_or_empty
 
 FETCHED_SCHEMA = T.StructType(RAW_POST_SCHEMA.fields + [T.StructField("fetched_at", T.TimestampType())])
@@ -198,7 +199,8 @@ class PostTableUpsert:
         spark = batch.sparkSession
         state = _latest_state(spark, self.out_root, "state", batch_id, POST_FACT_SCHEMA, self.start)
         bronze, _ = to_bronze(filters.search_batch(batch, self.tag), keep=("fetched_at",))
-        rows = dimensions.post_fact_rows(bronze, keep=("fetched_at",))
+        # The fold reads the run's rows several times; they are filtered, typed and made distinct once.
+        rows = reliable_checkpoint(dimensions.post_fact_rows(bronze, keep=("fetched_at",)))
         nxt = fold_runs(state.select(*POST_FACT_COLUMNS), rows, "id", "fetched_at")
         _overwrite(nxt, _batch_path(self.out_root, "state", batch_id))
 
