op10_exact_top: stop reading once all vectors are met, and score them as floats

Symptom: The exact search for the highest inner products spent nearly all its time in Python: 1187 of 1347 CPU seconds per GB.
Evidence: For five queries looked at in a block of 64-dimensional vectors, all vectors were met after 2,048 entries of each list, yet the search read on to 4,096 until its bound was reached. Each step read the lists again from the start, ranked all scores so far, and multiplied integers, which numpy does slowly.
Fix: The search ends when every vector was met. A step reads only the new entries and counts the scores above the bound; the best are ranked once per query. Scores are computed in the smallest float type that holds them exactly, or in integers if none does.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 239 -> 180 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 10691 -> 3067 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 965 -> 279 s, peak JVM execution memory of a task 180 -> 180 MB; with hot keys, at 0.6 GB of input CPU 258 -> 164 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -3,7 +3,8 @@
 A block keeps its vectors sorted by each dimension.  For a query, all lists are
 read in parallel from the end that suits the query's sign; each vector met is
 scored in full.  Reading stops when even a vector with the values last read in
-every list could not reach the worst of the best scores so far.
+every list could not reach the worst of the best scores so far, or when all
+vectors were met.
 """
 
 from __future__ import annotations
@@ -18,33 +19,43 @@ from postmart.llm.vectors import best_of, search_blocks, usable
 FIRST_DEPTH = 16
 
 
+def _exact_floats(vectors: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Integer arrays as the smallest floats that hold all their inner products exactly, else unchanged.
+
+    Products of float arrays take a fraction of the time of those of integers.
+    """
+    largest = np.abs(vectors.astype(float)).max() * np.abs(queries.astype(float)).sum(1).max()
+    for kind, limit in ((np.float32, 2**24), (np.float64, 2**53)):
+        if largest < limit:
+            return vectors.astype(kind), queries.astype(kind)
+    return vectors, queries
+
+
 def threshold_search(top: int):
     """Search function for integer vectors that returns each query's exact ``top`` scores."""
 
     def search(ids, vectors, query_ids, queries):
-        rising = np.argsort(vectors, axis=0, kind="stable")
-        lists, found = np.stack([rising, rising[::-1]]), []
+        vectors, queries = _exact_floats(vectors, queries)
+        # One list of rows per dimension, by rising value.
+        lists, n, found = np.argsort(np.ascontiguousarray(vectors.T), axis=1, kind="stable"), len(ids), []
         for q, query in enumerate(queries):
-            used = np.flatnonzero(query)
-            end = (query[used] > 0).astype(int)
-            met, scores, depth = np.zeros(len(ids), bool), np.zeros(len(ids), np.int64), FIRST_DEPTH
+            up, down, others = np.flatnonzero(query > 0), np.flatnonzero(query < 0), ids != query_ids[q]
+            met, scores, read, depth = np.zeros(n, bool), np.zeros(n, vectors.dtype), 0, min(FIRST_DEPTH, n)
             while True:
-                depth = min(depth, len(ids))
-                read = lists[end, :depth, used]
                 before = met.copy()
-                met[read] = True
-                if depth == len(ids):
+                met[lists[up, n - depth:n - read]] = True
+                met[lists[down, read:depth]] = True
+                if depth == n:
                     met[:] = True
                 new = np.flatnonzero(met & ~before)
                 scores[new] = vectors[new] @ query
-                rows = np.flatnonzero(met & (ids != query_ids[q]))
-                best = rows[best_of(ids[rows], scores[rows], top)]
-                bound = (vectors[read[:, -1], used] * query[used]).sum()
+                bound = vectors[lists[up, n - depth], up] @ query[up] + vectors[lists[down, depth - 1], down] @ query[down]
                 # An equal score could still belong to a smaller id.
-                if depth == len(ids) or (len(best) == top and scores[best[-1]] > bound):
+                if met.all() or np.count_nonzero(met & others & (scores > bound)) >= top:
                     break
-                depth *= 2
-            found += [(q, ids[k], scores[k]) for k in best]
+                read, depth = depth, min(2 * depth, n)
+            rows = np.flatnonzero(met & others)
+            found += [(q, ids[k], scores[k]) for k in rows[best_of(ids[rows], scores[rows], top)]]
         row, vec_id, score = zip(*found) if found else ((), (), ())
         return np.array(row, int), np.array(vec_id, int), np.array(score, int)
 

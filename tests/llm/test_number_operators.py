@@ -149,6 +149,20 @@ def test_exact_products(spark, block_sizes):
     assert set(got["query_id"]) == {k for k in whole if k % 20 == 0}
 
 
+@pytest.mark.parametrize("largest", [9, 10**5, 10**8], ids=["small", "large", "beyond exact floats"])
+def test_threshold_search_picks_the_best_once(monkeypatch, largest):
+    picked, best_of = [], topk.best_of
+    monkeypatch.setattr(topk, "best_of", lambda *given: picked.append(1) or best_of(*given))
+    random = np.random.default_rng(4)
+    ids, stored = np.arange(300) // 2, random.integers(-largest, largest, (300, 8))  # each id occurs twice
+    asked_ids, asked = np.array([3, 4, 999]), np.vstack([stored[6], np.zeros(8, int), stored[9]])
+    found = list(zip(*topk.threshold_search(5)(ids, stored, asked_ids, asked)))
+    want = []
+    for q, query in enumerate(asked):
+        want += [(q, k, -s) for s, k in sorted((-int(v @ query), int(k)) for k, v in zip(ids, stored) if k != asked_ids[q])[:5]]
+    assert found == want and len(picked) == len(asked)
+
+
 def test_nearest_vectors(spark, monkeypatch, block_sizes):
     monkeypatch.setattr(neighbours, "ENOUGH", 150)
     df = spark.createDataFrame(vectors(), "vec_id long, vector array<double>")
