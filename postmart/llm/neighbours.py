op8_nearest_vectors: compute hash strings only as far as queries use them

Symptom: The search for nearest vectors spent most of its time in Python: 743 of 884 CPU seconds per GB.
Evidence: A profile of one block shows the random rotations behind the hash strings as the largest cost. All strings had six symbols, but in the two blocks looked at no query found enough candidates beyond the first one. The lengths of the candidates were also computed again for each query.
Fix: All trees grow by one symbol at a time, and stop when no query finds enough vectors at that length; longer strings could not change any result. Lengths are computed once per block.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 308 -> 253 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5540 -> 3976 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 504 -> 334 s, peak JVM execution memory of a task 180 -> 180 MB; with hot keys, at 0.6 GB of input CPU 268 -> 231 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -4,11 +4,14 @@ Each tree hashes vectors to strings of symbols: the nearest of the axes, with
 sign, after a random rotation.  A tree is the sorted array of its strings.  A
 query goes down every tree to its longest matching prefix, then up through all
 trees at the same time, one symbol at a step, until enough vectors share a
-prefix with it.  These are compared exactly.
+prefix with it.  These are compared exactly.  Strings are only as long as some
+query needs: further symbols are costly and would not change what is found.
 """
 
 from __future__ import annotations
 
+import copy
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +24,55 @@ SYMBOLS = 6
 ENOUGH = 2000
 
 
-def _strings(vectors: np.ndarray, rotations: np.ndarray) -> np.ndarray:
-    """Hash strings as integers in base twice the dimensions, one per vector."""
-    dims, strings = vectors.shape[1], np.zeros(len(vectors), np.uint64)
-    for rotation in rotations:
-        turned = vectors @ rotation
-        axis = np.abs(turned).argmax(1)
-        positive = turned[np.arange(len(turned)), axis] > 0
-        strings = strings * np.uint64(2 * dims) + (2 * axis + positive).astype(np.uint64)
-    return strings
+def _symbols(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """The next symbol of each vector's hash string, a number below twice the dimensions."""
+    turned = vectors @ rotation
+    axis = np.abs(turned).argmax(1)
+    positive = turned[np.arange(len(turned)), axis] > 0
+    return (2 * axis + positive).astype(np.uint64)
+
+
+def _sharing(trees: list[np.ndarray], level: list[tuple[np.ndarray, np.ndarray]], q: int) -> np.ndarray:
+    """Which vectors share query ``q``'s prefix of this level's length in any tree."""
+    near = np.zeros(len(trees[0]), bool)
+    for rows, (first, last) in zip(trees, level):
+        near[rows[first[q]:last[q]]] = True
+    return near
 
 
-def _cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return (vectors * query).sum(1) / (np.sqrt((vectors * vectors).sum(1)) * np.sqrt((query * query).sum()))
+def _forest(vectors: np.ndarray, queries: np.ndarray) -> tuple[list[np.ndarray], list[list[tuple[np.ndarray, np.ndarray]]]]:
+    """Each tree's rows in the order of their hash strings, and levels: where the rows with each query's prefix lie in each tree.
+
+    Levels go from the longest prefix at which some query finds ``ENOUGH`` vectors
+    to the empty one.  Strings are integers in base twice the dimensions.
+    """
+    dims = vectors.shape[1]
+    symbols = max(1, min(SYMBOLS, int(63 / np.log2(2 * dims))))
+    random, sources = np.random.default_rng(dims), []
+    for _ in range(TREES):
+        sources.append(copy.deepcopy(random))
+        random.standard_normal((symbols, dims, dims))  # the next tree's numbers come after all that this one may need
+    strings, asked = np.zeros((TREES, len(vectors)), np.uint64), np.zeros((TREES, len(queries)), np.uint64)
+    levels = [[(np.zeros(len(queries), int), np.full(len(queries), len(vectors)))] * TREES]
+    for _ in range(symbols):
+        trees, level = [], []
+        for k, source in enumerate(sources):
+            rotation = np.linalg.qr(source.standard_normal((dims, dims)))[0]
+            strings[k] = strings[k] * np.uint64(2 * dims) + _symbols(vectors, rotation)
+            asked[k] = asked[k] * np.uint64(2 * dims) + _symbols(queries, rotation)
+            trees.append(np.argsort(strings[k], kind="stable"))
+            ordered = strings[k][trees[k]]
+            level.append((np.searchsorted(ordered, asked[k]), np.searchsorted(ordered, asked[k], "right")))
+        # Vectors can share a prefix in several trees, so only queries with a high sum are looked at closely.
+        likely = np.flatnonzero(sum(last - first for first, last in level) >= ENOUGH)
+        if not any(_sharing(trees, level, q).sum() >= ENOUGH for q in likely):
+            break
+        levels.insert(0, level)
+    return trees, levels
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt((vectors * vectors).sum(1))
 
 
 def forest_search(top: int):
@@ -48,30 +87,16 @@ def forest_search(top: int):
         kept = np.sort(order[place <= top])
         ids, vectors, queries = ids[kept], vectors[kept].astype(float), queries.astype(float)
 
-        dims = vectors.shape[1]
-        symbols = max(1, min(SYMBOLS, int(63 / np.log2(2 * dims))))
-        random, trees = np.random.default_rng(dims), []
-        for _ in range(TREES):
-            rotations = np.linalg.qr(random.standard_normal((symbols, dims, dims)))[0]
-            strings, asked = _strings(vectors, rotations), _strings(queries, rotations)
-            rows = np.argsort(strings, kind="stable")
-            trees.append((rows, strings[rows], asked))
-        # For each prefix length, longest first: where the strings with the query's prefix lie in each tree.
-        ranges = []
-        for cut in range(symbols + 1):
-            unit = np.uint64((2 * dims) ** cut)
-            ranges.append([(np.searchsorted(strings // unit, asked // unit), np.searchsorted(strings // unit, asked // unit, "right"))
-                           for _, strings, asked in trees])
+        trees, levels = _forest(vectors, queries)
+        lengths, asked_lengths = _lengths(vectors), _lengths(queries)
         found = []
         for q, query in enumerate(queries):
-            near = np.zeros(len(ids), bool)
-            for level in ranges:
-                for (rows, _, _), (first, last) in zip(trees, level):
-                    near[rows[first[q]:last[q]]] = True
+            for level in levels:
+                near = _sharing(trees, level, q)
                 if near.sum() >= ENOUGH:
                     break
             near = np.flatnonzero(near & (ids != query_ids[q]))
-            scores = _cosines(vectors[near], query)
+            scores = (vectors[near] * query).sum(1) / (lengths[near] * asked_lengths[q])
             found += [(q, ids[near[k]], scores[k]) for k in best_of(ids[near], scores, top)]
         row, vec_id, score = zip(*found) if found else ((), (), ())
         return np.array(row, int), np.array(vec_id, int), np.array(score, float)

@@ -178,3 +178,32 @@ def test_nearest_vectors(spark, monkeypatch, block_sizes):
     assert hits >= 0.9 * total
     assert list(got[got["query_id"] == 620].sort_values("rank")["vec_id"]) == [7, 600, 601, 602, 603]
     assert neighbours.nearest(df.limit(0), df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("close, rotations", [(0, 2 * 6), (60, 6 * 6)], ids=["far apart", "close copies"])
+def test_hash_strings_are_as_long_as_needed(monkeypatch, close, rotations):
+    monkeypatch.setattr(neighbours, "TREES", 6)
+    monkeypatch.setattr(neighbours, "ENOUGH", 40)
+    made, qr = [], np.linalg.qr
+    monkeypatch.setattr(np.linalg, "qr", lambda a: made.append(a.size // 64) or qr(a))
+    random = np.random.default_rng(5)
+    stored = np.vstack([random.standard_normal((300, 8)), np.arange(1, 9) + 1e-6 * random.standard_normal((close, 8))])
+    ids, asked = np.arange(len(stored)), np.arange(0, len(stored), 7)
+    found = list(zip(*neighbours.forest_search(5)(ids, stored, asked, stored[asked])))
+    assert sum(made) == rotations
+
+    # The same search with strings of full length.
+    random, symbols = np.random.default_rng(8), []
+    for _ in range(6):
+        turned = stored @ qr(random.standard_normal((6, 8, 8)))[0]
+        axis = np.abs(turned).argmax(2)
+        symbols.append(2 * axis + (np.take_along_axis(turned, axis[..., None], 2)[..., 0] > 0))
+    symbols, want = np.array(symbols), []
+    for row, q in enumerate(asked):
+        shares = (near for n in range(6, -1, -1) if (near := (symbols[:, :n] == symbols[:, :n, [q]]).all(1).any(0)).sum() >= 40)
+        near = np.setdiff1d(np.flatnonzero(next(shares)), [q])
+        cosines = stored[near] @ stored[q] / np.linalg.norm(stored[near], axis=1) / np.linalg.norm(stored[q])
+        want += [(row, k) for k in near[np.argsort(-cosines)[:5]]]
+    if close:  # cosines of close copies are equal but for rounding
+        found, want = ([x[:2] for x in some if asked[x[0]] < 300] for some in (found, want))
+    assert [x[:2] for x in found] == want
